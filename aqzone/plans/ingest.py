@@ -140,3 +140,140 @@ def load_stations(spark: SparkSession, root: str) -> DataFrame:
 def station_count(spark: SparkSession, root: str) -> DataFrame:
     """Number of stations the station load saves for each poll."""
     return st.station_count(st.load_stations(ig.listings(read_table(spark, root, "location_responses"))))
+
+
+# DuckDB statements of what the ingest jobs return, over the landed tables
+# registered as views under their own names. Tests compare the jobs with them.
+
+LANDED_CTES = """
+listing AS (
+  SELECT DISTINCT ON (poll_id) poll_id, requested_at, body FROM location_responses
+), listing_parsed AS (
+  SELECT poll_id, requested_at, json_extract(body, '$.results') AS res FROM listing
+  WHERE body IS NOT NULL AND json_valid(body) AND json_type(json_extract(body, '$.results')) = 'ARRAY'
+), listing_items AS (
+  SELECT poll_id, requested_at, pos, json_extract(res, '$[' || pos || ']') AS e
+  FROM (SELECT poll_id, requested_at, res, unnest(range(CAST(json_array_length(res) AS BIGINT))) AS pos FROM listing_parsed)
+), locs AS (
+  SELECT poll_id, requested_at, CAST(pos AS INTEGER) AS pos,
+    TRY_CAST(e->>'$.id' AS BIGINT) AS location_id, e->>'$.name' AS station_name,
+    TRY_CAST(e->'$.coordinates'->>'$.longitude' AS DOUBLE) AS lon,
+    TRY_CAST(e->'$.coordinates'->>'$.latitude' AS DOUBLE) AS lat,
+    CAST(CASE WHEN json_type(e->'$.sensors') = 'ARRAY' THEN json_array_length(e->'$.sensors') ELSE 0 END
+         AS INTEGER) AS sensor_count,
+    e->'$.sensors' AS sensors
+  FROM listing_items
+), cur AS (
+  SELECT * FROM locs WHERE location_id IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY poll_id, location_id ORDER BY pos DESC) = 1
+), sensor_items AS (
+  SELECT poll_id, location_id, spos, json_extract(sensors, '$[' || spos || ']') AS s
+  FROM (SELECT poll_id, location_id, sensors, unnest(range(CAST(json_array_length(sensors) AS BIGINT))) AS spos
+        FROM cur WHERE json_type(sensors) = 'ARRAY')
+), catalog AS (
+  SELECT poll_id, location_id, TRY_CAST(s->>'$.id' AS BIGINT) AS sensor_id,
+    s->'$.parameter'->>'$.name' AS parameter, s->'$.parameter'->>'$.units' AS units
+  FROM sensor_items WHERE TRY_CAST(s->>'$.id' AS BIGINT) IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY poll_id, location_id, TRY_CAST(s->>'$.id' AS BIGINT)
+                             ORDER BY spos DESC) = 1
+), latest AS (
+  SELECT DISTINCT ON (poll_id, location_id) poll_id, location_id, body FROM latest_responses
+), latest_parsed AS (
+  SELECT poll_id, location_id, json_extract(body, '$.results') AS res FROM latest
+  WHERE body IS NOT NULL AND json_valid(body) AND json_type(json_extract(body, '$.results')) = 'ARRAY'
+), latest_items AS (
+  SELECT poll_id, location_id, pos, json_extract(res, '$[' || pos || ']') AS r
+  FROM (SELECT poll_id, location_id, res, unnest(range(CAST(json_array_length(res) AS BIGINT))) AS pos FROM latest_parsed)
+), readings AS (
+  SELECT poll_id, location_id, CAST(pos AS INTEGER) AS pos,
+    TRY_CAST(r->>'$.sensorsId' AS BIGINT) AS sensor_id, TRY_CAST(r->>'$.value' AS DOUBLE) AS value,
+    r->'$.datetime'->>'$.utc' AS utc_text, TRY_CAST(r->'$.datetime'->>'$.utc' AS TIMESTAMP) AS measured_at
+  FROM latest_items
+), located AS (
+  SELECT r.poll_id, r.location_id, r.pos, r.sensor_id, r.value, r.measured_at, c.station_name, c.lon, c.lat
+  FROM readings r JOIN cur c USING (poll_id, location_id)
+), with_params AS (
+  SELECT l.poll_id, l.location_id, l.pos, l.sensor_id, k.parameter, k.units, l.value, l.measured_at,
+    l.station_name, l.lon, l.lat
+  FROM located l JOIN catalog k USING (poll_id, location_id, sensor_id)
+), ingested AS (
+  SELECT p.poll_id || ':' || p.location_id || ':' || p.pos AS id, p.poll_id, p.location_id,
+    p.pos AS result_pos, p.sensor_id, p.station_name, p.parameter AS pollutant, p.value, p.units AS unit,
+    p.measured_at, p.lon, p.lat, CAST(p.measured_at AS DATE) AS measured_date
+  FROM with_params p
+  WHERE p.lon BETWEEN 80.1 AND 80.35 AND p.lat BETWEEN 12.8 AND 13.2
+    AND p.parameter IN ('pm25', 'no2', 'temperature', 'humidity', 'wind_speed', 'pressure')
+)
+"""
+
+SCAN_LOCATIONS_SQL = f"WITH {LANDED_CTES} SELECT poll_id, requested_at, pos, location_id, station_name, lon, lat, sensor_count FROM locs"
+
+SCAN_LATEST_SQL = f"WITH {LANDED_CTES} SELECT * FROM readings"
+
+BBOX_FILTER_SQL = (f"WITH {LANDED_CTES} SELECT poll_id, requested_at, pos, location_id, station_name, lon, lat, "
+                   "sensor_count FROM locs WHERE lon BETWEEN 80.1 AND 80.35 AND lat BETWEEN 12.8 AND 13.2")
+
+SENSOR_CATALOG_SQL = f"WITH {LANDED_CTES} SELECT * FROM catalog"
+
+LOCATION_READINGS_SQL = f"WITH {LANDED_CTES} SELECT * FROM located"
+
+READINGS_WITH_PARAMETERS_SQL = f"WITH {LANDED_CTES} SELECT * FROM with_params"
+
+INGEST_POLLS_SQL = f"WITH {LANDED_CTES} SELECT * FROM ingested"
+
+ASSIGN_IDS_SQL = f"WITH {LANDED_CTES} SELECT poll_id, location_id, result_pos, id FROM ingested"
+
+UNMATCHED_READINGS_SQL = f"""WITH {LANDED_CTES}, tagged AS (
+  SELECT r.poll_id, r.location_id, r.pos, r.sensor_id, k.parameter,
+    CASE WHEN c.location_id IS NULL THEN 'location_not_listed'
+         WHEN NOT coalesce(c.lon BETWEEN 80.1 AND 80.35 AND c.lat BETWEEN 12.8 AND 13.2, false) THEN 'outside_box'
+         WHEN r.sensor_id IS NULL THEN 'sensor_missing'
+         WHEN k.sensor_id IS NULL THEN 'sensor_unknown'
+         WHEN coalesce(k.parameter NOT IN ('pm25', 'no2', 'temperature', 'humidity', 'wind_speed', 'pressure'),
+                       true) THEN 'parameter_not_allowed' END AS reason
+  FROM readings r
+  LEFT JOIN cur c ON r.poll_id = c.poll_id AND r.location_id = c.location_id
+  LEFT JOIN catalog k ON r.poll_id = k.poll_id AND r.location_id = k.location_id AND r.sensor_id = k.sensor_id
+)
+SELECT poll_id, location_id, pos, sensor_id,
+  CASE WHEN reason = 'parameter_not_allowed' THEN parameter END AS parameter, reason
+FROM tagged WHERE reason IS NOT NULL"""
+
+STATION_DIRECTORY_SQL = f"""WITH {LANDED_CTES}
+SELECT location_id,
+  arg_max(station_name, (requested_at, poll_id)) AS station_name,
+  arg_max(lon, (requested_at, poll_id)) AS lon, arg_max(lat, (requested_at, poll_id)) AS lat,
+  min(requested_at) AS first_listed, max(requested_at) AS last_listed, count(DISTINCT poll_id) AS polls_listed
+FROM cur GROUP BY location_id"""
+
+LOAD_STATIONS_SQL = f"""WITH {LANDED_CTES}, boxed AS (
+  SELECT *, row_number() OVER (PARTITION BY poll_id ORDER BY location_id) AS station_rank FROM cur
+  WHERE lon BETWEEN 80.1 AND 80.35 AND lat BETWEEN 12.8 AND 13.2
+)
+SELECT poll_id, location_id, CAST(station_rank AS INTEGER) AS station_rank, station_name, lat, lon
+FROM boxed WHERE station_rank <= 5"""
+
+STATION_COUNT_SQL = f"""WITH {LANDED_CTES}, boxed AS (
+  SELECT *, row_number() OVER (PARTITION BY poll_id ORDER BY location_id) AS station_rank FROM cur
+  WHERE lon BETWEEN 80.1 AND 80.35 AND lat BETWEEN 12.8 AND 13.2
+)
+SELECT poll_id, count(*) AS stations FROM boxed WHERE station_rank <= 5 GROUP BY poll_id"""
+
+RESPONSE_VALIDATION_SQL = """WITH landed AS (
+  SELECT 'locations' AS source, poll_id, CAST(NULL AS BIGINT) AS location_id, http_status, body
+  FROM location_responses
+  UNION ALL
+  SELECT 'latest', poll_id, location_id, http_status, body FROM latest_responses
+), judged AS (
+  SELECT source, poll_id, location_id, http_status,
+    CASE WHEN body IS NULL OR NOT json_valid(body) THEN 'unparsable'
+         WHEN json_type(json_extract(body, '$.results')) IS DISTINCT FROM 'ARRAY' THEN 'no_results'
+         WHEN json_array_length(json_extract(body, '$.results')) = 0 THEN 'empty'
+         ELSE 'ok' END AS verdict,
+    CASE WHEN body IS NOT NULL AND json_valid(body) AND json_type(json_extract(body, '$.results')) = 'ARRAY'
+         THEN CAST(json_array_length(json_extract(body, '$.results')) AS INTEGER) END AS result_count
+  FROM landed
+)
+SELECT source, poll_id, location_id, any_value(http_status) AS http_status, any_value(verdict) AS verdict,
+  any_value(result_count) AS result_count, CAST(count(*) AS INTEGER) AS copies
+FROM judged GROUP BY source, poll_id, location_id"""
