@@ -11,7 +11,6 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aqzone.operators import ingest as ig
 from aqzone.operators import weather as wx
 from aqzone.plans import ingest as ingest_jobs
 from aqzone.plans import maps, weather
@@ -138,3 +137,53 @@ def refresh_all(spark: SparkSession, root: str) -> DataFrame:
     for p in parts[1:]:
         result = result.unionByName(p)
     return result
+
+
+# DuckDB statements of what the refresh jobs return. The reading set is the
+# history plus the ingested poll rows, both built in SQL.
+
+_ALL_READINGS = """all_readings AS (
+  SELECT CAST(NULL AS BIGINT) AS reading_id, station_name, pollutant, value, measured_at, lon, lat
+  FROM reading_history
+  UNION ALL
+  SELECT CAST(NULL AS BIGINT), station_name, pollutant, value, measured_at, lon, lat FROM ingested
+)"""
+
+
+def over_all_readings(sql: str) -> str:
+    """A statement over ``reading_history`` restated over history plus ingested polls."""
+    body = sql.strip()
+    if not body.startswith("WITH "):
+        raise ValueError("expected a statement starting with WITH")
+    body = body[len("WITH "):].replace("reading_history", "all_readings")
+    return f"WITH {ingest_jobs.LANDED_CTES}, {_ALL_READINGS}, {body}"
+
+
+RISK_AFTER_INGEST_SQL = over_all_readings(maps.RISK_REPORT_SQL)
+
+POLLUTION_AFTER_INGEST_SQL = over_all_readings(maps.POLLUTION_REPORT_SQL)
+
+WEATHER_AFTER_INGEST_SQL = over_all_readings(f"""WITH {weather.WIDE_CTE}
+SELECT 'fit' AS kind, x_param AS name, n, slope, intercept, CAST(NULL AS DOUBLE) AS mean,
+  CAST(NULL AS DOUBLE) AS max FROM fits
+UNION ALL SELECT 'summary', 'pm25', count(pm25), NULL, NULL, avg(pm25), max(pm25) FROM wide
+UNION ALL SELECT 'summary', 'no2', count(no2), NULL, NULL, avg(no2), max(no2) FROM wide
+UNION ALL SELECT 'summary', 'temperature', count(temperature), NULL, NULL, avg(temperature), max(temperature)
+  FROM wide
+UNION ALL SELECT 'summary', 'wind_speed', count(wind_speed), NULL, NULL, avg(wind_speed), max(wind_speed)
+  FROM wide""")
+
+APPEND_MEASUREMENTS_SQL = f"""WITH {ingest_jobs.LANDED_CTES}
+SELECT CAST(reading_id AS VARCHAR) AS id, 'history' AS source, station_name, pollutant, value, unit, measured_at,
+  lon, lat, CAST(measured_at AS DATE) AS measured_date
+FROM reading_history
+UNION ALL
+SELECT id, 'poll', station_name, pollutant, value, unit, measured_at, lon, lat, measured_date FROM ingested"""
+
+DATA_READINESS_SQL = f"""WITH {maps.WARD_CTES}, {weather.WIDE_CTE[weather.WIDE_CTE.index("wide AS"):]}
+SELECT 'history_rows' AS "check", (SELECT count(*) > 0 FROM reading_history) AS ready
+UNION ALL SELECT 'readings_in_wards', (SELECT count(*) > 0 FROM riw)
+UNION ALL SELECT 'pm25_in_wards', (SELECT count(*) > 0 FROM riw WHERE pollutant = 'pm25')
+UNION ALL SELECT 'pm25_and_humidity', (SELECT count(pm25) > 0 AND count(humidity) > 0 FROM wide)
+UNION ALL SELECT 'pm25_and_temperature', (SELECT count(pm25) > 0 AND count(temperature) > 0 FROM wide)
+UNION ALL SELECT 'pm25_and_wind_speed', (SELECT count(pm25) > 0 AND count(wind_speed) > 0 FROM wide)"""

@@ -80,3 +80,55 @@ def humidity_impact_from(spark: SparkSession, readings: DataFrame, side_outputs:
 def humidity_impact_report(spark: SparkSession, root: str, side_outputs: bool = True) -> DataFrame:
     """Least-squares PM2.5 line on humidity; side output: its bootstrap band."""
     return humidity_impact_from(spark, read_table(spark, root, "reading_history"), side_outputs)
+
+
+# DuckDB statements of what the weather jobs return, over the stored tables
+# registered as views under their own names.
+
+WIDE_CTE = """
+wide AS (
+  SELECT station_name, measured_at,
+    avg(value) FILTER (WHERE pollutant = 'pm25') AS pm25,
+    avg(value) FILTER (WHERE pollutant = 'no2') AS no2,
+    avg(value) FILTER (WHERE pollutant = 'temperature') AS temperature,
+    avg(value) FILTER (WHERE pollutant = 'humidity') AS humidity,
+    avg(value) FILTER (WHERE pollutant = 'wind_speed') AS wind_speed,
+    avg(value) FILTER (WHERE pollutant = 'pressure') AS pressure
+  FROM reading_history
+  WHERE station_name IS NOT NULL AND measured_at IS NOT NULL AND value IS NOT NULL
+    AND pollutant IN ('pm25', 'no2', 'temperature', 'humidity', 'wind_speed', 'pressure')
+  GROUP BY station_name, measured_at
+), pairs AS (
+  SELECT 'humidity' AS x_param, station_name, measured_at, humidity AS x, pm25 FROM wide
+  WHERE humidity IS NOT NULL AND pm25 IS NOT NULL
+  UNION ALL
+  SELECT 'temperature', station_name, measured_at, temperature, pm25 FROM wide
+  WHERE temperature IS NOT NULL AND pm25 IS NOT NULL
+  UNION ALL
+  SELECT 'wind_speed', station_name, measured_at, wind_speed, pm25 FROM wide
+  WHERE wind_speed IS NOT NULL AND pm25 IS NOT NULL
+), fit_params AS (
+  SELECT * FROM (VALUES ('humidity'), ('temperature')) t(x_param)
+), fits AS (
+  SELECT f.x_param, count(p.x) AS n,
+    CASE WHEN min(p.x) < max(p.x) THEN regr_slope(p.pm25, p.x) END AS slope,
+    CASE WHEN min(p.x) < max(p.x) THEN regr_intercept(p.pm25, p.x) END AS intercept
+  FROM fit_params f LEFT JOIN pairs p USING (x_param) GROUP BY f.x_param
+)
+"""
+
+WIDE_READINGS_SQL = f"WITH {WIDE_CTE} SELECT * FROM wide"
+
+PAIRED_SERIES_SQL = f"WITH {WIDE_CTE} SELECT * FROM pairs"
+
+PM25_WEATHER_FIT_SQL = f"WITH {WIDE_CTE} SELECT * FROM fits"
+
+WEATHER_REPORT_SQL = f"""WITH {WIDE_CTE}
+SELECT 'mean' AS statistic, avg(pm25) AS pm25, avg(no2) AS no2, avg(temperature) AS temperature,
+  avg(wind_speed) AS wind_speed FROM wide
+UNION ALL
+SELECT 'max', max(pm25), max(no2), max(temperature), max(wind_speed) FROM wide"""
+
+HUMIDITY_IMPACT_REPORT_SQL = f"""WITH {WIDE_CTE}
+SELECT n, slope, intercept FROM fits
+WHERE x_param = 'humidity' AND (SELECT count(humidity) > 0 AND count(pm25) > 0 FROM wide)"""

@@ -185,3 +185,22 @@ def streaming_risk_report(spark: SparkSession, root: str) -> DataFrame:
         # No stream batch ran: the layer over history alone.
         return zones.risk_layer(wards, zones.zone_risk_levels(zones.zone_conditional_means(history)))
     return layer
+
+
+# DuckDB statements of what the streams hold once all input is processed:
+# the batch results over the same landed tables.
+
+def _stream_sql():
+    from aqzone.plans import ingest as ingest_jobs
+    from aqzone.plans import maps, refresh
+
+    ingested_only = """ingested_readings AS (
+  SELECT CAST(NULL AS BIGINT) AS reading_id, station_name, pollutant, value, measured_at, lon, lat FROM ingested
+)"""
+    zone_body = maps.ZONE_PM25_WIND_MEANS_SQL.strip()[len("WITH "):].replace("reading_history", "ingested_readings")
+    return (ingest_jobs.INGEST_POLLS_SQL,
+            f"WITH {ingest_jobs.LANDED_CTES}, {ingested_only}, {zone_body}",
+            refresh.RISK_AFTER_INGEST_SQL)
+
+
+INCREMENTAL_INGEST_SQL, STREAMING_ZONE_MEANS_SQL, STREAMING_RISK_REPORT_SQL = _stream_sql()
