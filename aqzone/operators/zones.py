@@ -12,7 +12,7 @@ zone name. A reading counts once per containing ward, as in
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from aqzone import settings
@@ -87,14 +87,15 @@ def value_classes(values: DataFrame, bins: int = settings.COLOUR_CLASSES) -> Dat
     bounds are widened by 0.5 each way, and a NULL value has no class. Input and
     output are zone tables, whose size is bounded by the number of zones.
     """
-    bounds = values.groupBy("measure").agg(F.min("value").alias("lo"), F.max("value").alias("hi"))
-    bounds = bounds.select(
-        "measure",
-        F.when(F.col("lo") == F.col("hi"), F.col("lo") - 0.5).otherwise(F.col("lo")).alias("lo"),
-        F.when(F.col("lo") == F.col("hi"), F.col("hi") + 0.5).otherwise(F.col("hi")).alias("hi"),
+    by_measure = Window.partitionBy("measure")
+    lo, hi = F.min("value").over(by_measure), F.max("value").over(by_measure)
+    bounded = values.select(
+        "measure", "zone_name", "value",
+        F.when(lo == hi, lo - 0.5).otherwise(lo).alias("lo"),
+        F.when(lo == hi, hi + 0.5).otherwise(hi).alias("hi"),
     )
     k = F.floor(F.lit(float(bins)) * (F.col("value") - F.col("lo")) / (F.col("hi") - F.col("lo")))
-    return values.join(F.broadcast(bounds), on="measure", how="left").select(
+    return bounded.select(
         "measure", "zone_name", "value",
         F.when(F.col("value").isNotNull(), F.least(k, F.lit(bins - 1))).cast("int").alias("class"),
     )
