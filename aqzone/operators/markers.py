@@ -1,7 +1,11 @@
-"""PM2.5 reading markers and their grouping into web-map cells."""
+"""PM2.5 reading markers and their grouping into web-map cells and clusters."""
 
 from __future__ import annotations
 
+import math
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -41,3 +45,123 @@ def marker_clusters(markers: DataFrame, zoom: int = settings.MARKER_ZOOM,
     )
     return cells.groupBy("cell_x", "cell_y").agg(
         F.count(F.lit(1)).alias("markers"), F.avg("lon").alias("lon"), F.avg("lat").alias("lat"))
+
+
+GREEDY_CLUSTERS_SCHEMA = (
+    "zoom INT, cluster_key BIGINT, markers BIGINT, positions BIGINT, is_cluster BOOLEAN, "
+    "lon DOUBLE, lat DOUBLE, anchor_lon DOUBLE, anchor_lat DOUBLE"
+)
+
+
+def greedy_cluster_block(items: pd.DataFrame, radius_px: float) -> pd.DataFrame:
+    """Greedy clustering of the marker items of one map block at one zoom.
+
+    Items are taken in the order of their first marker. An item joins the
+    nearest cluster whose anchor lies within ``radius_px``; failing that, it
+    opens a cluster anchored at the nearest lone item within the radius and
+    takes that item in; failing that, an item holding two or more markers opens
+    a cluster anchored at itself, and a single marker stays alone. Distances
+    are looked up in a grid of ``radius_px`` cells, three by three cells around
+    the item, so each item costs a constant number of checks.
+    """
+    items = items.sort_values("first_id", kind="stable").reset_index(drop=True)
+    px, py = items["px"].to_numpy(), items["py"].to_numpy()
+    count = items["n"].to_numpy()
+    r2 = radius_px * radius_px
+    owner = np.full(len(items), -1, dtype=np.int64)
+    anchors: list[int] = []                      # item index of each cluster's anchor
+    cluster_grid: dict[tuple[int, int], list[int]] = {}
+    lone_grid: dict[tuple[int, int], list[int]] = {}
+
+    def cell(i: int) -> tuple[int, int]:
+        return math.floor(px[i] / radius_px), math.floor(py[i] / radius_px)
+
+    def nearest(grid, i, anchor_of) -> int:
+        cx, cy = cell(i)
+        best, best_d = -1, r2
+        for gx in (cx - 1, cx, cx + 1):
+            for gy in (cy - 1, cy, cy + 1):
+                for k in grid.get((gx, gy), ()):
+                    a = anchor_of(k)
+                    d = (px[a] - px[i]) ** 2 + (py[a] - py[i]) ** 2
+                    if d < best_d or (d <= best_d and best < 0):
+                        best, best_d = k, d
+        return best
+
+    for i in range(len(items)):
+        k = nearest(cluster_grid, i, lambda c: anchors[c])
+        if k >= 0:
+            owner[i] = k
+            continue
+        j = nearest(lone_grid, i, lambda m: m)
+        if j >= 0 or count[i] >= 2:
+            a = j if j >= 0 else i
+            k = len(anchors)
+            anchors.append(a)
+            cluster_grid.setdefault(cell(a), []).append(k)
+            owner[i] = k
+            if j >= 0:
+                owner[j] = k
+                lone_grid[cell(j)].remove(j)
+            continue
+        lone_grid.setdefault(cell(i), []).append(i)
+
+    # A lone item is a group of its own, numbered after the clusters.
+    clustered = owner >= 0
+    group = np.where(clustered, owner, len(anchors) + np.arange(len(items)))
+    anchor_item = np.arange(len(items))
+    anchor_item[clustered] = np.asarray(anchors, dtype=np.int64)[owner[clustered]]
+    items = items.assign(group=group, anchor=anchor_item)
+    out = items.groupby("group", sort=False).agg(
+        markers=("n", "sum"), positions=("np", "sum"), sum_lon=("sum_lon", "sum"), sum_lat=("sum_lat", "sum"),
+        anchor=("anchor", "first"))
+    first = items.loc[out["anchor"].to_numpy()]
+    return pd.DataFrame({
+        "zoom": np.full(len(out), int(items["zoom"].iloc[0]), dtype=np.int32),
+        "cluster_key": first["first_id"].to_numpy(),
+        "markers": out["markers"].to_numpy(),
+        "positions": out["positions"].to_numpy(),
+        "is_cluster": out["markers"].to_numpy() >= 2,
+        "lon": out["sum_lon"].to_numpy() / out["markers"].to_numpy(),
+        "lat": out["sum_lat"].to_numpy() / out["markers"].to_numpy(),
+        "anchor_lon": first["lon"].to_numpy(),
+        "anchor_lat": first["lat"].to_numpy(),
+    })
+
+
+def greedy_marker_clusters(markers: DataFrame, zooms=settings.CLUSTER_ZOOMS,
+                           radius_px: float = settings.CLUSTER_RADIUS_PX, tile: int = settings.TILE_SIZE_PX,
+                           block_px: int = settings.CLUSTER_BLOCK_PX) -> DataFrame:
+    """Markers merged greedily by distance at every zoom level, as an interactive web map does.
+
+    One row per cluster or lone marker and zoom: ``cluster_key`` is the first
+    marker (lowest ``reading_id``) of the cluster's anchor, ``lon``/``lat`` the
+    mean marker position and ``anchor_lon``/``anchor_lat`` where the cluster
+    was opened. Markers are added in ``reading_id`` order.
+
+    Plan: markers collapse to distinct positions (partial aggregation, so a
+    position holding most readings is no hot spot), each position is copied to
+    every zoom, and positions falling in the same whole pixel of a zoom become
+    one item placed at its first marker. Items are grouped by zoom and by map
+    block of ``block_px`` pixels, and each group is clustered in one pandas
+    call. A group holds at most ``block_px`` squared items, whatever the
+    number of readings. Clusters do not reach across block borders.
+    """
+    located = markers.where(F.col("lon").isNotNull() & F.col("lat").isNotNull())
+    positions = located.groupBy("lon", "lat").agg(
+        F.count(F.lit(1)).alias("n"), F.min("reading_id").alias("first_id"))
+    per_zoom = positions.select("*", F.explode(F.array(*[F.lit(int(z)) for z in zooms])).alias("zoom"))
+    world = F.lit(float(tile)) * F.pow(F.lit(2.0), F.col("zoom"))
+    r = F.radians("lat")
+    px = (F.col("lon") + F.lit(180.0)) / F.lit(360.0) * world
+    py = (F.lit(1.0) - F.log(F.tan(r) + F.lit(1.0) / F.cos(r)) / F.lit(math.pi)) / F.lit(2.0) * world
+    placed = per_zoom.select("zoom", "lon", "lat", "n", "first_id", px.alias("px"), py.alias("py"))
+    first = F.struct("first_id", "px", "py", "lon", "lat")
+    items = placed.groupBy("zoom", F.floor("px").alias("ix"), F.floor("py").alias("iy")).agg(
+        F.min(first).alias("f"), F.sum("n").alias("n"), F.count(F.lit(1)).alias("np"),
+        F.sum(F.col("lon") * F.col("n")).alias("sum_lon"), F.sum(F.col("lat") * F.col("n")).alias("sum_lat"))
+    items = items.select(
+        "zoom", "f.first_id", "f.px", "f.py", "f.lon", "f.lat", "n", "np", "sum_lon", "sum_lat",
+        F.floor(F.col("ix") / F.lit(block_px)).alias("bx"), F.floor(F.col("iy") / F.lit(block_px)).alias("by"))
+    return items.groupBy("zoom", "bx", "by").applyInPandas(
+        lambda pdf: greedy_cluster_block(pdf, float(radius_px)), GREEDY_CLUSTERS_SCHEMA)

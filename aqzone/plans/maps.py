@@ -197,6 +197,11 @@ def marker_clusters(spark: SparkSession, root: str) -> DataFrame:
     return mk.marker_clusters(mk.pm25_markers(read_table(spark, root, "reading_history")))
 
 
+def greedy_marker_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """PM2.5 markers clustered greedily by distance at every zoom level of the web map."""
+    return mk.greedy_marker_clusters(mk.pm25_markers(read_table(spark, root, "reading_history")))
+
+
 # DuckDB statements of what the map jobs return, over the stored tables
 # registered as views under their own names. Containment is written as a plain
 # theta join of positions with every ring edge (no grid), so it also checks
