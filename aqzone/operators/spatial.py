@@ -29,11 +29,10 @@ state. Rows first equi-join the wards whose bounding-box cells they fall in.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from aqzone.session import broadcast_if_small
+from aqzone.session import broadcast_if_small, materialize
 
 BAND_DEG = 1.0 / 256.0
 CELL_DEG = 1.0 / 64.0
@@ -75,8 +74,7 @@ def locate_positions(positions: DataFrame, zones: DataFrame, band_deg: float = B
     ``positions`` must hold distinct, non-null ``lon`` and ``lat``. Output:
     ``lon, lat, ward_id, zone_name``; positions inside no ward are absent.
     """
-    edges = ward_edges(zones, band_deg).persist(StorageLevel.MEMORY_AND_DISK)
-    edges = broadcast_if_small(edges)
+    edges = broadcast_if_small(materialize(ward_edges(zones, band_deg)))
     d = F.lit(float(band_deg))
     pts = positions.select("lon", "lat").withColumn("band", F.floor(F.col("lat") / d))
     lon, lat = F.col("lon"), F.col("lat")
@@ -113,10 +111,9 @@ def distinct_positions(df: DataFrame) -> DataFrame:
 
 
 def position_wards(readings: DataFrame, zones: DataFrame, band_deg: float = BAND_DEG) -> DataFrame:
-    """Wards of every distinct reading position, persisted and size-checked for broadcast."""
+    """Wards of every distinct reading position, materialized and size-checked for broadcast."""
     located = locate_positions(distinct_positions(readings), zones, band_deg)
-    located = located.persist(StorageLevel.MEMORY_AND_DISK)
-    return broadcast_if_small(located)
+    return broadcast_if_small(materialize(located))
 
 
 def readings_in_wards(readings: DataFrame, zones: DataFrame, band_deg: float = BAND_DEG) -> DataFrame:

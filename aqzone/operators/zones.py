@@ -11,14 +11,13 @@ zone name. A reading counts once per containing ward, as in
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from aqzone import settings
 from aqzone.functions.columns import fixed_decimals, risk_meta, risk_score, wind_value
 from aqzone.operators.spatial import BAND_DEG, locate_positions
-from aqzone.session import broadcast_if_small
+from aqzone.session import broadcast_if_small, materialize
 
 
 def position_sums(readings: DataFrame) -> DataFrame:
@@ -32,9 +31,9 @@ def position_sums(readings: DataFrame) -> DataFrame:
 
 def zone_pollutant_sums(readings: DataFrame, zones: DataFrame, band_deg: float = BAND_DEG) -> DataFrame:
     """``zone_name, pollutant, s, n, rows`` over all readings inside the zone's wards."""
-    per_pos = position_sums(readings).persist(StorageLevel.MEMORY_AND_DISK)
+    per_pos = materialize(position_sums(readings))
     located = locate_positions(per_pos.select("lon", "lat").distinct(), zones, band_deg)
-    located = broadcast_if_small(located.persist(StorageLevel.MEMORY_AND_DISK))
+    located = broadcast_if_small(materialize(located))
     return (
         per_pos.join(located, on=["lon", "lat"], how="inner")
         .groupBy("zone_name", "pollutant")

@@ -10,13 +10,12 @@ from __future__ import annotations
 
 import logging
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aqzone.operators import markers as mk
 from aqzone.operators import spatial, zones
-from aqzone.session import new_work_dir, read_table
+from aqzone.session import materialize, new_work_dir, read_table
 from aqzone.sources import boundaries
 from aqzone.sources.sinks import write_features, write_quarantine
 
@@ -30,9 +29,9 @@ def _inputs(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
 # DataFrame-level plans ---------------------------------------------------------
 
 def zone_sums_from(readings: DataFrame, wards: DataFrame) -> DataFrame:
-    """Per-zone sums and counts of every pollutant inside the zone's wards (persisted, small)."""
+    """Per-zone sums and counts of every pollutant inside the zone's wards (materialized, small)."""
     sums = zones.zone_pollutant_sums(readings, boundaries.scan_zones(wards))
-    return sums.persist(StorageLevel.MEMORY_AND_DISK)
+    return materialize(sums)
 
 
 def risk_levels_from(sums: DataFrame) -> DataFrame:
@@ -103,8 +102,8 @@ def station_wards(spark: SparkSession, root: str) -> DataFrame:
     per_station = (
         readings.where(F.col("lon").isNotNull() & F.col("lat").isNotNull())
         .groupBy("station_name", "lon", "lat").agg(F.count(F.lit(1)).alias("readings"))
-        .persist(StorageLevel.MEMORY_AND_DISK)
     )
+    per_station = materialize(per_station)
     located = spatial.locate_positions(per_station.select("lon", "lat").distinct(),
                                        boundaries.scan_zones(wards))
     return per_station.join(located, on=["lon", "lat"], how="left").select(
@@ -137,18 +136,20 @@ def zone_value_classes(spark: SparkSession, root: str) -> DataFrame:
 
 
 def pollution_report_from(spark: SparkSession, readings: DataFrame, wards: DataFrame,
-                          side_outputs: bool = True) -> DataFrame:
-    sums = zone_sums_from(readings, wards)
-    layer = pollution_layer_from(sums, wards).persist(StorageLevel.MEMORY_AND_DISK)
+                          side_outputs: bool = True, sums: DataFrame | None = None) -> DataFrame:
+    """PM2.5 layer over ``readings``; ``sums`` may pass zone sums already made from them."""
+    sums = zone_sums_from(readings, wards) if sums is None else sums
+    layer = materialize(pollution_layer_from(sums, wards))
     if side_outputs:
         publish_pollution_map(spark, readings, wards, sums, layer, new_work_dir(spark, "pollution-map"))
     return layer
 
 
 def risk_report_from(spark: SparkSession, readings: DataFrame, wards: DataFrame,
-                     side_outputs: bool = True) -> DataFrame:
-    sums = zone_sums_from(readings, wards)
-    layer = risk_layer_from(sums, wards).persist(StorageLevel.MEMORY_AND_DISK)
+                     side_outputs: bool = True, sums: DataFrame | None = None) -> DataFrame:
+    """Risk layer over ``readings``; ``sums`` may pass zone sums already made from them."""
+    sums = zone_sums_from(readings, wards) if sums is None else sums
+    layer = materialize(risk_layer_from(sums, wards))
     if side_outputs:
         publish_risk_map(wards, sums, layer, new_work_dir(spark, "risk-map"))
     return layer

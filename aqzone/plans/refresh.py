@@ -7,14 +7,13 @@ table holds them.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aqzone.operators import weather as wx
 from aqzone.plans import ingest as ingest_jobs
 from aqzone.plans import maps, weather
-from aqzone.session import new_work_dir, read_table
+from aqzone.session import materialize, new_work_dir, read_table
 from aqzone.sources import sinks
 
 READING_COLUMNS = ["station_name", "pollutant", "value", "measured_at", "lon", "lat"]
@@ -77,7 +76,7 @@ def pollution_after_ingest(spark: SparkSession, root: str, side_outputs: bool =
 
 def weather_after_ingest(spark: SparkSession, root: str) -> DataFrame:
     """PM2.5 fits and parameter summaries over history plus the newly ingested polls."""
-    wide = wx.wide_readings(readings_after_ingest(spark, root)).persist(StorageLevel.MEMORY_AND_DISK)
+    wide = materialize(wx.wide_readings(readings_after_ingest(spark, root)))
     fits = wx.pm25_weather_fit(wide).select(
         F.lit("fit").alias("kind"), F.col("x_param").alias("name"), "n", "slope", "intercept",
         F.lit(None).cast("double").alias("mean"), F.lit(None).cast("double").alias("max"))
@@ -118,14 +117,18 @@ def refresh_all(spark: SparkSession, root: str) -> DataFrame:
 
     Returns one row per rebuilt output with its row count.
     """
-    readings = readings_after_ingest(spark, root).persist(StorageLevel.MEMORY_AND_DISK)
+    # Both stored parts are read again by each report, pruned to the columns it
+    # needs; the zone sums and the pivot are made once and shared by two reports.
+    readings = readings_after_ingest(spark, root)
     wards = read_table(spark, root, "wards")
     with_ids = readings.withColumn("reading_id", F.lit(None).cast("bigint"))
+    sums = maps.zone_sums_from(with_ids, wards)
+    wide = materialize(wx.wide_readings(readings))
     outputs = {
-        "pollution_report": maps.pollution_report_from(spark, with_ids, wards),
-        "risk_report": maps.risk_report_from(spark, readings, wards),
-        "humidity_impact_report": weather.humidity_impact_from(spark, readings),
-        "weather_report": weather.weather_report_from(spark, readings),
+        "pollution_report": maps.pollution_report_from(spark, with_ids, wards, sums=sums),
+        "risk_report": maps.risk_report_from(spark, readings, wards, sums=sums),
+        "humidity_impact_report": weather.humidity_impact_from(spark, readings, wide=wide),
+        "weather_report": weather.weather_report_from(spark, readings, wide=wide),
     }
     out = new_work_dir(spark, "refresh")
     parts = []

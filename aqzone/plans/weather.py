@@ -4,12 +4,11 @@ from __future__ import annotations
 
 import logging
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from aqzone import settings
 from aqzone.operators import weather as wx
-from aqzone.session import new_work_dir, read_table
+from aqzone.session import materialize, new_work_dir, read_table
 
 log = logging.getLogger(__name__)
 
@@ -34,18 +33,25 @@ def pm25_weather_fit(spark: SparkSession, root: str) -> DataFrame:
 
 
 def fit_band_from(wide: DataFrame, x_params=settings.FIT_PARAMETERS, **kw) -> DataFrame:
-    pairs = wx.paired_series(wide, x_params).persist(StorageLevel.MEMORY_AND_DISK)
+    pairs = materialize(wx.paired_series(wide, x_params))
     return wx.pm25_fit_band(pairs, wx.pm25_weather_fit(wide, x_params), **kw)
 
 
 def pm25_fit_band(spark: SparkSession, root: str) -> DataFrame:
     """Fitted PM2.5 line with a 95% bootstrap band on a 100-point grid, per fitted parameter."""
-    wide = _wide(spark, root).persist(StorageLevel.MEMORY_AND_DISK)
-    return fit_band_from(wide)
+    return fit_band_from(materialize(_wide(spark, root)))
 
 
-def weather_report_from(spark: SparkSession, readings: DataFrame, side_outputs: bool = True) -> DataFrame:
-    wide = wx.wide_readings(readings).persist(StorageLevel.MEMORY_AND_DISK)
+def weather_report_from(spark: SparkSession, readings: DataFrame, side_outputs: bool = True,
+                        wide: DataFrame | None = None) -> DataFrame:
+    """Summary over ``readings``; ``wide`` may pass their pivot, already made.
+
+    The pivot is materialized only when side outputs read it again.
+    """
+    if wide is None:
+        wide = wx.wide_readings(readings)
+        if side_outputs:
+            wide = materialize(wide)
     summary = wx.summary_stats(wide)
     if side_outputs:
         if readings.isEmpty():
@@ -65,9 +71,16 @@ def weather_report(spark: SparkSession, root: str, side_outputs: bool = True) ->
     return weather_report_from(spark, read_table(spark, root, "reading_history"), side_outputs)
 
 
-def humidity_impact_from(spark: SparkSession, readings: DataFrame, side_outputs: bool = True) -> DataFrame:
-    wide = wx.wide_readings(readings).persist(StorageLevel.MEMORY_AND_DISK)
-    report = wx.fit_report(wide, "humidity", "pm25").persist(StorageLevel.MEMORY_AND_DISK)
+def humidity_impact_from(spark: SparkSession, readings: DataFrame, side_outputs: bool = True,
+                         wide: DataFrame | None = None) -> DataFrame:
+    """Humidity fit over ``readings``; ``wide`` may pass their pivot, already made."""
+    if wide is None:
+        wide = wx.wide_readings(readings)
+        if side_outputs:
+            wide = materialize(wide)
+    report = wx.fit_report(wide, "humidity", "pm25")
+    if side_outputs:
+        report = materialize(report)
     if side_outputs:
         if report.isEmpty():
             log.warning("Humidity or PM2.5 is missing; no humidity report is made.")

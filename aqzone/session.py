@@ -41,11 +41,22 @@ def new_work_dir(spark: SparkSession, purpose: str) -> str:
     return f"{shared_dir(spark)}/aqzone/{purpose}-{uuid.uuid4().hex}"
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once into the shared checkpoint folder and read it back.
+
+    Used for derived tables that a job reads more than once. Unlike a cached
+    table, the copy survives the loss of the executors that computed it, cuts
+    the lineage, and leaves nothing registered in the session's cache.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Broadcast ``df`` only when it is proven to hold at most ``limit`` rows.
 
     The count runs one job over ``df`` (callers pass small derived tables, which
-    are persisted first so the count is not recomputed). Larger inputs keep
+    are materialized first so the count is not recomputed). Larger inputs keep
     the planner's shuffled join.
     """
     n = df.limit(limit + 1).count()

@@ -20,7 +20,6 @@ snapshot folder, so readers always see a whole table.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -168,7 +167,7 @@ def streaming_risk_report(spark: SparkSession, root: str) -> DataFrame:
     wards = read_table(spark, root, "wards")
     history = zones.zone_pollutant_sums(read_table(spark, root, "reading_history"), boundaries.scan_zones(wards))
     history.write.mode("overwrite").parquet(f"{work}/history_sums")
-    history = spark.read.parquet(f"{work}/history_sums").persist(StorageLevel.MEMORY_AND_DISK)
+    history = spark.read.parquet(f"{work}/history_sums")
     run_ingest_stream(spark, table_glob(root, "location_responses"), table_glob(root, "latest_responses"),
                       table, f"{work}/checkpoint-ingest")
     out = f"{work}/ward_layer"
