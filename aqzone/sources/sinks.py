@@ -4,6 +4,11 @@ All sinks write with Spark's file committers into folders the caller names;
 none deletes anything it did not create. Tables are Parquet; the measurement
 table is partitioned by ``measured_date`` so that readers filtering on a date
 range prune whole folders.
+
+Date-partitioned writes are first rebalanced on the date: without it, every
+writer task writes one file per date it holds (tasks times dates files). The
+rebalance is planned by adaptive execution, which merges small partitions and
+splits a date holding a large share of the rows across several writers.
 """
 
 from __future__ import annotations
@@ -27,7 +32,7 @@ def append_measurements(rows: DataFrame, table: str) -> None:
     One call is one Spark job and one commit, so the rows of every poll in
     ``rows`` become visible together.
     """
-    rows.write.mode("append").partitionBy("measured_date").parquet(table)
+    rows.hint("rebalance", "measured_date").write.mode("append").partitionBy("measured_date").parquet(table)
 
 
 def append_stations(rows: DataFrame, table: str) -> None:
@@ -56,8 +61,9 @@ def upsert_snapshot(spark: SparkSession, incoming: DataFrame, key: list[str], sn
     """
     existing = spark.read.parquet(snapshot_in) if snapshot_in else None
     merged = merge_on_key(existing, incoming, key)
-    w = merged.write.mode("overwrite")
     if partition_by:
-        w = w.partitionBy(*partition_by)
+        w = merged.hint("rebalance", *partition_by).write.mode("overwrite").partitionBy(*partition_by)
+    else:
+        w = merged.write.mode("overwrite")
     w.parquet(snapshot_out)
     return spark.read.parquet(snapshot_out)

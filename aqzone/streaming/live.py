@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from aqzone import settings
 from aqzone.operators import ingest as ig
 from aqzone.operators import spatial, zones
 from aqzone.session import new_work_dir, read_table
@@ -92,9 +93,17 @@ def measurement_stream(spark: SparkSession, locations_path: str, latest_path: st
 
 
 def run_ingest_stream(spark: SparkSession, locations_path: str, latest_path: str, table: str,
-                      checkpoint: str, **kw) -> None:
-    """Process every landed row available now into ``table``; resumes from ``checkpoint``."""
-    q = (measurement_stream(spark, locations_path, latest_path, **kw).writeStream
+                      checkpoint: str, writers_per_date: int = settings.STREAM_WRITERS_PER_DATE, **kw) -> None:
+    """Process every landed row available now into ``table``; resumes from ``checkpoint``.
+
+    Rows are repartitioned on the date and a hash of the reading id into
+    ``writers_per_date`` buckets, so a micro-batch writes at most that many
+    files per date, whatever the shuffle partition count, and a date holding
+    most rows still has that many writers.
+    """
+    rows = measurement_stream(spark, locations_path, latest_path, **kw)
+    bucket = F.pmod(F.xxhash64("id"), F.lit(writers_per_date))
+    q = (rows.repartition("measured_date", bucket).writeStream
          .format("parquet").option("path", table).option("checkpointLocation", checkpoint)
          .partitionBy("measured_date").outputMode("append").trigger(availableNow=True).start())
     q.awaitTermination()
