@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import tempfile
 
 from pyspark.sql import functions as F
@@ -72,3 +73,19 @@ def test_streaming_risk_report_matches_batch(spark):
     batch = refresh.risk_after_ingest(spark, root, side_outputs=False)
     assert streamed.columns == batch.columns
     assert_same_rows(rows_of_spark(streamed), rows_of_spark(batch), rel=1e-9)
+
+
+def test_stream_sink_writes_a_bounded_number_of_files_per_date(spark):
+    """One micro-batch writes at most ``writers_per_date`` files into each date folder."""
+    root = data_dir("sf0.01")
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    table = f"{work}/measurements"
+    live.run_ingest_stream(spark, live.table_glob(root, "location_responses"),
+                           live.table_glob(root, "latest_responses"), table, f"{work}/checkpoint",
+                           writers_per_date=2)
+    per_date = {d: [f for f in os.listdir(f"{table}/{d}") if f.endswith(".parquet")]
+                for d in os.listdir(table) if d.startswith("measured_date=")}
+    assert per_date and all(1 <= len(files) <= 2 for files in per_date.values())
+    batch = ig.ingest_polls(spark.read.parquet(f"{root}/location_responses.parquet"),
+                            spark.read.parquet(f"{root}/latest_responses.parquet"))
+    assert spark.read.parquet(table).count() == batch.count()
