@@ -48,7 +48,11 @@ def materialize(df: DataFrame) -> DataFrame:
     table, the copy survives the loss of the executors that computed it, cuts
     the lineage, and leaves nothing registered in the session's cache.
     """
-    shared_dir(df.sparkSession)
+    folder = shared_dir(df.sparkSession)
+    sc = df.sparkSession.sparkContext
+    if not sc.getCheckpointDir():
+        # Named only as a session setting; RDD checkpoints read the context's folder.
+        sc.setCheckpointDir(folder)
     return df.checkpoint(eager=True)
 
 
