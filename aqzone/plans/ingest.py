@@ -104,19 +104,19 @@ def ingest_polls(spark: SparkSession, root: str) -> DataFrame:
 
 
 def idempotent_reingest(spark: SparkSession, root: str, rounds: int = 2) -> DataFrame:
-    """Ingest all landed polls ``rounds`` times, merging each run on ``id``.
+    """Ingest all landed polls ``rounds`` times, merging each run into one table on ``id``.
 
     A stored row with the same id is replaced, others are inserted, so a
-    retried poll never repeats rows. Each merge writes a new snapshot.
+    retried poll never repeats rows. Each merge rewrites only the date
+    partitions the run touches.
     """
-    base = new_work_dir(spark, "reingest")
-    rows = ig.ingest_polls(*_landed(spark, root))
-    snapshot = None
-    for i in range(rounds):
-        out = f"{base}/snapshot-{i}"
-        sinks.upsert_snapshot(spark, rows, ["id"], snapshot, out, ["measured_date"])
-        snapshot = out
-    return spark.read.parquet(snapshot).select(*ig.MEASUREMENT_COLUMNS)
+    table = f"{new_work_dir(spark, 'reingest')}/measurements"
+    staged = new_work_dir(spark, "reingest-stage")
+    ig.ingest_polls(*_landed(spark, root)).write.mode("overwrite").parquet(staged)
+    rows = spark.read.parquet(staged)
+    for _ in range(rounds):
+        sinks.merge_into_partitions(spark, rows, ["id"], table, "measured_date")
+    return spark.read.parquet(table).select(*ig.MEASUREMENT_COLUMNS)
 
 
 def station_directory(spark: SparkSession, root: str) -> DataFrame:

@@ -67,3 +67,39 @@ def upsert_snapshot(spark: SparkSession, incoming: DataFrame, key: list[str], sn
         w = merged.write.mode("overwrite")
     w.parquet(snapshot_out)
     return spark.read.parquet(snapshot_out)
+
+
+def _table_exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
+def merge_into_partitions(spark: SparkSession, incoming: DataFrame, key: list[str], table: str,
+                          partition_col: str = "measured_date") -> DataFrame:
+    """Merge ``incoming`` into the partitioned table at ``table``, rewriting only touched partitions.
+
+    A stored row whose key is in ``incoming`` is replaced, other incoming rows
+    are inserted, and partitions that receive no incoming row and hold no
+    replaced row are neither read nor written. Touched partitions are found
+    from the key and partition columns alone; they are rewritten with dynamic
+    partition overwrite, which stages the new files and swaps each touched
+    partition in after the job commits. Incoming rows must be unique on the
+    key. Rerunning a merge gives the same table.
+    """
+    if not _table_exists(spark, table):
+        incoming.hint("rebalance", partition_col).write.mode("overwrite").partitionBy(partition_col).parquet(table)
+        return spark.read.parquet(table)
+    stored = spark.read.parquet(table)
+    touched = (
+        incoming.select(partition_col)
+        .unionByName(stored.join(incoming.select(*key), on=key, how="left_semi").select(partition_col))
+        .distinct()
+    )
+    # Null-safe: rows without a date share one partition, which is rewritten too.
+    t = touched.withColumnRenamed(partition_col, "_touched")
+    existing = stored.join(t, stored[partition_col].eqNullSafe(t["_touched"]), how="left_semi")
+    merged = merge_on_key(existing, incoming.select(*stored.columns), key)
+    (merged.hint("rebalance", partition_col).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy(partition_col).parquet(table))
+    return spark.read.parquet(table)

@@ -43,6 +43,53 @@ def test_merge_on_id_is_idempotent(spark):
     assert third.groupBy("id").count().where("count > 1").count() == 0
 
 
+def _files(table):
+    import os
+    return {d: sorted(f for f in os.listdir(f"{table}/{d}") if f.endswith(".parquet"))
+            for d in os.listdir(table) if d.startswith("measured_date=")}
+
+
+def test_partition_merge_matches_one_ingest_for_any_split(spark):
+    rows = ig.ingest_polls(*_landed(spark)).persist()
+    table = f"{tempfile.mkdtemp(prefix='run-', dir='/tmp')}/measurements"
+    sinks.merge_into_partitions(spark, rows.where("poll_id >= 30"), ["id"], table)
+    sinks.merge_into_partitions(spark, rows.where("poll_id <= 10"), ["id"], table)
+    sinks.merge_into_partitions(spark, rows.where("poll_id >= 5"), ["id"], table)
+    got = spark.read.parquet(table).select(*rows.columns)
+    assert got.count() == rows.count()
+    assert got.exceptAll(rows).count() == 0 and rows.exceptAll(got).count() == 0
+    rows.unpersist()
+
+
+def test_partition_merge_leaves_untouched_dates_alone(spark):
+    rows = ig.ingest_polls(*_landed(spark)).persist()
+    table = f"{tempfile.mkdtemp(prefix='run-', dir='/tmp')}/measurements"
+    sinks.merge_into_partitions(spark, rows, ["id"], table)
+    before = _files(table)
+    last = rows.agg({"measured_date": "max"}).first()[0]
+    sinks.merge_into_partitions(spark, rows.where(rows.measured_date == last), ["id"], table)
+    after = _files(table)
+    changed = {d for d in before if before[d] != after.get(d)}
+    assert changed == {f"measured_date={last}"}
+    assert spark.read.parquet(table).count() == rows.count()
+    rows.unpersist()
+
+
+def test_partition_merge_moves_a_row_whose_date_changed(spark):
+    import datetime as dt
+    # Made-up rows: reading "a" is stored under one day and comes again under another.
+    schema = "id STRING, value DOUBLE, measured_date DATE"
+    table = f"{tempfile.mkdtemp(prefix='run-', dir='/tmp')}/measurements"
+    d1, d2, d3 = dt.date(2026, 1, 1), dt.date(2026, 1, 2), dt.date(2026, 1, 3)
+    sinks.merge_into_partitions(spark, spark.createDataFrame(
+        [("a", 1.0, d1), ("b", 2.0, d1), ("c", 3.0, d3), ("n", 5.0, None)], schema), ["id"], table)
+    sinks.merge_into_partitions(spark, spark.createDataFrame(
+        [("a", 9.0, d2), ("m", 6.0, None)], schema), ["id"], table)
+    got = sorted((r.id, r.value, str(r.measured_date)) for r in spark.read.parquet(table).collect())
+    assert got == [("a", 9.0, str(d2)), ("b", 2.0, str(d1)), ("c", 3.0, str(d3)), ("m", 6.0, "None"),
+                   ("n", 5.0, "None")]
+
+
 def test_idempotent_reingest_equals_single_ingest(spark):
     root = data_dir("odd")
     again = ingest_jobs.idempotent_reingest(spark, root, rounds=3)
