@@ -7,9 +7,11 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Largest row count of a derived dimension that is broadcast to every task.
-# Beyond it the join is left to the planner (shuffled hash or sort-merge join).
-BROADCAST_ROW_LIMIT = 2_000_000
+# Largest row count of a derived dimension that is broadcast to every executor.
+# The broadcast tables have narrow rows (positions with a ward id and zone name,
+# or ring edges), so this keeps a broadcast to about 25 MB; beyond it the join
+# is left to the planner (shuffled hash or sort-merge join).
+BROADCAST_ROW_LIMIT = 500_000
 
 
 def table_path(root: str, name: str) -> str:

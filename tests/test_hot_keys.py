@@ -66,3 +66,25 @@ def test_readings_are_summed_per_task_before_the_shuffle(spark, hot_readings):
     plan = zn.position_sums(df)._jdf.queryExecution().executedPlan().toString()
     partial = plan.index("partial_sum(value")
     assert partial > plan.rindex("Exchange hashpartitioning(lon"), plan
+
+
+def test_zone_means_without_broadcast_joins(spark, hot_readings, monkeypatch):
+    """Past the broadcast size limit the joins are shuffled; the means do not change."""
+    from aqzone.operators import spatial
+    from aqzone.sources import boundaries
+
+    rows, df = hot_readings
+    monkeypatch.setattr(spatial, "broadcast_if_small", lambda d, limit=0: d)
+    monkeypatch.setattr(zn, "broadcast_if_small", lambda d, limit=0: d)
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        sums = zn.zone_pollutant_sums(df, boundaries.scan_zones(wards_df(spark)))
+        assert "BroadcastHashJoin" not in sums._jdf.queryExecution().executedPlan().toString()
+        got = {r.zone_name: r.avg_value for r in zn.zone_mean(sums, "pm25").collect()}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
+    want = brute_force_means(rows, "pm25")
+    assert got.keys() == want.keys()
+    for z in want:
+        assert got[z] == pytest.approx(want[z], rel=1e-12)
