@@ -8,7 +8,10 @@ is bounded in event time (a latest call follows its listing within
 ``poll_span``), so its state is evicted as the watermark advances. Rows go to a
 Parquet file sink partitioned by ``measured_date``: the sink's commit log and
 the checkpoint make each micro-batch an atomic, exactly-once append, so a
-restart neither drops nor repeats a row.
+restart neither drops nor repeats a row. A poll whose files land more than
+``delay`` after newer polls falls behind the watermark and is dropped as late;
+batch ingest still includes it, and ``delay`` should exceed the longest
+expected landing lag.
 
 Zone stream. A second query reads the committed measurement files as a
 stream, places each reading in wards with the row-wise containment test (a
