@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from aqzone import settings
 from aqzone.functions.columns import web_mercator_px
+from aqzone.session import materialize
 
 
 def pm25_markers(readings: DataFrame, pollutant: str = "pm25") -> DataFrame:
@@ -129,39 +130,59 @@ def greedy_cluster_block(items: pd.DataFrame, radius_px: float) -> pd.DataFrame:
     })
 
 
+def _level_items(items: DataFrame, zoom: int, tile: int, block_px: int) -> DataFrame:
+    """Items placed on the map at ``zoom``; items in one whole pixel merge into one at the first of them."""
+    px, py = web_mercator_px(F.col("lon"), F.col("lat"), zoom, tile)
+    placed = items.select("first_id", "lon", "lat", "n", "np", "sum_lon", "sum_lat", px.alias("px"), py.alias("py"))
+    first = F.struct("first_id", "px", "py", "lon", "lat")
+    merged = placed.groupBy(F.floor("px").alias("ix"), F.floor("py").alias("iy")).agg(
+        F.min(first).alias("f"), F.sum("n").alias("n"), F.sum("np").alias("np"),
+        F.sum("sum_lon").alias("sum_lon"), F.sum("sum_lat").alias("sum_lat"))
+    return merged.select(
+        F.lit(int(zoom)).alias("zoom"), "f.first_id", "f.px", "f.py", "f.lon", "f.lat", "n", "np", "sum_lon",
+        "sum_lat", F.floor(F.col("ix") / F.lit(block_px)).alias("bx"),
+        F.floor(F.col("iy") / F.lit(block_px)).alias("by"))
+
+
 def greedy_marker_clusters(markers: DataFrame, zooms=settings.CLUSTER_ZOOMS,
                            radius_px: float = settings.CLUSTER_RADIUS_PX, tile: int = settings.TILE_SIZE_PX,
                            block_px: int = settings.CLUSTER_BLOCK_PX) -> DataFrame:
     """Markers merged greedily by distance at every zoom level, as an interactive web map does.
 
     One row per cluster or lone marker and zoom: ``cluster_key`` is the first
-    marker (lowest ``reading_id``) of the cluster's anchor, ``lon``/``lat`` the
-    mean marker position and ``anchor_lon``/``anchor_lat`` where the cluster
-    was opened. Markers are added in ``reading_id`` order.
+    marker (lowest ``reading_id``) of the cluster, ``lon``/``lat`` the mean
+    marker position and ``anchor_lon``/``anchor_lat`` where the cluster was
+    opened. Markers are added in ``reading_id`` order.
+
+    Levels are nested as on the map: the highest zoom clusters the markers,
+    and each lower zoom clusters the clusters and lone markers of the zoom
+    above, each placed at its anchor and weighted by its markers, so zooming in
+    only ever splits clusters.
 
     Plan: markers collapse to distinct positions (partial aggregation, so a
-    position holding most readings is no hot spot), each position is copied to
-    every zoom, and positions falling in the same whole pixel of a zoom become
-    one item placed at its first marker. Items are grouped by zoom and by map
-    block of ``block_px`` pixels, and each group is clustered in one pandas
-    call. A group holds at most ``block_px`` squared items, whatever the
-    number of readings. Clusters do not reach across block borders.
+    position holding most readings is no hot spot). At each zoom, items in
+    the same whole pixel become one item placed at its first marker, items
+    are grouped by map block of ``block_px`` pixels, and each group is
+    clustered in one pandas call; a group holds at most ``block_px`` squared
+    items, whatever the number of readings. Each level is checkpointed, so
+    the next one starts from stored clusters. Clusters do not reach across
+    block borders.
     """
     located = markers.where(F.col("lon").isNotNull() & F.col("lat").isNotNull())
-    positions = located.groupBy("lon", "lat").agg(
+    items = located.groupBy("lon", "lat").agg(
         F.count(F.lit(1)).alias("n"), F.min("reading_id").alias("first_id"))
-    per_zoom = positions.select("*", F.explode(F.array(*[F.lit(int(z)) for z in zooms])).alias("zoom"))
-    world = F.lit(float(tile)) * F.pow(F.lit(2.0), F.col("zoom"))
-    r = F.radians("lat")
-    px = (F.col("lon") + F.lit(180.0)) / F.lit(360.0) * world
-    py = (F.lit(1.0) - F.log(F.tan(r) + F.lit(1.0) / F.cos(r)) / F.lit(math.pi)) / F.lit(2.0) * world
-    placed = per_zoom.select("zoom", "lon", "lat", "n", "first_id", px.alias("px"), py.alias("py"))
-    first = F.struct("first_id", "px", "py", "lon", "lat")
-    items = placed.groupBy("zoom", F.floor("px").alias("ix"), F.floor("py").alias("iy")).agg(
-        F.min(first).alias("f"), F.sum("n").alias("n"), F.count(F.lit(1)).alias("np"),
-        F.sum(F.col("lon") * F.col("n")).alias("sum_lon"), F.sum(F.col("lat") * F.col("n")).alias("sum_lat"))
-    items = items.select(
-        "zoom", "f.first_id", "f.px", "f.py", "f.lon", "f.lat", "n", "np", "sum_lon", "sum_lat",
-        F.floor(F.col("ix") / F.lit(block_px)).alias("bx"), F.floor(F.col("iy") / F.lit(block_px)).alias("by"))
-    return items.groupBy("zoom", "bx", "by").applyInPandas(
-        lambda pdf: greedy_cluster_block(pdf, float(radius_px)), GREEDY_CLUSTERS_SCHEMA)
+    items = items.select("first_id", "lon", "lat", "n", F.lit(1).cast("bigint").alias("np"),
+                         (F.col("lon") * F.col("n")).alias("sum_lon"), (F.col("lat") * F.col("n")).alias("sum_lat"))
+    levels = []
+    for zoom in sorted({int(z) for z in zooms}, reverse=True):
+        clusters = materialize(_level_items(items, zoom, tile, block_px).groupBy("zoom", "bx", "by").applyInPandas(
+            lambda pdf: greedy_cluster_block(pdf, float(radius_px)), GREEDY_CLUSTERS_SCHEMA))
+        levels.append(clusters)
+        items = clusters.select(
+            F.col("cluster_key").alias("first_id"), F.col("anchor_lon").alias("lon"),
+            F.col("anchor_lat").alias("lat"), F.col("markers").alias("n"), F.col("positions").alias("np"),
+            (F.col("lon") * F.col("markers")).alias("sum_lon"), (F.col("lat") * F.col("markers")).alias("sum_lat"))
+    out = levels[0]
+    for level in levels[1:]:
+        out = out.unionByName(level)
+    return out

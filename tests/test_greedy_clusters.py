@@ -106,3 +106,58 @@ def test_block_borders_only_split_clusters(spark):
     by_id = {r[0]: (r[4], r[3]) for r in rows}
     for r in got:
         assert (r.anchor_lon, r.anchor_lat) == by_id[r.cluster_key]
+
+
+def brute_force_items(items, zoom: int) -> list[tuple]:
+    """Weighted items (key, lon, lat, markers, sum_lon, sum_lat) in key order; an item of two or more
+    markers that finds nothing near opens a cluster of its own. Returns (key, markers, lon, lat, anchor)."""
+    clusters: list[dict] = []
+    lone: list[dict] = []
+    for key, lon, lat, n, slon, slat in sorted(items):
+        x, y = _project(lon, lat, zoom)
+        it = {"x": x, "y": y, "key": key, "pos": (lon, lat), "n": n, "slon": slon, "slat": slat}
+        near = [((c["x"] - x) ** 2 + (c["y"] - y) ** 2, k) for k, c in enumerate(clusters)]
+        near = [h for h in near if h[0] <= RADIUS ** 2]
+        if near:
+            clusters[min(near)[1]]["members"].append(it)
+            continue
+        hits = [((m["x"] - x) ** 2 + (m["y"] - y) ** 2, k) for k, m in enumerate(lone)]
+        hits = [h for h in hits if h[0] <= RADIUS ** 2]
+        if hits:
+            m = lone.pop(min(hits)[1])
+            clusters.append({"x": m["x"], "y": m["y"], "anchor": m, "members": [m, it]})
+        elif n >= 2:
+            clusters.append({"x": x, "y": y, "anchor": it, "members": [it]})
+        else:
+            lone.append(it)
+    groups = [(c["anchor"], c["members"]) for c in clusters] + [(m, [m]) for m in lone]
+    out = []
+    for a, ms in groups:
+        n = sum(m["n"] for m in ms)
+        out.append((a["key"], n, sum(m["slon"] for m in ms) / n, sum(m["slat"] for m in ms) / n, a["pos"]))
+    return sorted(out)
+
+
+def test_lower_zoom_clusters_the_clusters_of_the_zoom_above(spark):
+    rows, odd = made_up_markers()
+    df = spark.createDataFrame(rows + odd, "reading_id long, station_name string, value double, lat double, "
+                                           "lon double, caption string")
+    got = mk.greedy_marker_clusters(df, zooms=(12, 13), block_px=1 << 30).collect()
+    markers = [(r[0], r[4], r[3], 1, r[4], r[3]) for r in rows]
+    top = brute_force_items(markers, 13)
+    low = brute_force_items([(k, a[0], a[1], n, lon * n, lat * n) for k, n, lon, lat, a in top], 12)
+    for zoom, want in ((13, top), (12, low)):
+        mine = sorted((r.cluster_key, r.markers, r.lon, r.lat, (r.anchor_lon, r.anchor_lat))
+                      for r in got if r.zoom == zoom)
+        assert [m[:2] + m[4:] for m in mine] == [w[:2] + w[4:] for w in want]
+        for m, w in zip(mine, want):
+            assert m[2:4] == pytest.approx(w[2:4], abs=1e-9)
+
+
+def test_zooming_in_only_splits_clusters(spark):
+    res = maps.greedy_marker_clusters(spark, data_dir("sf0.001")).collect()
+    keys = {z: {r.cluster_key for r in res if r.zoom == z} for z in range(19)}
+    for z in range(18):
+        # Every group at a zoom is opened by a group of the zoom above.
+        assert keys[z] <= keys[z + 1]
+        assert len(keys[z]) <= len(keys[z + 1])
