@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import os
+import shutil
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +17,24 @@ from pyspark.sql import functions as F
 BROADCAST_ROW_LIMIT = 500_000
 
 
+# Applications whose Python workers already have this package.
+_shipped: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Send this package to the cluster's Python workers, once per application.
+
+    Jobs that run Python functions on workers call this, so the package need not be
+    installed there. A package that itself came in an archive is there already.
+    """
+    sc, package = spark.sparkContext, os.path.dirname(os.path.abspath(__file__))
+    if sc.applicationId not in _shipped and os.path.isdir(package):
+        archive = shutil.make_archive(os.path.join(tempfile.mkdtemp(), os.path.basename(package)), "zip",
+                                      os.path.dirname(package), os.path.basename(package))
+        sc.addPyFile(archive)
+    _shipped.add(sc.applicationId)
+
+
 def table_path(root: str, name: str) -> str:
     """Path of one stored table under a data folder."""
     return f"{root.rstrip('/')}/{name}.parquet"
