@@ -26,7 +26,7 @@ from pyspark.sql import types as T
 
 from aqzone.llm.rows import column, free_name, with_struct
 from aqzone.llm.words import WHITESPACE_WORDS, Words, mix, split_words, text_blocks
-from aqzone.session import materialize
+from aqzone.session import materialize, ship_package
 
 BITS_PER_ENTRY = 10
 PROBES = 5
@@ -211,6 +211,7 @@ def train(docs: DataFrame, text: str = "text", growth: float = LEVEL_GROWTH,
     Words are runs of non-white-space characters, A-Z in lower case; each text,
     a null or empty one too, adds one end token.
     """
+    ship_package(docs.sparkSession)
     docs = docs.select(column(text).alias("text"))
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = 1 + size // block_text_bytes

@@ -21,7 +21,7 @@ from pyspark.sql import types as T
 from aqzone.llm.rows import column
 from aqzone.llm.tokenizer import END_ID, cut, default_ranks, token_ids
 from aqzone.llm.words import text_blocks
-from aqzone.session import materialize
+from aqzone.session import materialize, ship_package
 
 CAPACITY = 1024
 GROUP_PIECES = 65_536
@@ -73,6 +73,7 @@ def document_pieces(docs: DataFrame, key: str = "doc_id", text: str = "text", ca
 
     schema = T.StructType([docs.schema[key], T.StructField("piece", T.IntegerType()),
                            *(T.StructField(n, T.LongType()) for n in ("start", "length", "ids_crc32"))])
+    ship_package(docs.sparkSession)
     return docs.select(column(key), column(text)).mapInArrow(run, schema)
 
 
@@ -82,6 +83,7 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY, group_pieces: int =
     Sequences are filled from offset 0 without gaps. Rows are dealt to groups by a
     hash of their place in the table, so repeated keys don't meet in one group.
     """
+    ship_package(pieces.sparkSession)
     pieces = materialize(pieces.withColumn("place", F.monotonically_increasing_id()))
     groups = 1 + pieces.count() // group_pieces
     schema = T.StructType([*pieces.schema.fields, T.StructField("sequence_id", T.LongType()),

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from aqzone.llm.words import text_blocks
+from aqzone.session import ship_package
 
 
 def column(name: str):
@@ -43,5 +44,6 @@ def with_struct(docs: DataFrame, text: str, into: str, result: T.StructType,
             made = pa.StructArray.from_arrays([found[f] for f in result.names], result.names)
             yield pa.RecordBatch.from_arrays([batch[c] for c in kept] + [made], [*kept, into])
 
+    ship_package(docs.sparkSession)
     needed = {*kept, text, *(c for c in docs.columns if c.lower() == into.lower())}
     return docs.select(*(column(c) for c in docs.columns if c in needed)).mapInArrow(run, schema)

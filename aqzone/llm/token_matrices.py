@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 from aqzone.llm.rows import column
 from aqzone.llm.tokenizer import END_ID, cut, default_ranks, token_ids
 from aqzone.llm.words import text_blocks
+from aqzone.session import ship_package
 
 ROW_TOKENS = 2048
 MATRIX_ROWS = 64
@@ -148,5 +149,6 @@ def matrices(docs: DataFrame, key: str = "doc_id", text: str = "text", row_token
         if held:
             yield from flush()
 
+    ship_package(docs.sparkSession)
     packed_rows = docs.select(column(key), column(text)).mapInArrow(run, schema)
     return packed_rows.select(F.monotonically_increasing_id().alias("matrix_id"), "*")

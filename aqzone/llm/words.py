@@ -47,6 +47,12 @@ class Words:
     hash: np.ndarray
     per_doc: np.ndarray
 
+    def beginnings(self, length: int) -> tuple[np.ndarray, np.ndarray]:
+        """Document and hash of the first ``length`` bytes of every longer word."""
+        longer = self.end - self.start > length
+        start = self.start[longer]
+        return self.doc[longer], mix(_hash(self.buffer, start, start + length) + np.uint64(length))
+
     def text(self, i: int) -> bytes:
         return self.buffer[self.start[i]:self.end[i]].tobytes()
 
