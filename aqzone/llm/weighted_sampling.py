@@ -39,24 +39,21 @@ def sample_value(word: Column, log_weight: Column, sample: int) -> Column:
 def signatures(texts: DataFrame, keys: list[str], text: str = "text", samples: int = SAMPLES) -> DataFrame:
     """``keys`` and the array ``samples`` of each text; ``keys`` must tell the rows apart.
 
-    Words are runs of non-white-space characters, A-Z in lower case. The samples of a
+    Words are runs of non-white-space characters in lower case. The samples of a
     text without words are all 0. If ``texts`` is partitioned by one of the keys,
     nothing is shuffled.
     """
-    lower = F.translate(F.col(text), "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
-    words = texts.select(*keys, F.explode(F.split(F.concat(lower, F.lit(" ")), _SEPARATORS)).alias("word"))
-    # A trailing empty word keeps the row of a text without words; it has no hash and is never sampled.
+    words = texts.select(*keys, F.explode(F.split(F.concat(F.lower(F.col(text)), F.lit(" ")), _SEPARATORS)).alias("word"))
+    # A trailing empty word keeps the row of a text without words; it has no weight and is never sampled.
     counts = (words.select(*keys, F.when(F.col("word") != "", F.xxhash64("word")).alias("word"))
               .groupBy(*keys, "word").agg(F.count("*").alias("n")))
     # A few samples at a time: the code generated for one row must stay small enough to be compiled.
     batches = -(-samples // _SAMPLES_AT_ONCE)
-    weighted = counts.select(*keys, F.log("n").alias("log_weight"), "word",
+    weighted = counts.select(*keys, F.when(F.col("word").isNotNull(), F.log("n")).alias("log_weight"), "word",
                              F.explode(F.sequence(F.lit(0), F.lit(batches - 1))).alias("batch"))
-    weighted = weighted.select(*keys, "batch", "log_weight",
-                               F.when(F.col("word").isNotNull(), F.xxhash64("word", "batch")).alias("word"))
-    values = [sample_value(F.col("word"), F.col("log_weight"), i) for i in range(_SAMPLES_AT_ONCE)]
+    weighted = weighted.select(*keys, "batch", "log_weight", F.xxhash64("word", "batch").alias("word"))
     least = weighted.groupBy(*keys, "batch").agg(*(
-        F.min(F.when(F.col("word").isNotNull(), v)).alias(f"s{i}") for i, v in enumerate(values)))
+        F.min(sample_value(F.col("word"), F.col("log_weight"), i)).alias(f"s{i}") for i in range(_SAMPLES_AT_ONCE)))
     part = F.array(*(F.coalesce(f"s{i}", F.lit(0.0)) for i in range(_SAMPLES_AT_ONCE)))
     return (least.groupBy(*keys).agg(F.sort_array(F.collect_list(F.struct("batch", part.alias("part")))).alias("parts"))
             .select(*keys, F.slice(F.flatten("parts.part"), 1, samples).alias("samples")))
