@@ -151,6 +151,8 @@ class Slice:
 
     def levels(self, hashes: np.ndarray) -> np.ndarray:
         """Level of each n-gram; 0 if it isn't in the filter or belongs to another slice."""
+        # Frequent n-grams have the highest levels, so each distinct one is looked up once.
+        hashes, places = np.unique(hashes, return_inverse=True)
         out = np.zeros(len(hashes), np.uint8)
         block = _block_of(hashes, self.blocks)
         at = np.flatnonzero(self.has(block))
@@ -165,7 +167,7 @@ class Slice:
                 at, start, size = at[there], start[there], size[there]
             out[at] = level
             level += 1
-        return out
+        return out[places]
 
     def exact(self, hashes: np.ndarray) -> np.ndarray:
         """Exact count of each word; 0 if it is unknown or belongs to another slice."""
