@@ -19,7 +19,7 @@ _SPACE = 0x20
 _BASE = 0x9E3779B97F4A7C15 | 1
 # Bytes hashed with one pair of power tables, and text handled at a time.
 _HASH_BLOCK = 1 << 20
-TEXT_BLOCK = 8 << 20
+TEXT_BLOCK = 4 << 20
 
 
 def translation(separators: bytes) -> bytes:
