@@ -67,6 +67,9 @@ def _logistic(x: np.ndarray, y: np.ndarray, penalty: float) -> np.ndarray:
     ridge = np.full(x.shape[1], penalty)
     ridge[-1] = 1e-3
     w = np.zeros(x.shape[1])
+    if not y.any():  # nothing to learn from: the category is never likely
+        w[-1] = -30.0
+        return w
     for _ in range(25):
         p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
         step = np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + np.diag(ridge), x.T @ (p - y) + ridge * w)
