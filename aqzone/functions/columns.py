@@ -21,6 +21,19 @@ def parse_utc(text: Column) -> Column:
     return text.try_cast("TIMESTAMP_NTZ")
 
 
+def is_json(text: Column) -> Column:
+    """Whether ``text`` is one complete JSON document; false for NULL.
+
+    Spark's JSON functions stop reading at the end of the first value and accept
+    single quotes and NaN. Here the text must be the only element of an array
+    and the only value of an object, which leaves no room for anything after it.
+    """
+    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    element = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<string>", strict)
+    value = F.from_json(F.concat(F.lit('{"d":'), text, F.lit("}")), "map<string,string>", strict)
+    return F.coalesce((F.size(element) == 1) & (F.size(value) == 1), F.lit(False))
+
+
 def fixed_decimals(x: Column, decimals: int) -> Column:
     """``x`` as text with a fixed number of decimals and no grouping.
 

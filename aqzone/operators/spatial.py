@@ -5,7 +5,7 @@ for some part, it lies inside the outer ring and not inside any hole, and it
 lies on no edge or vertex of any ring of the ward. Ring direction does not
 matter; overlapping wards each match.
 
-Batch plan (``locate_positions``). Catalyst cannot plan a theta join on a
+Catalyst cannot plan a theta join on a
 containment predicate other than as a nested loop, so the test is rewritten
 as equi-joins and aggregates (a filter-and-refine join):
 
@@ -21,21 +21,16 @@ as equi-joins and aggregates (a filter-and-refine join):
 Everything is a built-in expression, so it runs in generated code. Readings
 are located through their distinct positions, so the polygon work scales with
 the number of stations, not of readings.
-
-Row plan (``contains``). The same test written with higher-order functions
-over one ward's nested arrays, for streams, where an aggregate would become
-state. Rows first equi-join the wards whose bounding-box cells they fall in.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aqzone.session import broadcast_if_small, materialize
 
 BAND_DEG = 1.0 / 256.0
-CELL_DEG = 1.0 / 64.0
 
 
 def ward_edges(zones: DataFrame, band_deg: float = BAND_DEG) -> DataFrame:
@@ -125,68 +120,3 @@ def readings_in_wards(readings: DataFrame, zones: DataFrame, band_deg: float = B
     pw = position_wards(readings, zones, band_deg)
     return readings.where(F.col("lon").isNotNull() & F.col("lat").isNotNull()).join(
         pw, on=["lon", "lat"], how="inner")
-
-
-# Row-wise containment --------------------------------------------------------
-
-_EDGE = "element_at({r}, ((i + 1) % size({r})) + 1)"
-
-
-def _ring_sql(r: str, lon: str, lat: str) -> tuple[str, str]:
-    """SQL for (crossing count, touches) of ring ``r`` against (lon, lat)."""
-    ax, ay = f"{r}[i][0]", f"{r}[i][1]"
-    b = _EDGE.format(r=r)
-    bx, by = f"{b}[0]", f"{b}[1]"
-    c = f"(({bx} - {ax}) * ({lat} - {ay}) - ({by} - {ay}) * ({lon} - {ax}))"
-    cross = f"((({ay} > {lat}) != ({by} > {lat})) AND (({c} > 0) = ({by} > {ay})))"
-    touch = (f"({c} = 0 AND {lon} BETWEEN least({ax}, {bx}) AND greatest({ax}, {bx}) "
-             f"AND {lat} BETWEEN least({ay}, {by}) AND greatest({ay}, {by}))")
-    idx = f"sequence(0, size({r}) - 1)"
-    count = f"aggregate({idx}, 0, (acc, i) -> acc + CASE WHEN {cross} THEN 1 ELSE 0 END)"
-    touches = f"exists({idx}, i -> {touch})"
-    return count, touches
-
-
-def contains(polygons: str, lon: str, lat: str) -> Column:
-    """Whether the ward geometry column ``polygons`` strictly contains (lon, lat)."""
-    count, touches = _ring_sql("r", lon, lat)
-    inside = (
-        f"exists({polygons}, p -> ((aggregate(transform(slice(p, 1, 1), r -> {count}), 0, (x, y) -> x + y)) % 2 = 1)"
-        f" AND NOT exists(slice(p, 2, greatest(size(p) - 1, 0)), r -> ({count}) % 2 = 1))"
-    )
-    touched = f"exists(flatten({polygons}), r -> {touches})"
-    return F.expr(f"coalesce(({inside}) AND NOT ({touched}), false)")
-
-
-def ward_cells(zones: DataFrame, cell_deg: float = CELL_DEG) -> DataFrame:
-    """Wards exploded over the grid cells their bounding box covers."""
-    d = F.lit(float(cell_deg))
-    verts = F.flatten(F.flatten("polygons"))
-    xs = F.transform(verts, lambda v: v[0])
-    ys = F.transform(verts, lambda v: v[1])
-    box = zones.where(F.col("polygons").isNotNull()).select(
-        "ward_id", "zone_name", "polygons",
-        F.floor(F.array_min(xs) / d).alias("x0"), F.floor(F.array_max(xs) / d).alias("x1"),
-        F.floor(F.array_min(ys) / d).alias("y0"), F.floor(F.array_max(ys) / d).alias("y1"),
-    )
-    return box.select(
-        "ward_id", "zone_name", "polygons",
-        F.explode(F.sequence("x0", "x1")).alias("cell_x"), "y0", "y1",
-    ).select(
-        "ward_id", "zone_name", "polygons", "cell_x",
-        F.explode(F.sequence("y0", "y1")).alias("cell_y"),
-    )
-
-
-def locate_rows(rows: DataFrame, zones: DataFrame, cell_deg: float = CELL_DEG) -> DataFrame:
-    """Row-wise containment join: each row with every ward containing (lon, lat).
-
-    Stateless (an equi-join on the grid cell plus a filter), so it can run on a
-    stream joined with the static ward table.
-    """
-    d = F.lit(float(cell_deg))
-    cells = F.broadcast(ward_cells(zones, cell_deg))
-    keyed = rows.where(F.col("lon").isNotNull() & F.col("lat").isNotNull()).select(
-        "*", F.floor(F.col("lon") / d).alias("cell_x"), F.floor(F.col("lat") / d).alias("cell_y"))
-    joined = keyed.join(cells, on=["cell_x", "cell_y"], how="inner")
-    return joined.where(contains("polygons", "lon", "lat")).drop("cell_x", "cell_y", "polygons")

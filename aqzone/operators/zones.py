@@ -11,11 +11,13 @@ zone name. A reading counts once per containing ward, as in
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from aqzone import settings
-from aqzone.functions.columns import fixed_decimals, risk_meta, risk_score, wind_value
+from aqzone.functions.columns import fixed_decimals, is_json, risk_meta, risk_score, wind_value
 from aqzone.operators.spatial import BAND_DEG, locate_positions
 from aqzone.session import broadcast_if_small, materialize
 
@@ -29,6 +31,13 @@ def position_sums(readings: DataFrame) -> DataFrame:
     )
 
 
+def add_sums(*sums: DataFrame) -> DataFrame:
+    """Tables of ``zone_pollutant_sums`` added up."""
+    columns = ["zone_name", "pollutant", "s", "n", "rows"]
+    return reduce(DataFrame.unionByName, (x.select(*columns) for x in sums)).groupBy("zone_name", "pollutant").agg(
+        *(F.sum(c).alias(c) for c in columns[2:]))
+
+
 def zone_pollutant_sums(readings: DataFrame, zones: DataFrame, band_deg: float = BAND_DEG) -> DataFrame:
     """``zone_name, pollutant, s, n, rows`` over all readings inside the zone's wards."""
     per_pos = materialize(position_sums(readings))
@@ -114,7 +123,7 @@ def pollution_layer(wards: DataFrame, pm25_means: DataFrame, bins: int = setting
         pm25_means.select(F.lit("avg_pm25").alias("measure"), "zone_name", F.col("avg_value").alias("value")),
         bins,
     ).select("zone_name", F.col("value").alias("avg_value"), F.col("class").alias("pm25_class"))
-    joined = wards.join(F.broadcast(classes), on="zone_name", how="left")
+    joined = wards.join(classes, on="zone_name", how="left")
     label = F.when(
         F.col("avg_value").isNotNull(),
         F.concat(fixed_decimals(F.col("avg_value"), 2), F.lit(settings.PM25_UNIT_SUFFIX)),
@@ -130,8 +139,7 @@ def risk_layer(wards: DataFrame, risk: DataFrame, bins: int = settings.COLOUR_CL
     ).select("zone_name", F.col("class").alias("risk_class"))
     r = risk.select("zone_name", "avg_pm25", "avg_wind", "risk_score", "level", "advice",
                     F.lit(True).alias("_matched"))
-    joined = wards.join(F.broadcast(r), on="zone_name", how="left") \
-        .join(F.broadcast(classes), on="zone_name", how="left")
+    joined = wards.join(r, on="zone_name", how="left").join(classes, on="zone_name", how="left")
     matched = F.col("_matched").isNotNull()
     risk_label = F.when(~matched, F.lit(settings.UNKNOWN_RISK_LABEL)).when(
         F.col("risk_score").isNull(), F.concat(F.col("level"), F.lit(f" ({settings.NO_VALUE_LABEL})"))
@@ -152,9 +160,9 @@ def risk_layer(wards: DataFrame, risk: DataFrame, bins: int = settings.COLOUR_CL
 
 
 def _feature_base(wards: DataFrame) -> DataFrame:
-    # The geometry text is embedded as stored, so numbers are not reformatted;
-    # a missing or unparsable geometry becomes JSON null.
-    geom = F.when(F.get_json_object("geometry", "$").isNotNull(), F.col("geometry")).otherwise(F.lit("null"))
+    # Rewritten on one line, since features are stored one per line; a missing
+    # or unparsable geometry becomes JSON null.
+    geom = F.coalesce(F.when(is_json(F.col("geometry")), F.get_json_object("geometry", "$")), F.lit("null"))
     return wards.select("ward_id", "zone_no", geom.alias("geom"))
 
 

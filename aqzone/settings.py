@@ -60,9 +60,5 @@ BAND_GRID_POINTS = 100
 BAND_LEVEL = 95.0
 BAND_SEED = 20250701
 
-# Streaming ingest: writer tasks per measurement date in one micro-batch. A
-# date's rows are spread over this many writers by a hash of the reading id.
-STREAM_WRITERS_PER_DATE = 8
-
 # Station load: stations saved per listing.
 STATIONS_PER_LOAD = 5

@@ -13,6 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from aqzone.functions.columns import is_json
+
 RING = T.ArrayType(T.ArrayType(T.DoubleType()))
 POLYGON = T.ArrayType(RING)
 MULTIPOLYGON = T.ArrayType(POLYGON)
@@ -33,7 +35,7 @@ def _parsed(wards: DataFrame) -> DataFrame:
         F.when(gtype == "Polygon", F.array(F.from_json(coords, POLYGON)))
         .when(gtype == "MultiPolygon", F.from_json(coords, MULTIPOLYGON))
     )
-    return head.withColumn("_json_ok", F.get_json_object("geometry", "$").isNotNull()) \
+    return head.withColumn("_json_ok", is_json(F.col("geometry"))) \
         .withColumn("_type", gtype).withColumn("_polys", polygons)
 
 

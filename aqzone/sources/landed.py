@@ -11,11 +11,11 @@ whatever its status says; a bad body loses only itself.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from aqzone.functions.columns import parse_utc
+from aqzone.functions.columns import is_json, parse_utc
 
 # Only the keys the pipeline reads are declared; all others are skipped by the parser.
 SENSOR_TYPE = T.StructType([
@@ -46,6 +46,8 @@ READING_TYPE = T.StructType([
 
 LATEST_BODY = T.StructType([T.StructField("results", T.ArrayType(READING_TYPE))])
 
+RESULTS_ONLY = T.StructType([T.StructField("results", T.ArrayType(T.StringType()))])
+
 LISTING_KEY = ["poll_id"]
 LATEST_KEY = ["poll_id", "location_id"]
 
@@ -60,6 +62,12 @@ def distinct_latest(latest_responses: DataFrame) -> DataFrame:
     return latest_responses.dropDuplicates(LATEST_KEY)
 
 
+def _results(schema: T.StructType) -> Column:
+    """``results`` of a body that is one valid JSON object, else NULL."""
+    body = F.col("body")
+    return F.when(is_json(body) & body.rlike(r"^\s*\{"), F.from_json(body, schema)).getField("results")
+
+
 def _later_wins(arr: str, key: str) -> str:
     """SQL keeping, of elements sharing ``key``, only the last; elements without a key are dropped.
 
@@ -84,7 +92,7 @@ def listing_entries(location_responses: DataFrame, deduplicate: bool = True, cur
     landed = distinct_listings(location_responses) if deduplicate else location_responses
     parsed = landed.select(
         "poll_id", "requested_at", *keep,
-        F.from_json("body", LOCATIONS_BODY).getField("results").alias("results"),
+        _results(LOCATIONS_BODY).alias("results"),
     )
     if current:
         items = F.expr(_later_wins("results", "id"))
@@ -121,7 +129,7 @@ def scan_latest(latest_responses: DataFrame, deduplicate: bool = True, keep: tup
     landed = distinct_latest(latest_responses) if deduplicate else latest_responses
     parsed = landed.select(
         "poll_id", "location_id", *keep,
-        F.from_json("body", LATEST_BODY).getField("results").alias("results"),
+        _results(LATEST_BODY).alias("results"),
     )
     r = F.col("r")
     utc = r.getField("datetime").getField("utc")
@@ -137,11 +145,10 @@ def scan_latest(latest_responses: DataFrame, deduplicate: bool = True, keep: tup
 
 
 def _verdicts(landed: DataFrame, source: str, location_id) -> DataFrame:
-    body = F.col("body")
-    results = F.get_json_object(body, "$.results")
-    n = F.json_array_length(results)
+    results = _results(RESULTS_ONLY)
+    n = F.when(results.isNotNull(), F.size(results))
     verdict = (
-        F.when(body.isNull() | F.get_json_object(body, "$").isNull(), F.lit("unparsable"))
+        F.when(~is_json(F.col("body")), F.lit("unparsable"))
         .when(n.isNull(), F.lit("no_results"))
         .when(n == 0, F.lit("empty"))
         .otherwise(F.lit("ok"))
@@ -149,7 +156,7 @@ def _verdicts(landed: DataFrame, source: str, location_id) -> DataFrame:
     return landed.select(
         F.lit(source).alias("source"), "poll_id", location_id.alias("location_id"),
         "http_status", "body", verdict.alias("verdict"),
-        F.when(n.isNotNull(), n).cast("int").alias("result_count"),
+        n.cast("int").alias("result_count"),
     )
 
 

@@ -14,6 +14,7 @@ splits a date holding a large share of the rows across several writers.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def write_features(features: DataFrame, path: str) -> None:
@@ -35,6 +36,19 @@ def append_measurements(rows: DataFrame, table: str) -> None:
     rows.hint("rebalance", "measured_date").write.mode("append").partitionBy("measured_date").parquet(table)
 
 
+def append_missing(spark: SparkSession, rows: DataFrame, table: str) -> None:
+    """Append the measurement rows whose ``id`` is not in the table yet.
+
+    Repeating an append, also one that stopped half-way, adds only what is
+    missing. Stored ids are read for the range of polls in ``rows`` alone.
+    """
+    if _table_exists(spark, table):
+        first, last = rows.agg(F.min("poll_id"), F.max("poll_id")).first()
+        stored = spark.read.schema(rows.schema).parquet(table).where(F.col("poll_id").between(first, last))
+        rows = rows.join(stored.select("id"), on="id", how="left_anti").select(*rows.columns)
+    append_measurements(rows, table)
+
+
 def append_stations(rows: DataFrame, table: str) -> None:
     """Append saved stations, creating the table on first use."""
     rows.write.mode("append").parquet(table)

@@ -1,37 +1,32 @@
 """Structured Streaming: incremental ingest and live zone tables.
 
-Ingest stream. Both landed tables are read as file streams. Each is
-deduplicated within a watermark on the call time (copies are identical rows),
-parsed row by row exactly as in batch, and the readings are joined to the
-listing entries of their own poll with a stream-stream inner join. The join
-is bounded in event time (a latest call follows its listing within
-``poll_span``), so its state is evicted as the watermark advances. Rows go to a
-Parquet file sink partitioned by ``measured_date``: the sink's commit log and
-the checkpoint make each micro-batch an atomic, exactly-once append, so a
-restart neither drops nor repeats a row. A poll whose files land more than
-``delay`` after newer polls falls behind the watermark and is dropped as late;
-batch ingest still includes it, and ``delay`` should exceed the longest
-expected landing lag.
-
-Zone stream. A second query reads the committed measurement files as a
-stream, places each reading in wards with the row-wise containment test (a
-stateless stream-static join), and keeps running sums and counts per zone and
-pollutant in the state store. After every batch the complete zone table (and,
-for the risk map, the ward layer over history plus stream) is written as a new
-snapshot folder, so readers always see a whole table.
+Ingest stream. Both landed tables are read as one stream of poll ids. For the
+polls that a micro-batch names, the landed rows are read again and ingested
+exactly as in batch, and the measurement rows that the table lacks are appended.
+A poll is therefore complete whatever the order and the delay in which its
+listing and its latest calls land, repeated landings add nothing, and a
+micro-batch that is run again after a stop adds only what is missing.
+
+Zone stream. A second query reads the appended measurement files as a stream.
+Each micro-batch is reduced to sums per zone with the batch join and added to the
+totals of the batch before; totals and the zone table (or the ward layer of the
+risk map) are written under the batch's number. Readers take the newest finished
+one, so they always see a whole table. Given the work folder of an earlier run,
+both streams go on where it stopped.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from aqzone import settings
 from aqzone.operators import ingest as ig
-from aqzone.operators import spatial, zones
-from aqzone.session import new_work_dir, read_table
-from aqzone.sources import boundaries, landed
+from aqzone.operators import zones
+from aqzone.session import broadcast_if_small, materialize, new_work_dir, read_table
+from aqzone.sources import boundaries, sinks
 
 LOCATION_RESPONSES = T.StructType([
     T.StructField("poll_id", T.LongType()),
@@ -64,6 +59,8 @@ MEASUREMENTS = T.StructType([
     T.StructField("measured_date", T.DateType()),
 ])
 
+ZONE_SUMS = "zone_name string, pollutant string, s double, n long, rows long"
+
 
 def table_glob(root: str, name: str) -> str:
     """Stream path of a stored table: a glob matching exactly ``<name>.parquet``.
@@ -74,128 +71,87 @@ def table_glob(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parque[t]"
 
 
-def _event_time(df: DataFrame) -> DataFrame:
-    # Watermarks need TIMESTAMP; call times are UTC wall-clock TIMESTAMP_NTZ.
-    return df.withColumn("_et", F.to_utc_timestamp(F.col("requested_at").cast("timestamp"), F.current_timezone()))
+def run_ingest_stream(spark: SparkSession, locations_path: str, latest_path: str, table: str,
+                      checkpoint: str) -> None:
+    """Ingest every landed row available now into ``table``; resumes from ``checkpoint``."""
 
+    def ingest(batch: DataFrame, number: int) -> None:
+        polls = materialize(batch.distinct())
+        first, last = polls.agg(F.min("poll_id"), F.max("poll_id")).first()
+        polls = broadcast_if_small(polls)
+        listings, calls = (
+            spark.read.schema(schema).parquet(path).where(F.col("poll_id").between(first, last))
+            .join(polls, on="poll_id", how="left_semi")
+            for schema, path in ((LOCATION_RESPONSES, locations_path), (LATEST_RESPONSES, latest_path)))
+        sinks.append_missing(spark, materialize(ig.ingest_polls(listings, calls)), table)
 
-def measurement_stream(spark: SparkSession, locations_path: str, latest_path: str, delay: str = "1 day",
-                       poll_span: str = "1 day") -> DataFrame:
-    """Streaming measurement rows from landed listings and latest calls."""
-    loc = _event_time(spark.readStream.schema(LOCATION_RESPONSES).parquet(locations_path))
-    lat = _event_time(spark.readStream.schema(LATEST_RESPONSES).parquet(latest_path))
-    loc = loc.withWatermark("_et", delay).dropDuplicatesWithinWatermark(landed.LISTING_KEY)
-    lat = lat.withWatermark("_et", delay).dropDuplicatesWithinWatermark(landed.LATEST_KEY)
-    entries = ig.bbox_filter(landed.current_listing(loc, deduplicate=False, keep=("_et",))).select(
-        F.col("poll_id").alias("_p"), F.col("location_id").alias("_l"), F.col("_et").alias("_let"),
-        "station_name", "lon", "lat", "sensors")
-    readings = landed.scan_latest(lat, deduplicate=False, keep=("_et",))
-    joined = readings.join(entries, F.expr(
-        f"poll_id = _p AND location_id = _l AND _et >= _let AND _et <= _let + interval {poll_span}"))
-    return ig.measurement_columns(ig.resolve_sensor(joined))
+    listed, called = (spark.readStream.schema(schema).parquet(path).select("poll_id")
+                      for schema, path in ((LOCATION_RESPONSES, locations_path), (LATEST_RESPONSES, latest_path)))
+    (listed.union(called).writeStream.foreachBatch(ingest).option("checkpointLocation", checkpoint)
+     .trigger(availableNow=True).start().awaitTermination())
 
 
-def run_ingest_stream(spark: SparkSession, locations_path: str, latest_path: str, table: str,
-                      checkpoint: str, writers_per_date: int = settings.STREAM_WRITERS_PER_DATE, **kw) -> None:
-    """Process every landed row available now into ``table``; resumes from ``checkpoint``.
+def incremental_ingest(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
+    """Stream the landed polls into a measurements table and return its rows.
 
-    Rows are repartitioned on the date and a hash of the reading id into
-    ``writers_per_date`` buckets, so a micro-batch writes at most that many
-    files per date, whatever the shuffle partition count, and a date holding
-    most rows still has that many writers.
+    ``work`` is the folder of an earlier run to go on with; without it a new one is taken.
     """
-    rows = measurement_stream(spark, locations_path, latest_path, **kw)
-    bucket = F.pmod(F.xxhash64("id"), F.lit(writers_per_date))
-    q = (rows.repartition("measured_date", bucket).writeStream
-         .format("parquet").option("path", table).option("checkpointLocation", checkpoint)
-         .partitionBy("measured_date").outputMode("append").trigger(availableNow=True).start())
-    q.awaitTermination()
-
-
-def incremental_ingest(spark: SparkSession, root: str) -> DataFrame:
-    """Stream the landed polls into a new measurements table and return its rows."""
-    work = new_work_dir(spark, "incremental-ingest")
+    work = work or new_work_dir(spark, "incremental-ingest")
     table = f"{work}/measurements"
     run_ingest_stream(spark, table_glob(root, "location_responses"), table_glob(root, "latest_responses"),
-                      table, f"{work}/checkpoint")
-    return spark.read.parquet(table).select(*ig.MEASUREMENT_COLUMNS)
-
-
-def zone_sum_stream(spark: SparkSession, table: str, wards: DataFrame) -> DataFrame:
-    """Running ``zone_name, pollutant, s, n, rows`` over a measurement table read as a stream."""
-    rows = spark.readStream.schema(MEASUREMENTS).parquet(table)
-    placed = spatial.locate_rows(rows.select("pollutant", "value", "lon", "lat"), boundaries.scan_zones(wards))
-    return placed.groupBy("zone_name", "pollutant").agg(
-        F.sum("value").alias("s"), F.count("value").alias("n"), F.count(F.lit(1)).alias("rows"))
+                      table, f"{work}/checkpoint-ingest")
+    return spark.read.schema(MEASUREMENTS).parquet(table).select(*ig.MEASUREMENT_COLUMNS)
 
 
-def _latest_snapshot(spark: SparkSession, folder: str) -> DataFrame | None:
-    """The snapshot of the highest batch written under ``folder``, if any."""
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(folder)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(path):
-        return None
-    epochs = sorted(int(s.getPath().getName().split("=")[1]) for s in fs.listStatus(path)
-                    if s.getPath().getName().startswith("batch="))
-    return spark.read.parquet(f"{folder}/batch={epochs[-1]}") if epochs else None
+def _finished(spark: SparkSession, folder: str, before: int | None = None) -> DataFrame | None:
+    """The table of the newest finished batch under ``folder``, or of the newest one before a batch."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{folder}/batch=*/_SUCCESS")
+    files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(path)
+    numbers = [int(f.getPath().getParent().getName().split("=")[1]) for f in files or []]
+    numbers = [n for n in numbers if before is None or n < before]
+    return spark.read.parquet(f"{folder}/batch={max(numbers)}") if numbers else None
 
 
-def _run_zone_stream(spark: SparkSession, table: str, wards: DataFrame, checkpoint: str, publish) -> None:
-    q = (zone_sum_stream(spark, table, wards).writeStream.outputMode("complete")
-         .option("checkpointLocation", checkpoint).foreachBatch(publish)
-         .trigger(availableNow=True).start())
-    q.awaitTermination()
+def _live_table(spark: SparkSession, root: str, work: str, start: Callable[[], DataFrame],
+                report: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Ingest what has landed, add it to the zone sums and return the newest ``report`` of them.
 
+    ``start`` gives the zone sums to begin with; it is called in the first run in ``work`` only.
+    """
+    table, totals, reports = f"{work}/measurements", f"{work}/totals", f"{work}/reports"
+    ward_zones = boundaries.scan_zones(read_table(spark, root, "wards"))
 
-ZONE_MEANS = T.StructType([
-    T.StructField("zone_name", T.StringType()),
-    T.StructField("avg_pm25", T.DoubleType()),
-    T.StructField("avg_wind", T.DoubleType()),
-])
+    def publish(sums: DataFrame, number: int) -> None:
+        # A batch that is run again after a stop replaces its own folders.
+        sums.write.mode("overwrite").parquet(f"{totals}/batch={number}")
+        sums = spark.read.parquet(f"{totals}/batch={number}")
+        report(sums).write.mode("overwrite").parquet(f"{reports}/batch={number}")
 
+    def add(batch: DataFrame, number: int) -> None:
+        publish(zones.add_sums(_finished(spark, totals, number), zones.zone_pollutant_sums(batch, ward_zones)), number)
 
-def streaming_zone_means(spark: SparkSession, root: str) -> DataFrame:
-    """Per-zone mean PM2.5 and wind speed over the readings ingested from the stream."""
-    work = new_work_dir(spark, "streaming-zone-means")
-    table = f"{work}/measurements"
+    if _finished(spark, reports) is None:
+        publish(start(), -1)
     run_ingest_stream(spark, table_glob(root, "location_responses"), table_glob(root, "latest_responses"),
                       table, f"{work}/checkpoint-ingest")
-    out = f"{work}/zone_means"
+    (spark.readStream.schema(MEASUREMENTS).parquet(table).writeStream.foreachBatch(add)
+     .option("checkpointLocation", f"{work}/checkpoint-zones").trigger(availableNow=True).start().awaitTermination())
+    return _finished(spark, reports)
 
-    def publish(batch: DataFrame, epoch: int) -> None:
-        # Rewriting the same epoch after a restart gives the same snapshot.
-        zones.zone_conditional_means(batch).write.mode("overwrite").parquet(f"{out}/batch={epoch}")
 
-    _run_zone_stream(spark, table, read_table(spark, root, "wards"), f"{work}/checkpoint-zones", publish)
-    snap = _latest_snapshot(spark, out)
-    return snap if snap is not None else spark.createDataFrame([], ZONE_MEANS)
+def streaming_zone_means(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
+    """Per-zone mean PM2.5 and wind speed over the readings ingested from the stream."""
+    return _live_table(spark, root, work or new_work_dir(spark, "streaming-zone-means"),
+                       lambda: spark.createDataFrame([], ZONE_SUMS), zones.zone_conditional_means)
 
 
-def streaming_risk_report(spark: SparkSession, root: str) -> DataFrame:
+def streaming_risk_report(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
     """Live risk map: every ward's risk row over stored history plus readings ingested from the stream."""
-    work = new_work_dir(spark, "streaming-risk")
-    table = f"{work}/measurements"
     wards = read_table(spark, root, "wards")
-    history = zones.zone_pollutant_sums(read_table(spark, root, "reading_history"), boundaries.scan_zones(wards))
-    history.write.mode("overwrite").parquet(f"{work}/history_sums")
-    history = spark.read.parquet(f"{work}/history_sums")
-    run_ingest_stream(spark, table_glob(root, "location_responses"), table_glob(root, "latest_responses"),
-                      table, f"{work}/checkpoint-ingest")
-    out = f"{work}/ward_layer"
-
-    def publish(batch: DataFrame, epoch: int) -> None:
-        both = history.unionByName(batch.select(*history.columns)).groupBy("zone_name", "pollutant").agg(
-            F.sum("s").alias("s"), F.sum("n").alias("n"), F.sum("rows").alias("rows"))
-        risk = zones.zone_risk_levels(zones.zone_conditional_means(both))
-        zones.risk_layer(wards, risk).write.mode("overwrite").parquet(f"{out}/batch={epoch}")
-
-    _run_zone_stream(spark, table, wards, f"{work}/checkpoint-zones", publish)
-    layer = _latest_snapshot(spark, out)
-    if layer is None:
-        # No stream batch ran: the layer over history alone.
-        return zones.risk_layer(wards, zones.zone_risk_levels(zones.zone_conditional_means(history)))
-    return layer
+    return _live_table(
+        spark, root, work or new_work_dir(spark, "streaming-risk"),
+        lambda: zones.zone_pollutant_sums(read_table(spark, root, "reading_history"), boundaries.scan_zones(wards)),
+        lambda sums: zones.risk_layer(wards, zones.zone_risk_levels(zones.zone_conditional_means(sums))))
 
 
 # DuckDB statements of what the streams hold once all input is processed:

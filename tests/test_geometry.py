@@ -65,13 +65,6 @@ def test_banded_join_cases(spark):
     assert got == expected_pairs()
 
 
-def test_row_wise_cases(spark):
-    zones = boundaries.scan_zones(wards_df(spark))
-    pts = spark.createDataFrame([p for p, _ in POINTS] + [(None, None)], "lon DOUBLE, lat DOUBLE")
-    got = {(r.lon, r.lat, r.ward_id) for r in spatial.locate_rows(pts, zones).collect()}
-    assert got == expected_pairs()
-
-
 def test_null_positions_and_geometry_match_nothing(spark):
     zones = boundaries.scan_zones(wards_df(spark))
     readings = spark.createDataFrame(
@@ -137,9 +130,7 @@ def test_matches_plain_ray_cast(spark, triangles, points, reverse):
             if area2 != 0 and ray_cast(px, py, [ring[:-1]]):
                 expected.add((px, py, wid))
     got = {(r.lon, r.lat, r.ward_id) for r in spatial.locate_positions(pts, zones, 0.5).collect()}
-    rows = {(r.lon, r.lat, r.ward_id) for r in spatial.locate_rows(pts, zones, 0.5).collect()}
     assert got == expected
-    assert rows == expected
 
 
 def test_no_nested_loop_join_in_plan(spark):
