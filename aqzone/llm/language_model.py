@@ -31,6 +31,7 @@ from aqzone.session import materialize, ship_package
 BITS_PER_ENTRY = 10
 PROBES = 5
 LEVEL_GROWTH = 1.2
+MAX_LEVELS = 250
 PAIR_WEIGHT = 0.15
 BLOCK_TEXT_BYTES = 8 << 20   # training text for each block of the filter
 SLICE_BYTES = 192 << 20      # most that is broadcast at once
@@ -45,7 +46,7 @@ def level_counts(growth: float = LEVEL_GROWTH) -> np.ndarray:
     levels = [1]
     while levels[-1] < 1 << 62:
         levels.append(max(levels[-1] + 1, int(levels[-1] * growth)))
-    return np.array(levels[:250], np.int64)
+    return np.array(levels[:MAX_LEVELS], np.int64)
 
 
 def tokens(words: Words) -> tuple[np.ndarray, np.ndarray]:
@@ -104,11 +105,20 @@ def _counted(batches: Iterator[pa.RecordBatch], text: str, blocks: int) -> Itera
         yield from flush()
 
 
-def _positions(hashes: np.ndarray, level: np.ndarray, probe: int, bits: np.ndarray) -> np.ndarray:
-    """Bit, within a block of ``bits`` bits, of one probe for (n-gram, level)."""
-    a = mix(hashes + level.astype(np.uint64) * _PAIR)
-    b = mix(a) | np.uint64(1)
-    return (a + np.uint64(probe) * b) % bits
+def _first_bit(hashes: np.ndarray, bits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each n-gram's first bit within a block of ``bits`` bits, and the step to its next ones.
+
+    An n-gram's bits follow each other at its own step: the first ``PROBES`` belong to
+    level 1, the next ones to level 2 and so on. The step grows by 1 with each level, so
+    that a frequent n-gram doesn't come back to its own bits.
+    """
+    a = mix(hashes + _PAIR)
+    return (a % bits).astype(np.int64), (mix(a) % bits | np.uint64(1)).astype(np.int64)
+
+
+def _next_bit(bit: np.ndarray, step: np.ndarray | int, bits: np.ndarray | int) -> np.ndarray:
+    bit = bit + step
+    return bit - bits * (bit >= bits)
 
 
 def _built(pieces: pa.Table, growth: float) -> pa.Table:
@@ -125,11 +135,14 @@ def _built(pieces: pa.Table, growth: float) -> pa.Table:
     total = sum(int(q.sum()) for _, q in entries)
     size = -(-total * BITS_PER_ENTRY // 64) * 8
     bits = np.zeros(size * 8, bool)
-    for h, q in entries:
-        for level in range(1, int(q.max(initial=0)) + 1):
-            h, q = h[q >= level], q[q >= level]
-            for probe in range(PROBES):
-                bits[_positions(h, np.full(len(h), level), probe, np.uint64(len(bits)))] = True
+    for h, left in entries:
+        bit, step = _first_bit(h, np.uint64(len(bits)))
+        while len(left):
+            for _ in range(PROBES):
+                bits[bit] = True
+                bit = _next_bit(bit, step, len(bits))
+            more = left > 1
+            bit, step, left = bit[more], _next_bit(step[more], 1, len(bits)), left[more] - 1
     return pa.table({"block": pieces["block"][:1], "filter": pa.array([np.packbits(bits, bitorder="little").tobytes()]),
                      "words": pa.array([words[0].tobytes()]), "word_counts": pa.array([words[1].tobytes()]),
                      "n_words": pa.array([len(words[0])]), "n_tokens": pa.array([int(words[1].sum())])})
@@ -151,23 +164,26 @@ class Slice:
 
     def levels(self, hashes: np.ndarray) -> np.ndarray:
         """Level of each n-gram; 0 if it isn't in the filter or belongs to another slice."""
-        # Frequent n-grams have the highest levels, so each distinct one is looked up once.
-        hashes, places = np.unique(hashes, return_inverse=True)
         out = np.zeros(len(hashes), np.uint8)
         block = _block_of(hashes, self.blocks)
         at = np.flatnonzero(self.has(block))
-        start = self.offsets[block[at] - self.first]
-        size = (self.offsets[block[at] - self.first + 1] - start) * 8
-        at, start, size = at[size > 0], start[size > 0], size[size > 0].astype(np.uint64)
-        level = 1
-        while len(at):
-            for probe in range(PROBES):
-                bit = _positions(hashes[at], np.full(len(at), level), probe, size).astype(np.int64)
-                there = (self.bits[start + (bit >> 3)] >> (bit & 7).astype(np.uint8)) & 1 == 1
-                at, start, size = at[there], start[there], size[there]
-            out[at] = level
-            level += 1
-        return out[places]
+        start = self.offsets[block[at] - self.first] * 8
+        size = self.offsets[block[at] - self.first + 1] * 8 - start
+        at, start, size = at[size > 0], start[size > 0], size[size > 0]
+        bit, step = _first_bit(hashes[at], size.astype(np.uint64))
+        for _ in range(MAX_LEVELS):
+            there = np.ones(len(at), np.uint8)
+            for _ in range(PROBES):
+                place = start + bit
+                there &= self.bits[place >> 3] >> (place & 7).astype(np.uint8)
+                bit = _next_bit(bit, step, size)
+            more = there == 1
+            at, start, size, bit, step = at[more], start[more], size[more], bit[more], step[more]
+            if not len(at):
+                break
+            out[at] += 1
+            step = _next_bit(step, 1, size)
+        return out
 
     def exact(self, hashes: np.ndarray) -> np.ndarray:
         """Exact count of each word; 0 if it is unknown or belongs to another slice."""
@@ -242,9 +258,12 @@ def _probe(batch: pa.RecordBatch, text: str, into: str, part: Slice, model: dict
     words = split_words(batch[text], WHITESPACE_WORDS)
     token, before = tokens(words)
     n = words.per_doc + 1
-    levels = np.stack([part.levels(token), part.levels(_pairs(before, token))], axis=1)
     mine = part.has(_block_of(token, part.blocks))
-    count = part.exact(token)
+    # Frequent n-grams have the highest levels, so each distinct one is looked up once.
+    pair, pair_at = np.unique(_pairs(before, token), return_inverse=True)
+    token, token_at = np.unique(token, return_inverse=True)
+    levels = np.stack([part.levels(token)[token_at], part.levels(pair)[pair_at]], axis=1)
+    count = part.exact(token)[token_at]
     total, kinds = model["n_tokens"], model["n_words"]
     base = np.where(mine, np.log10((count + 0.5) / (total + 0.5 * (kinds + 1))), 0.0)
     known, base = _per_doc((count > 0).astype(np.int64), n), _per_doc(base, n)
