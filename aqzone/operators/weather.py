@@ -26,8 +26,9 @@ def wide_readings(readings: DataFrame, parameters=settings.ALLOWED_PARAMETERS) -
         F.col("station_name").isNotNull() & F.col("measured_at").isNotNull()
         & F.col("pollutant").isin(*parameters) & F.col("value").isNotNull()
     )
-    return usable.groupBy("station_name", "measured_at").pivot("pollutant", list(parameters)).agg(
-        F.avg("value")).select("station_name", "measured_at", *[F.col(p).cast("double") for p in parameters])
+    # One mean per parameter instead of pivot(), which would shuffle a second time.
+    return usable.groupBy("station_name", "measured_at").agg(
+        *[F.avg(F.when(F.col("pollutant") == p, F.col("value"))).cast("double").alias(p) for p in parameters])
 
 
 def ordered_wide(wide: DataFrame) -> DataFrame:
