@@ -9,7 +9,6 @@ capacity, which leaves the short ones for the last gaps.
 
 from __future__ import annotations
 
-import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -18,13 +17,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from aqzone.llm.rows import column
+from aqzone.llm.rows import column, free_name
 from aqzone.llm.tokenizer import END_ID, cut, default_ranks, token_ids
 from aqzone.llm.words import text_blocks
-from aqzone.session import materialize, ship_package
+from aqzone.session import new_work_dir, ship_package
 
 CAPACITY = 1024
 GROUP_PIECES = 65_536
+# Token ids returned at a time, so that one very long document doesn't make one huge batch.
+BATCH_IDS = 4 << 20
 
 
 def sum_of_squares(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
@@ -56,23 +57,29 @@ def document_pieces(docs: DataFrame, key: str = "doc_id", text: str = "text", ca
     """Tokenize documents and cut those over ``capacity``: one row per piece.
 
     Returns ``key``, ``piece``, ``start`` (ids of the document before it), ``length``
-    and ``ids_crc32`` (CRC-32 of the ids as little-endian 32-bit numbers). A null or
+    and ``ids`` (the piece's token ids as little-endian 32-bit numbers). A null or
     empty text is a single end token.
     """
     ranks = ranks or default_ranks()
+    names = [key, "piece", "start", "length", "ids"]
+    step = max(1, BATCH_IDS // capacity)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_blocks(batches, text):
             ids, lengths = token_ids(batch[text], ranks, end_id)
             doc, piece, start, length = cut(lengths, capacity)
-            at = (np.cumsum(lengths) - lengths)[doc] + start
-            crc = [zlib.crc32(ids[a:a + n].astype("<u4").tobytes()) for a, n in zip(at.tolist(), length.tolist())]
-            yield pa.RecordBatch.from_arrays(
-                [batch[key].take(pa.array(doc)), pa.array(piece, pa.int32()), pa.array(start), pa.array(length),
-                 pa.array(crc, pa.int64())], [key, "piece", "start", "length", "ids_crc32"])
+            ends = np.cumsum(length)  # pieces follow each other as their ids do
+            for k in range(0, len(doc), step):
+                part = slice(k, k + step)
+                spans = zip((ends[part] - length[part]).tolist(), ends[part].tolist())
+                yield pa.RecordBatch.from_arrays(
+                    [batch[key].take(pa.array(doc[part])), pa.array(piece[part], pa.int32()), pa.array(start[part]),
+                     pa.array(length[part]), pa.array([ids[a:b].astype("<u4").tobytes() for a, b in spans], pa.binary())],
+                    names)
 
     schema = T.StructType([docs.schema[key], T.StructField("piece", T.IntegerType()),
-                           *(T.StructField(n, T.LongType()) for n in ("start", "length", "ids_crc32"))])
+                           *(T.StructField(n, T.LongType()) for n in ("start", "length")),
+                           T.StructField("ids", T.BinaryType())])
     ship_package(docs.sparkSession)
     return docs.select(column(key), column(text)).mapInArrow(run, schema)
 
@@ -81,30 +88,37 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY, group_pieces: int =
     """``pieces`` (with a ``length`` of at most ``capacity``) plus ``sequence_id`` and ``offset``.
 
     Sequences are filled from offset 0 without gaps. Rows are dealt to groups by a
-    hash of their place in the table, so repeated keys don't meet in one group.
+    hash of their place in the table, so repeated keys don't meet in one group. Only
+    places and lengths are packed; the other columns are joined to the result.
     """
-    ship_package(pieces.sparkSession)
-    pieces = materialize(pieces.withColumn("place", F.monotonically_increasing_id()))
+    spark = pieces.sparkSession
+    ship_package(spark)
+    # Parquet rather than a checkpoint: packing reads two narrow columns of it.
+    folder = new_work_dir(spark, "pieces")
+    place = free_name(pieces, "place")
+    pieces.withColumn(place, F.monotonically_increasing_id()).write.parquet(folder, compression="zstd")
+    pieces = spark.read.parquet(folder)
     groups = 1 + pieces.count() // group_pieces
-    schema = T.StructType([*pieces.schema.fields, T.StructField("sequence_id", T.LongType()),
-                           T.StructField("offset", T.LongType())])
+    schema = "place long, sequence_id long, offset long"
     step = max(1, capacity // 8)
 
     def pack(key: tuple[pa.Scalar, ...], group: pa.Table) -> pa.Table:
-        group = group.drop_columns(["group"]).sort_by("place")
+        group = group.sort_by("place")
         length = np.asarray(group["length"])
         shuffled = np.random.default_rng(len(length)).permutation(len(length))
         order = shuffled[np.argsort(-(length[shuffled] // step), kind="stable")]
         sequence, offset = sum_of_squares(length[order], capacity)
         back = np.argsort(order)
-        return (group.append_column("sequence_id", pa.array(sequence[back] + (key[0].as_py() << 32)))
-                .append_column("offset", pa.array(offset[back])))
+        return pa.table({"place": group["place"], "sequence_id": sequence[back] + (key[0].as_py() << 32),
+                         "offset": offset[back]})
 
-    return (pieces.withColumn("group", F.pmod(F.xxhash64("place"), F.lit(groups)))
-            .groupBy("group").applyInArrow(pack, schema).drop("place"))
+    packed = (pieces.select(column(place).alias("place"), "length")
+              .withColumn("group", F.pmod(F.xxhash64("place"), F.lit(groups)))
+              .groupBy("group").applyInArrow(pack, schema).withColumnRenamed("place", place))
+    return pieces.join(packed, place).drop(place)
 
 
 def pack_documents(docs: DataFrame, key: str = "doc_id", text: str = "text", capacity: int = CAPACITY,
                    ranks: str | None = None, end_id: int = END_ID) -> DataFrame:
-    """Tokenize, cut and pack documents; one row per piece with its sequence and offset."""
+    """Tokenize, cut and pack documents; one row per piece with its token ids, sequence and offset."""
     return pack_pieces(document_pieces(docs, key, text, capacity, ranks, end_id), capacity)

@@ -43,8 +43,9 @@ def secrets(spark: SparkSession, root: str) -> DataFrame:
 
 
 def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
-    """Place of every piece of every document in sequences of 1024 tokens."""
-    return packing.pack_documents(read_table(spark, root, "documents"))
+    """Place of every piece of every document in sequences of 1024 tokens, with a checksum of its token ids."""
+    packed = packing.pack_documents(read_table(spark, root, "documents"))
+    return packed.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")
 
 
 def document_shards(spark: SparkSession, root: str) -> DataFrame:

@@ -10,7 +10,7 @@ import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from aqzone.llm import packing, token_matrices, tokenizer
+from aqzone.llm import packing, queries, token_matrices, tokenizer
 
 
 @pytest.fixture(scope="module")
@@ -39,7 +39,7 @@ def test_packed_pieces_cover_documents_and_fill_sequences(spark, texts, ids):
     pieces, sequences = defaultdict(list), defaultdict(list)
     for r in rows:
         own = ids[r.doc_id][r.start:r.start + r.length]
-        assert len(own) == r.length and r.ids_crc32 == zlib.crc32(np.array(own, "<u4").tobytes())
+        assert len(own) == r.length and np.frombuffer(r.ids, "<u4").tolist() == own
         pieces[r.doc_id].append((r.piece, r.start, r.length))
         sequences[r.sequence_id].append((r.offset, r.length))
     assert set(pieces) == set(range(len(texts)))
@@ -55,6 +55,13 @@ def test_packed_pieces_cover_documents_and_fill_sequences(spark, texts, ids):
     assert len(sequences) <= 1.05 * sum(map(len, ids)) / 256 + 1
 
 
+def test_packed_sequences_report_checksums_of_the_ids(spark, texts, ids, tmp_path):
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    for r in queries.packed_sequences(spark, str(tmp_path)).collect():
+        own = ids[r.doc_id][r.start:r.start + r.length]
+        assert len(own) == r.length and r.ids_crc32 == zlib.crc32(np.array(own, "<u4").tobytes())
+
+
 def test_sum_of_squares_chooses_the_smallest_sum():
     rng = np.random.default_rng(2)
     lengths = rng.integers(1, 13, 200)
