@@ -26,6 +26,12 @@ CANDIDATES = (
     ("random_hex", r"(?<![A-Za-z0-9+/_=-])(?=[A-F]*[0-9])(?=[0-9]*[A-F])[0-9A-F]{20,}+(?![A-Za-z0-9+/_=-])", 3.0),
     ("random_text", r"(?<![A-Za-z0-9+/_=-])(?=[^0-9\s]*[0-9])(?=[^A-Z\s]*[A-Z])(?=[^a-z\s]*[a-z])"
                     r"[A-Za-z0-9+/_-]{20,}+={0,2}", 3.8),
+    # Lower case and digits. Words joined to one number (a year, a version) are common, so they need more entropy
+    # than strings with several numbers in them.
+    ("random_lower", r"(?<![A-Za-z0-9])(?=[a-z]*+[0-9]++[a-z]++[0-9])[a-z0-9]{20,}+(?![A-Za-z0-9])", 3.3),
+    ("random_lower", r"(?<![A-Za-z0-9])(?=[a-z]*+[0-9]++[a-z]*+(?![A-Za-z0-9]))[a-z0-9]{20,}+", 3.8),
+    # Upper case and digits, with a letter that hexadecimal numbers lack; base32 may end in padding.
+    ("random_upper", r"(?<![A-Za-z0-9])(?=[A-Z]*+[0-9])(?=[0-9A-F]*+[G-Z])[A-Z0-9]{20,}+(?![A-Za-z0-9])={0,6}+", 3.2),
 )
 # Strings that are random by design but no secrets, or stand in for one.
 ALLOWED = (r"(?i)example|sample|dummy|placeholder|changeme|your[_-]|xxxx|"
