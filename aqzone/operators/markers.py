@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import math
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -11,7 +9,7 @@ from pyspark.sql import functions as F
 
 from aqzone import settings
 from aqzone.functions.columns import web_mercator_px
-from aqzone.session import materialize
+from aqzone.session import materialize, ship_package
 
 
 def pm25_markers(readings: DataFrame, pollutant: str = "pm25") -> DataFrame:
@@ -48,89 +46,93 @@ def marker_clusters(markers: DataFrame, zoom: int = settings.MARKER_ZOOM,
         F.count(F.lit(1)).alias("markers"), F.avg("lon").alias("lon"), F.avg("lat").alias("lat"))
 
 
-GREEDY_CLUSTERS_SCHEMA = (
-    "zoom INT, cluster_key BIGINT, markers BIGINT, positions BIGINT, is_cluster BOOLEAN, "
-    "lon DOUBLE, lat DOUBLE, anchor_lon DOUBLE, anchor_lat DOUBLE"
-)
+_PLACED_SCHEMA = ("bx BIGINT, by BIGINT, cluster_key BIGINT, anchor_lon DOUBLE, anchor_lat DOUBLE, n BIGINT, np BIGINT, "
+                  "sum_lon DOUBLE, sum_lat DOUBLE, settled BOOLEAN")
 
 
-def greedy_cluster_block(items: pd.DataFrame, radius_px: float) -> pd.DataFrame:
-    """Greedy clustering of the marker items of one map block at one zoom.
+def greedy_anchors(px: np.ndarray, py: np.ndarray, count: np.ndarray, radius_px: float,
+                   seen: tuple[float, float, float, float]) -> np.ndarray:
+    """Anchor of each marker item of a part of the map, or -1 where items outside the part could change it.
 
-    Items are taken in the order of their first marker. An item joins the
-    nearest cluster whose anchor lies within ``radius_px``; failing that, it
-    opens a cluster anchored at the nearest lone item within the radius and
-    takes that item in; failing that, an item holding two or more markers opens
-    a cluster anchored at itself, and a single marker stays alone. Distances
-    are looked up in a grid of ``radius_px`` cells, three by three cells around
-    the item, so each item costs a constant number of checks.
+    Items are taken in the given order. An item joins the nearest cluster whose
+    anchor lies within ``radius_px``; failing that, it opens a cluster at the
+    nearest lone item within the radius; failing that, it is an anchor itself,
+    of a cluster if it holds two or more markers. ``seen`` is the part that the
+    items cover: left, top, right and bottom. Distances are looked up in a grid
+    of ``radius_px`` cells, three by three around the item.
     """
-    items = items.sort_values("first_id", kind="stable").reset_index(drop=True)
-    px, py = items["px"].to_numpy(), items["py"].to_numpy()
-    count = items["n"].to_numpy()
     r2 = radius_px * radius_px
-    owner = np.full(len(items), -1, dtype=np.int64)
-    anchors: list[int] = []                      # item index of each cluster's anchor
-    cluster_grid: dict[tuple[int, int], list[int]] = {}
-    lone_grid: dict[tuple[int, int], list[int]] = {}
-
-    def cell(i: int) -> tuple[int, int]:
-        return math.floor(px[i] / radius_px), math.floor(py[i] / radius_px)
-
-    def nearest(grid, i, anchor_of) -> int:
-        cx, cy = cell(i)
-        best, best_d = -1, r2
-        for gx in (cx - 1, cx, cx + 1):
-            for gy in (cy - 1, cy, cy + 1):
-                for k in grid.get((gx, gy), ()):
-                    a = anchor_of(k)
-                    d = (px[a] - px[i]) ** 2 + (py[a] - py[i]) ** 2
-                    if d < best_d or (d <= best_d and best < 0):
-                        best, best_d = k, d
-        return best
-
-    for i in range(len(items)):
-        k = nearest(cluster_grid, i, lambda c: anchors[c])
-        if k >= 0:
-            owner[i] = k
-            continue
-        j = nearest(lone_grid, i, lambda m: m)
-        if j >= 0 or count[i] >= 2:
-            a = j if j >= 0 else i
-            k = len(anchors)
-            anchors.append(a)
-            cluster_grid.setdefault(cell(a), []).append(k)
-            owner[i] = k
-            if j >= 0:
-                owner[j] = k
-                lone_grid[cell(j)].remove(j)
+    left, top, right, bottom = seen
+    at_edge = ((px - left <= radius_px) | (right - px <= radius_px)
+               | (py - top <= radius_px) | (bottom - py <= radius_px)).tolist()
+    cells = list(zip(np.floor(px / radius_px).astype(int).tolist(), np.floor(py / radius_px).astype(int).tolist()))
+    x, y, n = px.tolist(), py.tolist(), count.tolist()
+    anchor = [-1] * len(x)
+    is_open: dict[int, bool | None] = {}         # of each sure anchor: whether it has a cluster; None if unsure
+    grid: dict[tuple[int, int], list[int]] = {}  # sure anchors, and items that may be one
+    for i, (cx, cy) in enumerate(cells):
+        near = sorted((d, k) for gx in (cx - 1, cx, cx + 1) for gy in (cy - 1, cy, cy + 1)
+                      for k in grid.get((gx, gy), ()) if (d := (x[k] - x[i]) ** 2 + (y[k] - y[i]) ** 2) <= r2)
+        sure = [k for _, k in near if k in is_open]
+        whole = len(sure) == len(near) and not at_edge[i]
+        if not sure:
+            grid.setdefault((cx, cy), []).append(i)
+            if whole:
+                anchor[i], is_open[i] = i, n[i] >= 2
             continue
-        lone_grid.setdefault(cell(i), []).append(i)
-
-    # A lone item is a group of its own, numbered after the clusters.
-    clustered = owner >= 0
-    group = np.where(clustered, owner, len(anchors) + np.arange(len(items)))
-    anchor_item = np.arange(len(items))
-    anchor_item[clustered] = np.asarray(anchors, dtype=np.int64)[owner[clustered]]
-    items = items.assign(group=group, anchor=anchor_item)
-    out = items.groupby("group", sort=False).agg(
-        markers=("n", "sum"), positions=("np", "sum"), sum_lon=("sum_lon", "sum"), sum_lat=("sum_lat", "sum"),
-        anchor=("anchor", "first"))
-    first = items.loc[out["anchor"].to_numpy()]
-    return pd.DataFrame({
-        "zoom": np.full(len(out), int(items["zoom"].iloc[0]), dtype=np.int32),
-        "cluster_key": first["first_id"].to_numpy(),
-        "markers": out["markers"].to_numpy(),
-        "positions": out["positions"].to_numpy(),
-        "is_cluster": out["markers"].to_numpy() >= 2,
-        "lon": out["sum_lon"].to_numpy() / out["markers"].to_numpy(),
-        "lat": out["sum_lat"].to_numpy() / out["markers"].to_numpy(),
-        "anchor_lon": first["lon"].to_numpy(),
-        "anchor_lat": first["lat"].to_numpy(),
-    })
-
-
-def _level_items(items: DataFrame, zoom: int, tile: int, block_px: int) -> DataFrame:
+        # The nearest cluster takes the item, unless a nearer anchor may have one too.
+        first = next((k for k in sure if is_open[k] is not False), sure[0])
+        if whole and (is_open[first] is not None or len(sure) == 1):
+            anchor[i], is_open[first] = first, True
+        else:
+            is_open.update({k: None for k in sure if is_open[k] is False})
+    return np.array(anchor, dtype=np.int64)
+
+
+def _place_block(block: pd.DataFrame, radius_px: float, block_px: int, margin_px: float) -> pd.DataFrame:
+    """Anchors of the items inside one map block, found with the items up to ``margin_px`` around it."""
+    block = block.sort_values(["first_id", "lon", "lat"], kind="stable").reset_index(drop=True)
+    bx, by = int(block["bx"].iloc[0]), int(block["by"].iloc[0])
+    left, top = bx * block_px, by * block_px
+    anchor = greedy_anchors(
+        block["px"].to_numpy(), block["py"].to_numpy(), block["n"].to_numpy(), radius_px,
+        (left - margin_px, top - margin_px, left + block_px + margin_px, top + block_px + margin_px))
+    at = block.loc[np.maximum(anchor, 0)]
+    placed = block[["bx", "by", "n", "np", "sum_lon", "sum_lat"]].assign(
+        cluster_key=at["first_id"].to_numpy(), anchor_lon=at["lon"].to_numpy(), anchor_lat=at["lat"].to_numpy(),
+        settled=anchor >= 0)
+    inside = (np.floor(block["px"] / block_px) == bx) & (np.floor(block["py"] / block_px) == by)
+    return placed.loc[inside, [c.split()[0] for c in _PLACED_SCHEMA.split(", ")]]
+
+
+def _place_items(items: DataFrame, radius_px: float, block_px: int) -> DataFrame:
+    """Every item with the anchor of its cluster, the same for any ``block_px``.
+
+    Blocks in which an anchor depends on items beyond the margin are done again with
+    twice the margin, until none is left.
+    """
+    def blocks(p: str, margin: float):
+        return F.explode(F.sequence(F.floor((F.col(p) - margin) / block_px), F.floor((F.col(p) + margin) / block_px)))
+
+    own = [F.floor(F.col(p) / block_px).alias(b) for p, b in (("px", "bx"), ("py", "by"))]
+    margin, todo, done = 4 * radius_px, items.select(*own).distinct(), None
+    while True:
+        spread = items.select("*", blocks("px", margin).alias("bx")).select("*", blocks("py", margin).alias("by"))
+        spread = spread.join(todo, ["bx", "by"], "left_semi")
+        # The function is stored with the plan here, before the margin changes.
+        placed = materialize(spread.groupBy("bx", "by").applyInPandas(
+            lambda pdf: _place_block(pdf, radius_px, block_px, margin), _PLACED_SCHEMA))
+        todo = placed.where(~F.col("settled")).select("bx", "by").distinct()
+        again = not todo.isEmpty()
+        if again:
+            placed = placed.join(todo, ["bx", "by"], "left_anti")
+        done = placed if done is None else done.unionByName(placed)
+        if not again:
+            return done
+        margin *= 2
+
+
+def _level_items(items: DataFrame, zoom: int, tile: int) -> DataFrame:
     """Items placed on the map at ``zoom``; items in one whole pixel merge into one at the first of them."""
     px, py = web_mercator_px(F.col("lon"), F.col("lat"), zoom, tile)
     placed = items.select("first_id", "lon", "lat", "n", "np", "sum_lon", "sum_lat", px.alias("px"), py.alias("py"))
@@ -139,9 +141,7 @@ def _level_items(items: DataFrame, zoom: int, tile: int, block_px: int) -> DataF
         F.min(first).alias("f"), F.sum("n").alias("n"), F.sum("np").alias("np"),
         F.sum("sum_lon").alias("sum_lon"), F.sum("sum_lat").alias("sum_lat"))
     return merged.select(
-        F.lit(int(zoom)).alias("zoom"), "f.first_id", "f.px", "f.py", "f.lon", "f.lat", "n", "np", "sum_lon",
-        "sum_lat", F.floor(F.col("ix") / F.lit(block_px)).alias("bx"),
-        F.floor(F.col("iy") / F.lit(block_px)).alias("by"))
+        "f.first_id", "f.px", "f.py", "f.lon", "f.lat", "n", "np", "sum_lon", "sum_lat")
 
 
 def greedy_marker_clusters(markers: DataFrame, zooms=settings.CLUSTER_ZOOMS,
@@ -161,13 +161,14 @@ def greedy_marker_clusters(markers: DataFrame, zooms=settings.CLUSTER_ZOOMS,
 
     Plan: markers collapse to distinct positions (partial aggregation, so a
     position holding most readings is no hot spot). At each zoom, items in
-    the same whole pixel become one item placed at its first marker, items
-    are grouped by map block of ``block_px`` pixels, and each group is
-    clustered in one pandas call; a group holds at most ``block_px`` squared
-    items, whatever the number of readings. Each level is checkpointed, so
-    the next one starts from stored clusters. Clusters do not reach across
-    block borders.
+    the same whole pixel become one item placed at its first marker, and each
+    map block of ``block_px`` pixels finds the anchors of its items together
+    with a margin of the map around it, wide enough that block borders don't
+    change any cluster. Clusters are then summed by anchor. Below the highest
+    zoom, items are more than half a radius apart, which bounds the items of a
+    block. Each level is checkpointed, so the next one starts from stored rows.
     """
+    ship_package(markers.sparkSession)
     located = markers.where(F.col("lon").isNotNull() & F.col("lat").isNotNull())
     items = located.groupBy("lon", "lat").agg(
         F.count(F.lit(1)).alias("n"), F.min("reading_id").alias("first_id"))
@@ -175,8 +176,13 @@ def greedy_marker_clusters(markers: DataFrame, zooms=settings.CLUSTER_ZOOMS,
                          (F.col("lon") * F.col("n")).alias("sum_lon"), (F.col("lat") * F.col("n")).alias("sum_lat"))
     levels = []
     for zoom in sorted({int(z) for z in zooms}, reverse=True):
-        clusters = materialize(_level_items(items, zoom, tile, block_px).groupBy("zoom", "bx", "by").applyInPandas(
-            lambda pdf: greedy_cluster_block(pdf, float(radius_px)), GREEDY_CLUSTERS_SCHEMA))
+        placed = _place_items(_level_items(items, zoom, tile), float(radius_px), block_px)
+        total = F.sum("n")
+        clusters = placed.groupBy("cluster_key", "anchor_lon", "anchor_lat").agg(
+            total.alias("markers"), F.sum("np").alias("positions"), (F.sum("sum_lon") / total).alias("lon"),
+            (F.sum("sum_lat") / total).alias("lat")).select(
+            F.lit(zoom).alias("zoom"), "cluster_key", "markers", "positions", (F.col("markers") >= 2).alias("is_cluster"),
+            "lon", "lat", "anchor_lon", "anchor_lat")
         levels.append(clusters)
         items = clusters.select(
             F.col("cluster_key").alias("first_id"), F.col("anchor_lon").alias("lon"),

@@ -44,10 +44,10 @@ MARKER_CELL_PX = 80
 
 # Greedy marker clustering: zoom levels of the web map (0 to its default
 # maximum of 18), cluster radius in pixels, and the side in pixels of the map
-# blocks that are clustered independently of each other.
+# blocks that are clustered in parallel (any side gives the same clusters).
 CLUSTER_ZOOMS = tuple(range(0, 19))
 CLUSTER_RADIUS_PX = 80
-CLUSTER_BLOCK_PX = 4096
+CLUSTER_BLOCK_PX = 1024
 
 # Weather analysis: the PM2.5 fits and the summary statistics.
 FIT_PARAMETERS = ("humidity", "temperature")

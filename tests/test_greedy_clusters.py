@@ -74,6 +74,16 @@ def test_greedy_matches_brute_force(spark, zoom):
     assert all(r.is_cluster == (r.markers >= 2) for r in got)
 
 
+@pytest.mark.parametrize("zoom", [12, 16])
+def test_block_borders_split_no_cluster(spark, zoom):
+    rows, _ = made_up_markers()
+    df = spark.createDataFrame(rows, "reading_id long, station_name string, value double, lat double, "
+                                     "lon double, caption string")
+    got = mk.greedy_marker_clusters(df, zooms=(zoom,), block_px=100).collect()
+    want = brute_force([(r[0], r[4], r[3]) for r in rows], zoom)
+    assert sorted((r.cluster_key, r.markers) for r in got) == [w[:2] for w in want]
+
+
 def test_every_stored_marker_is_in_one_cluster_per_zoom(spark):
     readings = spark.read.parquet(f"{data_dir('sf0.001')}/reading_history.parquet")
     markers = mk.pm25_markers(readings)
