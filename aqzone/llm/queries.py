@@ -1,7 +1,7 @@
-"""The text operators applied to whole stored tables.
+"""The text and vector operators applied to whole stored tables.
 
-Each job takes a session and the folder of the tables ``documents``, ``labels`` and
-``benchmark``, and returns a DataFrame over every document.
+Each job takes a session and the folder of the tables ``documents``, ``labels``,
+``benchmark`` and ``embeddings``, and returns a DataFrame over every row it is about.
 """
 
 from __future__ import annotations
@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aqzone.llm import (decontamination, language_model, packing, quality, secret_scan, sharding, simhash,
-                        token_matrices, toxicity, weighted_sampling)
+                        source_divergence, token_matrices, toxicity, vector_search, weighted_sampling)
 from aqzone.session import read_table
 
 QUALITY_THRESHOLD = 0.3
@@ -80,3 +80,15 @@ def benchmark_overlap(spark: SparkSession, root: str) -> DataFrame:
                         F.size(items).cast("long").alias("n_items"),
                         F.sha2(F.array_join(F.array_sort(items), ","), 256).alias("items_sha256"),
                         (hit > 0).alias("contaminated"))
+
+
+def source_differences(spark: SparkSession, root: str) -> DataFrame:
+    """Distances between the sources of each language, and the terms that set each source apart."""
+    return source_divergence.divergence(read_table(spark, root, "documents"))
+
+
+def vector_neighbours(spark: SparkSession, root: str) -> DataFrame:
+    """The ten nearest vectors of every hundredth stored vector."""
+    found = vector_search.nearest_neighbours(read_table(spark, root, "embeddings"), F.col("vec_id") % 100 == 0)
+    return found.select(F.col("query").alias("query_id"), "rank", F.col("neighbour").alias("vec_id"),
+                        F.col("distance").alias("score"))
