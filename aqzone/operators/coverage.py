@@ -17,7 +17,7 @@ MISSING_VALUE = -999.0
 
 
 def station_freshness(location_responses: DataFrame, latest_responses: DataFrame) -> DataFrame:
-    """Per station inside the monitoring box: last reading time, polls with readings, and stale polls.
+    """Per station ever listed inside the monitoring box: last reading time, polls with readings, and stale polls.
 
     A poll is stale when a sensor returned the same time and value as in the latest
     earlier poll that has it. Polls follow each other by the time of the call. A
@@ -41,7 +41,7 @@ def station_freshness(location_responses: DataFrame, latest_responses: DataFrame
         F.max("last_reading_at").alias("last_reading_at"), F.count("*").alias("polls_read"),
         F.count_if("stale").alias("stale_polls"))
     stations = station_directory(current).select("location_id", "station_name").join(
-        ig.bbox_filter(current).select("location_id"), on="location_id", how="left_semi")
+        ig.bbox_filter(landed.scan_locations(location_responses)).select("location_id"), on="location_id", how="left_semi")
     return stations.join(per_station, on="location_id", how="left").select(
         "location_id", "station_name", "last_reading_at",
         *(F.coalesce(c, F.lit(0)).alias(c) for c in ("polls_read", "stale_polls")))

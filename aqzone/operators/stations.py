@@ -26,6 +26,26 @@ def station_directory(current: DataFrame) -> DataFrame:
                     "polls_listed")
 
 
+def station_history(current: DataFrame) -> DataFrame:
+    """One row per location and period in which it was listed with one name and position.
+
+    Periods follow each other by the time of the listing, then the poll id. Polls that
+    don't list the location neither end nor split a period; a return to an earlier name
+    starts a new one. ``valid_to`` is NULL for the last period.
+    """
+    in_order = Window.partitionBy("location_id").orderBy("requested_at", "poll_id")
+    names = ("station_name", "lon", "lat")
+    same = F.lag(F.lit(True), 1, False).over(in_order)
+    for c in names:
+        same = same & F.col(c).eqNullSafe(F.lag(c).over(in_order))
+    numbered = (current.select("location_id", "poll_id", "requested_at", *names).withColumn("changed", (~same).cast("int"))
+                .withColumn("period_no", F.sum("changed").over(in_order).cast("int")))
+    periods = numbered.groupBy("location_id", "period_no", *names).agg(
+        F.min("requested_at").alias("valid_from"), F.count("*").alias("polls_listed"))
+    following = F.lead("valid_from").over(Window.partitionBy("location_id").orderBy("period_no"))
+    return periods.select("location_id", "period_no", *names, "valid_from", following.alias("valid_to"), "polls_listed")
+
+
 def load_stations(current: DataFrame, n: int = settings.STATIONS_PER_LOAD, box=settings.MONITOR_BOX) -> DataFrame:
     """Per poll, the ``n`` in-box locations with the smallest ids, ranked from 1.
 

@@ -9,11 +9,13 @@ summaries are global aggregates whose shuffle carries one row per task.
 from __future__ import annotations
 
 import math
+from itertools import accumulate
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aqzone import settings
+from aqzone.session import materialize
 
 
 def wide_readings(readings: DataFrame, parameters=settings.ALLOWED_PARAMETERS) -> DataFrame:
@@ -32,8 +34,21 @@ def wide_readings(readings: DataFrame, parameters=settings.ALLOWED_PARAMETERS) -
 
 
 def ordered_wide(wide: DataFrame) -> DataFrame:
-    """Wide rows ordered by station, then time."""
-    return wide.orderBy("station_name", "measured_at")
+    """Wide rows in order of station and time, with their ``position`` from 0.
+
+    Ranges of rows are sorted in parallel; a row's position is its place in its
+    range plus the sizes of the ranges before, of which there are as many as
+    shuffle partitions.
+    """
+    in_ranges = wide.repartitionByRange("station_name", "measured_at").sortWithinPartitions("station_name", "measured_at")
+    # The id holds the number of the range above its 33 low bits and the place in the range below.
+    rows = materialize(in_ranges.select(F.monotonically_increasing_id().alias("_id"), "*"))
+    part, place = F.shiftright("_id", 33), F.col("_id").bitwiseAND((1 << 33) - 1)
+    sizes = sorted((r["part"], r["count"]) for r in rows.groupBy(part.alias("part")).count().collect())
+    before = accumulate((n for _, n in sizes), initial=0)
+    offsets = wide.sparkSession.createDataFrame([(p, n) for (p, _), n in zip(sizes, before)], "part long, before long")
+    return rows.join(F.broadcast(offsets), part == F.col("part")).select(
+        (place + F.col("before")).alias("position"), *(rows[c] for c in wide.columns))
 
 
 def paired_series(wide: DataFrame, x_params=settings.PAIRED_PARAMETERS, y: str = "pm25") -> DataFrame:
@@ -125,33 +140,33 @@ def _poisson_weight(u):
 
 def pm25_fit_band(pairs: DataFrame, fits: DataFrame, resamples: int = settings.BAND_RESAMPLES,
                   points: int = settings.BAND_GRID_POINTS, level: float = settings.BAND_LEVEL,
-                  seed: int = settings.BAND_SEED) -> DataFrame:
+                  seed: int = settings.BAND_SEED, blocks: int = settings.BAND_BLOCKS) -> DataFrame:
     """Fitted line with a bootstrap percentile band on an even grid over the x range.
 
-    Resampling with replacement is done as a Poisson bootstrap: every pair
-    gets an independent Poisson(1) weight per replicate, drawn from a hash of
-    the pair's key, the replicate and ``seed``, so reruns agree and no pair
-    list is ever collected. Each replicate's weighted sums are aggregated
-    map-side (one row per replicate per task reaches the shuffle), refitted,
-    and evaluated on the grid; ``lower`` and ``upper`` are the percentiles of
-    the refitted values at each grid point. Sums are centred on the full-data
-    means for stability. Replicates whose x is constant are skipped.
+    Resampling with replacement is done as a Poisson bootstrap over blocks. Pairs
+    are dealt to at most ``blocks`` blocks by a hash of their key and summed up
+    there; every block then gets an independent Poisson(1) weight per replicate,
+    drawn from a hash of block, replicate and ``seed``. Since blocks are random
+    sets of pairs, the spread of the weighted sums is that of resampled pairs, to
+    about ``sqrt(2 / blocks)`` of it, while the work no longer grows with pairs
+    times replicates. Each replicate is refitted and evaluated on the grid;
+    ``lower`` and ``upper`` are the percentiles of the refitted values at each grid
+    point. Sums are centred on the full-data means for stability. Replicates whose
+    x is constant are skipped.
     """
     f = fits.where(F.col("slope").isNotNull())
     stats = pairs.groupBy("x_param").agg(
         F.avg("x").alias("mx"), F.avg("pm25").alias("my"), F.min("x").alias("lo"), F.max("x").alias("hi"))
     base = f.join(stats, on="x_param")
-    centred = pairs.join(F.broadcast(base.select("x_param", "mx", "my")), on="x_param").select(
-        "x_param", "station_name", "measured_at",
-        (F.col("x") - F.col("mx")).alias("dx"), (F.col("pm25") - F.col("my")).alias("dy"))
-    reps = centred.select("*", F.explode(F.sequence(F.lit(0), F.lit(resamples - 1))).alias("rep"))
-    h = F.xxhash64(F.lit(seed), "x_param", "station_name", "measured_at", "rep")
-    u = F.shiftrightunsigned(h, 11).cast("double") / F.lit(float(2 ** 53))
-    weighted = reps.select("x_param", "rep", "dx", "dy", _poisson_weight(u).cast("double").alias("w"))
-    w, dx, dy = F.col("w"), F.col("dx"), F.col("dy")
-    sums = weighted.where(w > 0).groupBy("x_param", "rep").agg(
-        F.sum(w).alias("sw"), F.sum(w * dx).alias("sx"), F.sum(w * dy).alias("sy"),
-        F.sum(w * dx * dx).alias("sxx"), F.sum(w * dx * dy).alias("sxy"))
+    dx, dy = F.col("x") - F.col("mx"), F.col("pm25") - F.col("my")
+    summed = pairs.join(F.broadcast(base.select("x_param", "mx", "my")), on="x_param").groupBy(
+        "x_param", F.pmod(F.xxhash64("station_name", "measured_at"), F.lit(blocks)).alias("block")).agg(
+        F.count("*").alias("n"), F.sum(dx).alias("x"), F.sum(dy).alias("y"), F.sum(dx * dx).alias("xx"), F.sum(dx * dy).alias("xy"))
+    reps = summed.select("*", F.explode(F.sequence(F.lit(0), F.lit(resamples - 1))).alias("rep"))
+    u = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "x_param", "block", "rep"), 11).cast("double") / F.lit(float(2 ** 53))
+    w = F.col("w")
+    sums = reps.withColumn("w", _poisson_weight(u).cast("double")).where(w > 0).groupBy("x_param", "rep").agg(
+        *(F.sum(w * F.col(c)).alias(name) for c, name in (("n", "sw"), ("x", "sx"), ("y", "sy"), ("xx", "sxx"), ("xy", "sxy"))))
     sxx_c = F.col("sxx") - F.col("sx") * F.col("sx") / F.col("sw")
     sxy_c = F.col("sxy") - F.col("sx") * F.col("sy") / F.col("sw")
     refit = sums.where(sxx_c > 0).select(

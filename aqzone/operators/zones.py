@@ -22,11 +22,11 @@ from aqzone.operators.spatial import BAND_DEG, locate_positions
 from aqzone.session import broadcast_if_small, materialize
 
 
-def position_sums(readings: DataFrame) -> DataFrame:
+def position_sums(readings: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """Sum and count of values, and row count, per position and pollutant."""
     return (
         readings.where(F.col("lon").isNotNull() & F.col("lat").isNotNull())
-        .groupBy("lon", "lat", "pollutant")
+        .groupBy("lon", "lat", "pollutant", *by)
         .agg(F.sum("value").alias("s"), F.count("value").alias("n"), F.count(F.lit(1)).alias("rows"))
     )
 
@@ -38,14 +38,15 @@ def add_sums(*sums: DataFrame) -> DataFrame:
         *(F.sum(c).alias(c) for c in columns[2:]))
 
 
-def zone_pollutant_sums(readings: DataFrame, zones: DataFrame, band_deg: float = BAND_DEG) -> DataFrame:
-    """``zone_name, pollutant, s, n, rows`` over all readings inside the zone's wards."""
-    per_pos = materialize(position_sums(readings))
+def zone_pollutant_sums(readings: DataFrame, zones: DataFrame, band_deg: float = BAND_DEG,
+                        by: tuple[str, ...] = ()) -> DataFrame:
+    """``zone_name, pollutant, s, n, rows`` over all readings inside the zone's wards, split further ``by`` columns."""
+    per_pos = materialize(position_sums(readings, by))
     located = locate_positions(per_pos.select("lon", "lat").distinct(), zones, band_deg)
     located = broadcast_if_small(materialize(located))
     return (
         per_pos.join(located, on=["lon", "lat"], how="inner")
-        .groupBy("zone_name", "pollutant")
+        .groupBy("zone_name", "pollutant", *by)
         .agg(F.sum("s").alias("s"), F.sum("n").alias("n"), F.sum("rows").alias("rows"))
     )
 
@@ -60,17 +61,54 @@ def zone_mean(sums: DataFrame, pollutant: str = "pm25") -> DataFrame:
         "zone_name", _mean(F.col("s"), F.col("n")).alias("avg_value"))
 
 
-def zone_conditional_means(sums: DataFrame) -> DataFrame:
+def zone_daily_mean(readings: DataFrame, zones: DataFrame, pollutant: str = "pm25") -> DataFrame:
+    """Mean and number of a pollutant's values per zone and day; days without a reading are absent.
+
+    Readings are summed up per position and day before they meet the wards.
+    """
+    daily = materialize(
+        readings.where((F.col("pollutant") == pollutant) & F.col("measured_at").isNotNull()
+                       & F.col("lon").isNotNull() & F.col("lat").isNotNull())
+        .groupBy("lon", "lat", F.to_date("measured_at").alias("measured_date"))
+        .agg(F.sum("value").alias("s"), F.count("value").alias("n")))
+    located = broadcast_if_small(materialize(locate_positions(daily.select("lon", "lat").distinct(), zones)))
+    return daily.join(located, on=["lon", "lat"]).groupBy("zone_name", "measured_date").agg(
+        _mean(F.sum("s"), F.sum("n")).alias("avg_pm25"), F.sum("n").alias("reading_count"))
+
+
+def limit_days(daily: DataFrame, limit: float = settings.PM25_DAILY_LIMIT) -> DataFrame:
+    """Per zone: measured days, days over the limit, the longest spell of them, and the worst day.
+
+    Means are compared after rounding to six decimals. Days without a mean are not
+    measured and end a spell.
+    """
+    mean = F.round("avg_pm25", 6)
+    days = daily.where(F.col("avg_pm25").isNotNull()).select(
+        "zone_name", "measured_date", mean.alias("mean"), (mean > limit).alias("over"))
+    # Days of one spell have the same distance to their place among all days over the limit.
+    place = F.row_number().over(Window.partitionBy("zone_name").orderBy("measured_date"))
+    spells = days.where("over").select("zone_name", F.date_sub("measured_date", place).alias("spell")).groupBy(
+        "zone_name", "spell").count().groupBy("zone_name").agg(F.max("count").alias("longest"))
+    worst = F.min_by(F.struct("measured_date", "mean"), F.struct(-F.col("mean"), F.col("measured_date")))
+    zones = days.groupBy("zone_name").agg(
+        F.count("*").alias("days_measured"), F.count_if("over").alias("days_over"), worst.alias("worst"))
+    same = zones["zone_name"].eqNullSafe(spells["zone_name"])
+    return zones.join(spells, same, "left").select(
+        zones["zone_name"], "days_measured", "days_over", F.coalesce("longest", F.lit(0)).alias("longest_spell"),
+        F.col("worst.measured_date").alias("worst_date"), F.col("worst.mean").alias("worst_pm25"))
+
+
+def zone_conditional_means(sums: DataFrame, by: tuple[str, ...] = ("zone_name",)) -> DataFrame:
     """Mean PM2.5 and wind speed per zone with any reading, NULL where absent."""
     def part(p, c):
         return F.sum(F.when(F.col("pollutant") == p, F.col(c)))
 
-    g = sums.groupBy("zone_name").agg(
+    g = sums.groupBy(*by).agg(
         part("pm25", "s").alias("s25"), part("pm25", "n").alias("n25"),
         part("wind_speed", "s").alias("sw"), part("wind_speed", "n").alias("nw"),
     )
     return g.select(
-        "zone_name",
+        *by,
         _mean(F.col("s25"), F.col("n25")).alias("avg_pm25"),
         _mean(F.col("sw"), F.col("nw")).alias("avg_wind"),
     )

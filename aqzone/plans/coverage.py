@@ -25,7 +25,8 @@ def monitoring_gaps(spark: SparkSession, root: str) -> DataFrame:
 def clean_history(spark: SparkSession, root: str) -> DataFrame:
     """Stored readings without missing values and repeats; removed ones go to a quarantine table with their reason."""
     folder = new_work_dir(spark, "clean-history")
-    judged = coverage.judged_history(read_table(spark, root, "reading_history"))
+    coverage.judged_history(read_table(spark, root, "reading_history")).write.parquet(f"{folder}/judged")
+    judged = spark.read.parquet(f"{folder}/judged")
     write_quarantine(judged.where("reason IS NOT NULL"), f"{folder}/removed")
     return judged.where("reason IS NULL").drop("reason")
 
@@ -46,8 +47,9 @@ SELECT location_id, arg_max_null(station_name, (requested_at, poll_id)) AS stati
   (SELECT max(measured_at) FROM ingested i WHERE i.location_id = cur.location_id) AS last_reading_at,
   (SELECT count(DISTINCT poll_id) FROM ingested i WHERE i.location_id = cur.location_id) AS polls_read,
   (SELECT count(DISTINCT poll_id) FROM compared c WHERE c.location_id = cur.location_id AND stale) AS stale_polls
-FROM cur GROUP BY location_id
-HAVING bool_or(lon BETWEEN 80.1 AND 80.35 AND lat BETWEEN 12.8 AND 13.2)"""
+FROM cur
+WHERE location_id IN (SELECT location_id FROM locs WHERE lon BETWEEN 80.1 AND 80.35 AND lat BETWEEN 12.8 AND 13.2)
+GROUP BY location_id"""
 
 MONITORING_GAPS_SQL = f"""WITH placed AS ({READINGS_IN_WARDS_SQL}), risk AS ({ZONE_RISK_LEVELS_SQL}), per_ward AS (
   SELECT ward_id, count(*) AS n, count(value) FILTER (pollutant = 'pm25') AS n25,

@@ -3,20 +3,23 @@
 Jobs that store rows (ingest, station loads, merges) write them under a fresh
 folder of the cluster's shared ``spark.checkpoint.dir`` and return the table
 read back from storage, so a lost executor never forces the parse to rerun
-and the returned rows are exactly the committed ones.
+and the returned rows are exactly the committed ones. Given the ``table`` of an
+earlier run, they go on with it.
 """
 
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from aqzone.operators import ingest as ig
 from aqzone.operators import stations as st
-from aqzone.session import new_work_dir, read_table
-from aqzone.sources import landed, sinks
+from aqzone.session import materialize, new_work_dir, read_table
+from aqzone.sources import landed, sinks, tables
 
 log = logging.getLogger(__name__)
 
@@ -85,54 +88,82 @@ def assign_ids(spark: SparkSession, root: str) -> DataFrame:
 
 
 def ingest_into(spark: SparkSession, root: str, table: str) -> DataFrame:
-    """Append the landed polls' measurement rows to the table at ``table`` and return the new rows."""
-    rows = ig.ingest_polls(*_landed(spark, root))
-    staged = new_work_dir(spark, "ingest-stage")
-    # The parse runs once into a staged copy; the append and the returned
-    # rows both read that copy.
-    rows.write.mode("overwrite").parquet(staged)
-    rows = spark.read.parquet(staged)
-    sinks.append_measurements(rows, table)
-    return rows
+    """Add the landed polls' measurement rows that the table at ``table`` lacks, as one batch; returns the whole table."""
+    # The parse runs once; finding the missing rows and the append both read its stored result.
+    sinks.append_missing(spark, materialize(ig.ingest_polls(*_landed(spark, root))), table)
+    return tables.read_batches(spark, table, ig.MEASUREMENTS)
 
 
-def ingest_polls(spark: SparkSession, root: str) -> DataFrame:
-    """Ingest every landed poll into a new measurements table and return its rows."""
-    table = f"{new_work_dir(spark, 'measurements')}/measurements"
-    ingest_into(spark, root, table)
-    return spark.read.parquet(table).select(*ig.MEASUREMENT_COLUMNS)
+def ingest_polls(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
+    """Ingest every landed poll into the measurements table and return its rows.
+
+    ``table`` may name the table of an earlier run: polls already in it are not repeated.
+    """
+    return ingest_into(spark, root, table or f"{new_work_dir(spark, 'measurements')}/measurements")
 
 
-def idempotent_reingest(spark: SparkSession, root: str, rounds: int = 2) -> DataFrame:
+def idempotent_reingest(spark: SparkSession, root: str, table: str | None = None, rounds: int = 2) -> DataFrame:
     """Ingest all landed polls ``rounds`` times, merging each run into one table on ``id``.
 
     A stored row with the same id is replaced, others are inserted, so a
     retried poll never repeats rows. Each merge rewrites only the date
-    partitions the run touches.
+    partitions the run touches. Such a table takes merges only, not appends.
     """
-    table = f"{new_work_dir(spark, 'reingest')}/measurements"
-    staged = new_work_dir(spark, "reingest-stage")
-    ig.ingest_polls(*_landed(spark, root)).write.mode("overwrite").parquet(staged)
-    rows = spark.read.parquet(staged)
+    table = table or f"{new_work_dir(spark, 'reingest')}/measurements"
     for _ in range(rounds):
-        sinks.merge_into_partitions(spark, rows, ["id"], table, "measured_date")
-    return spark.read.parquet(table).select(*ig.MEASUREMENT_COLUMNS)
+        rows = materialize(ig.ingest_polls(*_landed(spark, root)))
+        merged = sinks.merge_into_partitions(spark, rows, ["id"], table, "measured_date")
+    return merged.select(*ig.MEASUREMENT_COLUMNS)
+
+
+LISTED = T.StructType([
+    T.StructField("poll_id", T.LongType()),
+    T.StructField("location_id", T.LongType()),
+    T.StructField("requested_at", T.TimestampNTZType()),
+    T.StructField("station_name", T.StringType()),
+    T.StructField("lon", T.DoubleType()),
+    T.StructField("lat", T.DoubleType()),
+])
+
 
+def _update_stations(spark: SparkSession, root: str, table: str, view: str,
+                     build: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Bring ``view`` of the stations table up to date with the landed listings.
 
-def station_directory(spark: SparkSession, root: str) -> DataFrame:
+    The table keeps what each poll listed. Locations with new listings, late ones
+    included, get the rows that ``build`` makes of all their listings; the rows of
+    other locations stay as they are.
+    """
+    listed, key = f"{table}/{view}-listings", ["poll_id", "location_id"]
+    known = tables.read_batches(spark, listed, LISTED)
+    new = materialize(ig.listings(read_table(spark, root, "location_responses")).select(*LISTED.names)
+                      .join(known.select(*key), on=key, how="left_anti").select(*LISTED.names))
+    before = tables.newest_snapshot(spark, f"{table}/{view}")
+    if before and new.isEmpty():
+        return spark.read.parquet(before)
+    # Listings count as known only once their rows are written, so a run that stops is made up for by the next.
+    all_listed = known.unionByName(new).join(new.select("location_id").distinct(), on="location_id", how="left_semi")
+    result = sinks.upsert_snapshot(spark, build(all_listed), ["location_id"], before,
+                                   tables.next_snapshot(spark, f"{table}/{view}"))
+    tables.commit_batch(new, listed)
+    return result
+
+
+def station_directory(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
     """Current name, position and listing span of every location, upserted into a stations table."""
-    current = ig.listings(read_table(spark, root, "location_responses"))
-    directory = st.station_directory(current)
-    out = new_work_dir(spark, "station-directory")
-    return sinks.upsert_snapshot(spark, directory, ["location_id"], None, f"{out}/stations")
+    return _update_stations(spark, root, table or new_work_dir(spark, "stations"), "directory", st.station_directory)
+
+
+def station_history(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
+    """Every name and position a location has had, with the time each was valid, kept in a stations table."""
+    return _update_stations(spark, root, table or new_work_dir(spark, "stations"), "history", st.station_history)
 
 
-def load_stations(spark: SparkSession, root: str) -> DataFrame:
-    """The first five in-box stations of each listing, appended to a stations table."""
+def load_stations(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
+    """The first five in-box stations of each listing, appended to a stations table; returns this load's rows."""
     saved = st.load_stations(ig.listings(read_table(spark, root, "location_responses")))
-    table = f"{new_work_dir(spark, 'stations')}/stations"
-    sinks.append_stations(saved, table)
-    saved = spark.read.parquet(table)
+    table = table or f"{new_work_dir(spark, 'stations')}/stations"
+    saved = tables.read_batches(spark, table, saved.schema, [tables.commit_batch(saved, table)])
     log.info("Saved %d stations.", saved.count())
     return saved
 
@@ -253,6 +284,23 @@ LOAD_STATIONS_SQL = f"""WITH {LANDED_CTES}, boxed AS (
 SELECT poll_id, location_id, CAST(station_rank AS INTEGER) AS station_rank, station_name, lat, lon
 FROM boxed WHERE station_rank <= 5"""
 
+STATION_HISTORY_SQL = f"""WITH {LANDED_CTES}, marked AS (
+  SELECT *, lag(poll_id) OVER w IS NULL OR station_name IS DISTINCT FROM lag(station_name) OVER w
+    OR lon IS DISTINCT FROM lag(lon) OVER w OR lat IS DISTINCT FROM lag(lat) OVER w AS changed
+  FROM cur WINDOW w AS (PARTITION BY location_id ORDER BY requested_at, poll_id)
+), numbered AS (
+  SELECT *, CAST(count(*) FILTER (changed) OVER (PARTITION BY location_id ORDER BY requested_at, poll_id
+    ROWS UNBOUNDED PRECEDING) AS INTEGER) AS period_no
+  FROM marked
+), periods AS (
+  SELECT location_id, period_no, any_value(station_name) AS station_name, any_value(lon) AS lon, any_value(lat) AS lat,
+    min(requested_at) AS valid_from, count(*) AS polls_listed
+  FROM numbered GROUP BY location_id, period_no
+)
+SELECT location_id, period_no, station_name, lon, lat, valid_from,
+  lead(valid_from) OVER (PARTITION BY location_id ORDER BY period_no) AS valid_to, polls_listed
+FROM periods"""
+
 STATION_COUNT_SQL = f"""WITH {LANDED_CTES}, boxed AS (
   SELECT *, row_number() OVER (PARTITION BY poll_id ORDER BY location_id) AS station_rank FROM cur
   WHERE lon BETWEEN 80.1 AND 80.35 AND lat BETWEEN 12.8 AND 13.2

@@ -14,9 +14,9 @@ from aqzone.operators import weather as wx
 from aqzone.plans import ingest as ingest_jobs
 from aqzone.plans import maps, weather
 from aqzone.session import materialize, new_work_dir, read_table
-from aqzone.sources import sinks
+from aqzone.sources import sinks, tables
 
-READING_COLUMNS = ["station_name", "pollutant", "value", "measured_at", "lon", "lat"]
+READING_COLUMNS = ["reading_id", "station_name", "pollutant", "value", "measured_at", "lon", "lat"]
 
 STORED_COLUMNS = ["id", "source", "station_name", "pollutant", "value", "unit", "measured_at", "lon", "lat",
                   "measured_date"]
@@ -36,29 +36,32 @@ def polls_as_measurements(rows: DataFrame) -> DataFrame:
                        "measured_at", "lon", "lat", "measured_date")
 
 
-def append_measurements(spark: SparkSession, root: str) -> DataFrame:
+def append_measurements(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
     """The measurement table after appending the ingested polls to the stored history.
 
-    The table is created from the history, then the poll rows are appended;
-    nothing is deduplicated.
+    A new table is created from the history, then the poll rows are appended;
+    nothing is deduplicated. Given the ``table`` of an earlier run, the poll rows
+    are appended to it once more.
     """
-    table = f"{new_work_dir(spark, 'measurements')}/measurements"
-    sinks.append_measurements(history_as_measurements(read_table(spark, root, "reading_history")), table)
-    polls = ingest_jobs.ingest_into(spark, root, f"{new_work_dir(spark, 'ingest')}/poll_rows")
+    table = table or f"{new_work_dir(spark, 'measurements')}/measurements"
+    history = history_as_measurements(read_table(spark, root, "reading_history"))
+    if not tables.batch_names(spark, table):
+        sinks.append_measurements(history, table)
+    polls = ingest_jobs.ingest_polls(spark, root)
     sinks.append_measurements(polls_as_measurements(polls), table)
-    return spark.read.parquet(table).select(*STORED_COLUMNS)
+    return tables.read_batches(spark, table, history.schema)
 
 
 def readings_after_ingest(spark: SparkSession, root: str) -> DataFrame:
     """History plus freshly ingested poll rows, as one reading set.
 
     The poll rows are first appended to a measurement table; the history is
-    read where it is stored rather than copied.
+    read where it is stored rather than copied. ``reading_id`` is text, since
+    ingested readings have text ids.
     """
-    table = f"{new_work_dir(spark, 'measurements')}/poll_measurements"
-    ingest_jobs.ingest_into(spark, root, table)
+    polls = ingest_jobs.ingest_polls(spark, root).withColumnRenamed("id", "reading_id").select(*READING_COLUMNS)
     history = read_table(spark, root, "reading_history").select(*READING_COLUMNS)
-    return history.unionByName(spark.read.parquet(table).select(*READING_COLUMNS))
+    return history.withColumn("reading_id", F.col("reading_id").cast("string")).unionByName(polls)
 
 
 def risk_after_ingest(spark: SparkSession, root: str, side_outputs: bool = True) -> DataFrame:
@@ -69,9 +72,8 @@ def risk_after_ingest(spark: SparkSession, root: str, side_outputs: bool = True)
 
 def pollution_after_ingest(spark: SparkSession, root: str, side_outputs: bool = True) -> DataFrame:
     """The PM2.5 map data over history plus the newly ingested polls."""
-    readings = readings_after_ingest(spark, root)
-    return maps.pollution_report_from(spark, readings.withColumn("reading_id", F.lit(None).cast("bigint")),
-                                      read_table(spark, root, "wards"), side_outputs)
+    return maps.pollution_report_from(spark, readings_after_ingest(spark, root), read_table(spark, root, "wards"),
+                                      side_outputs)
 
 
 def weather_after_ingest(spark: SparkSession, root: str) -> DataFrame:
@@ -121,11 +123,10 @@ def refresh_all(spark: SparkSession, root: str) -> DataFrame:
     # needs; the zone sums and the pivot are made once and shared by two reports.
     readings = readings_after_ingest(spark, root)
     wards = read_table(spark, root, "wards")
-    with_ids = readings.withColumn("reading_id", F.lit(None).cast("bigint"))
-    sums = maps.zone_sums_from(with_ids, wards)
+    sums = maps.zone_sums_from(readings, wards)
     wide = materialize(wx.wide_readings(readings))
     outputs = {
-        "pollution_report": maps.pollution_report_from(spark, with_ids, wards, sums=sums),
+        "pollution_report": maps.pollution_report_from(spark, readings, wards, sums=sums),
         "risk_report": maps.risk_report_from(spark, readings, wards, sums=sums),
         "humidity_impact_report": weather.humidity_impact_from(spark, readings, wide=wide),
         "weather_report": weather.weather_report_from(spark, readings, wide=wide),

@@ -22,6 +22,11 @@ def wide_readings(spark: SparkSession, root: str) -> DataFrame:
     return _wide(spark, root)
 
 
+def ordered_wide(spark: SparkSession, root: str) -> DataFrame:
+    """The station-time table in station and time order with running row numbers."""
+    return wx.ordered_wide(_wide(spark, root))
+
+
 def paired_series(spark: SparkSession, root: str) -> DataFrame:
     """Scatter pairs of humidity, temperature and wind speed with PM2.5."""
     return wx.paired_series(_wide(spark, root))
@@ -145,3 +150,6 @@ SELECT 'max', max(pm25), max(no2), max(temperature), max(wind_speed) FROM wide""
 HUMIDITY_IMPACT_REPORT_SQL = f"""WITH {WIDE_CTE}
 SELECT n, slope, intercept FROM fits
 WHERE x_param = 'humidity' AND (SELECT count(humidity) > 0 AND count(pm25) > 0 FROM wide)"""
+
+ORDERED_WIDE_SQL = f"""WITH {WIDE_CTE}
+SELECT row_number() OVER (ORDER BY station_name, measured_at) - 1 AS position, * FROM wide"""

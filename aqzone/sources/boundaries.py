@@ -9,7 +9,7 @@ MultiPolygon.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -39,6 +39,39 @@ def _parsed(wards: DataFrame) -> DataFrame:
         .withColumn("_type", gtype).withColumn("_polys", polygons)
 
 
+# Keys of a feature's properties and the columns they fill.
+FEATURE_NAMES = {"Zone Name": "zone_name", "Zone_No": "zone_no"}
+
+FEATURE_COLLECTION = T.StructType([
+    T.StructField("type", T.StringType()),
+    T.StructField("features", T.ArrayType(T.StringType())),
+])
+
+FEATURE = T.StructType([
+    T.StructField("properties", T.StructType([T.StructField(k, T.StringType()) for k in FEATURE_NAMES])),
+    T.StructField("geometry", T.StringType()),
+])
+
+
+def read_boundary_file(spark: SparkSession, path: str) -> DataFrame:
+    """Zones of a GeoJSON FeatureCollection, as delivered: one row per feature.
+
+    ``feature_no`` is the feature's place in the file, from 1; names are kept as
+    exact text, NULL where missing; ``geom_type`` and ``polygons`` are those of
+    ``scan_zones``. Line breaks, spacing, the order of keys and other properties
+    don't matter. A feature that is no object gives a row of NULLs. A file that is
+    not valid JSON or no FeatureCollection stops the load.
+    """
+    file = spark.read.schema(FEATURE_COLLECTION).json(path, multiLine=True, mode="FAILFAST")
+    kind = F.when(F.col("type") == "FeatureCollection", F.coalesce("features", F.array().cast("array<string>")))
+    checked = F.coalesce(kind, F.raise_error(F.lit(f"not a FeatureCollection: {path}")).cast("array<string>"))
+    features = file.select(F.posexplode(checked).alias("i", "text")).select("i", F.when(
+        F.col("text").startswith("{"), F.from_json("text", FEATURE)).alias("feature"))
+    named = features.select((F.col("i") + 1).cast("long").alias("ward_id"), F.lit(None).cast("string").alias("ward_name"), *(
+        F.col(f"feature.properties.`{k}`").alias(c) for k, c in FEATURE_NAMES.items()), "feature.geometry")
+    return scan_zones(named).select(F.col("ward_id").alias("feature_no"), *FEATURE_NAMES.values(), "geom_type", "polygons")
+
+
 def _well_nested(polys: Column) -> Column:
     """Every part has rings, every ring is a list, every vertex a pair of numbers."""
     return (

@@ -6,7 +6,9 @@ calls, ``location_id``). These functions parse the bodies with declared JSON
 schemas and flatten them to one row per listed location or returned reading.
 
 A body that is not valid JSON or has no ``results`` array yields no rows,
-whatever its status says; a bad body loses only itself.
+whatever its status says; a bad body loses only itself. Elements of ``results``
+(and of ``sensors``) are parsed one by one, so an element that is no object gives
+a row of nulls and leaves the others as they are.
 """
 
 from __future__ import annotations
@@ -26,6 +28,7 @@ SENSOR_TYPE = T.StructType([
     ])),
 ])
 
+# Lists are declared as lists of JSON texts; their elements are parsed by themselves.
 LOCATION_TYPE = T.StructType([
     T.StructField("id", T.LongType()),
     T.StructField("name", T.StringType()),
@@ -33,20 +36,16 @@ LOCATION_TYPE = T.StructType([
         T.StructField("latitude", T.DoubleType()),
         T.StructField("longitude", T.DoubleType()),
     ])),
-    T.StructField("sensors", T.ArrayType(SENSOR_TYPE)),
+    T.StructField("sensors", T.ArrayType(T.StringType())),
 ])
 
-LOCATIONS_BODY = T.StructType([T.StructField("results", T.ArrayType(LOCATION_TYPE))])
-
 READING_TYPE = T.StructType([
     T.StructField("sensorsId", T.LongType()),
     T.StructField("value", T.DoubleType()),
     T.StructField("datetime", T.StructType([T.StructField("utc", T.StringType())])),
 ])
 
-LATEST_BODY = T.StructType([T.StructField("results", T.ArrayType(READING_TYPE))])
-
-RESULTS_ONLY = T.StructType([T.StructField("results", T.ArrayType(T.StringType()))])
+BODY = T.StructType([T.StructField("results", T.ArrayType(T.StringType()))])
 
 LISTING_KEY = ["poll_id"]
 LATEST_KEY = ["poll_id", "location_id"]
@@ -62,23 +61,28 @@ def distinct_latest(latest_responses: DataFrame) -> DataFrame:
     return latest_responses.dropDuplicates(LATEST_KEY)
 
 
-def _results(schema: T.StructType) -> Column:
-    """``results`` of a body that is one valid JSON object, else NULL."""
+def _results() -> Column:
+    """``results`` of a body that is one valid JSON object, as a list of JSON texts, else NULL."""
     body = F.col("body")
-    return F.when(is_json(body) & body.rlike(r"^\s*\{"), F.from_json(body, schema)).getField("results")
+    return F.when(is_json(body) & body.rlike(r"^\s*\{"), F.from_json(body, BODY)).getField("results")
+
+
+def _object(text: Column, schema: T.StructType) -> Column:
+    """A JSON object with the fields of ``schema``; NULL for any other value."""
+    return F.when(text.startswith("{"), F.from_json(text, schema))
 
 
-def _later_wins(arr: str, key: str) -> str:
-    """SQL keeping, of elements sharing ``key``, only the last; elements without a key are dropped.
+def _later_wins(elements: Column) -> Column:
+    """Of elements sharing an ``id``, only the last, as ``struct(id, i, e)`` with its 0-based position ``i``.
 
-    Works inside one row (one body), so it needs no shuffle and runs on streams.
-    Each kept element is ``struct(i, e)`` with its 0-based position ``i``.
+    Elements without an id are dropped. Sorting brings equal ids together, so the
+    cost stays in proportion to the list; it works inside one row, without a shuffle.
     """
-    return (
-        f"filter(transform({arr}, (e, i) -> named_struct('i', i, 'e', e)), "
-        f"x -> x.e.{key} IS NOT NULL AND NOT exists(slice({arr}, x.i + 2, size({arr})), "
-        f"y -> y.{key} <=> x.e.{key}))"
-    )
+    numbered = F.array_sort(F.filter(F.transform(elements, lambda e, i: F.struct(
+        e.getField("id").alias("id"), i.alias("i"), e.alias("e"))), lambda x: x.getField("id").isNotNull()))
+    last = F.zip_with(numbered, F.slice(numbered, 2, F.greatest(F.size(numbered), F.lit(0))), lambda x, following: F.when(
+        following.isNull() | (following.getField("id") != x.getField("id")), x))
+    return F.filter(last, lambda x: x.isNotNull())
 
 
 def listing_entries(location_responses: DataFrame, deduplicate: bool = True, current: bool = False,
@@ -90,28 +94,21 @@ def listing_entries(location_responses: DataFrame, deduplicate: bool = True, cur
     entry are likewise reduced to the later entry per sensor id.
     """
     landed = distinct_listings(location_responses) if deduplicate else location_responses
-    parsed = landed.select(
-        "poll_id", "requested_at", *keep,
-        _results(LOCATIONS_BODY).alias("results"),
-    )
-    if current:
-        items = F.expr(_later_wins("results", "id"))
-    else:
-        items = F.transform("results", lambda e, i: F.struct(i.alias("i"), e.alias("e")))
+    results = F.transform(_results(), lambda e: _object(e, LOCATION_TYPE))
+    items = _later_wins(results) if current else F.transform(results, lambda e, i: F.struct(i.alias("i"), e.alias("e")))
     x = F.col("x")
     loc = x.getField("e")
-    out = parsed.select("poll_id", "requested_at", *keep, F.explode(items).alias("x")).select(
+    sensors = F.transform(loc.getField("sensors"), lambda s: _object(s, SENSOR_TYPE))
+    return landed.select("poll_id", "requested_at", *keep, F.explode(items).alias("x")).select(
         "poll_id", "requested_at", *keep, x.getField("i").cast("int").alias("pos"),
         loc.getField("id").alias("location_id"),
         loc.getField("name").alias("station_name"),
         loc.getField("coordinates").getField("longitude").alias("lon"),
         loc.getField("coordinates").getField("latitude").alias("lat"),
-        F.coalesce(F.size(loc.getField("sensors")), F.lit(0)).cast("int").alias("sensor_count"),
-        loc.getField("sensors").alias("sensors"),
+        # The size of a missing list is -1 or NULL, as the session's ANSI mode has it.
+        F.when(loc.getField("sensors").isNull(), 0).otherwise(F.size(loc.getField("sensors"))).cast("int").alias("sensor_count"),
+        (F.transform(_later_wins(sensors), lambda s: s.getField("e")) if current else sensors).alias("sensors"),
     )
-    if current:
-        out = out.withColumn("sensors", F.transform(F.expr(_later_wins("sensors", "id")), lambda s: s.getField("e")))
-    return out
 
 
 def scan_locations(location_responses: DataFrame) -> DataFrame:
@@ -127,25 +124,21 @@ def current_listing(location_responses: DataFrame, deduplicate: bool = True, kee
 def scan_latest(latest_responses: DataFrame, deduplicate: bool = True, keep: tuple[str, ...] = ()) -> DataFrame:
     """One row per returned reading, tagged with its poll and location."""
     landed = distinct_latest(latest_responses) if deduplicate else latest_responses
-    parsed = landed.select(
-        "poll_id", "location_id", *keep,
-        _results(LATEST_BODY).alias("results"),
-    )
-    r = F.col("r")
-    utc = r.getField("datetime").getField("utc")
-    return parsed.select(
-        "poll_id", "location_id", *keep, F.posexplode("results").alias("pos", "r")
-    ).select(
-        "poll_id", "location_id", *keep, F.col("pos").cast("int").alias("pos"),
-        r.getField("sensorsId").alias("sensor_id"),
-        r.getField("value").alias("value"),
+    r = _object(F.col("r"), READING_TYPE)
+    utc = F.col("r.datetime.utc")
+    return landed.select(
+        "poll_id", "location_id", *keep, F.posexplode(_results()).alias("pos", "r")
+    ).select("poll_id", "location_id", *keep, F.col("pos").cast("int").alias("pos"), r.alias("r")).select(
+        "poll_id", "location_id", *keep, "pos",
+        F.col("r.sensorsId").alias("sensor_id"),
+        F.col("r.value").alias("value"),
         utc.alias("utc_text"),
         parse_utc(utc).alias("measured_at"),
     )
 
 
 def _verdicts(landed: DataFrame, source: str, location_id) -> DataFrame:
-    results = _results(RESULTS_ONLY)
+    results = _results()
     n = F.when(results.isNotNull(), F.size(results))
     verdict = (
         F.when(~is_json(F.col("body")), F.lit("unparsable"))

@@ -1,9 +1,9 @@
 """Table and file sinks.
 
 All sinks write with Spark's file committers into folders the caller names;
-none deletes anything it did not create. Tables are Parquet; the measurement
-table is partitioned by ``measured_date`` so that readers filtering on a date
-range prune whole folders.
+none deletes anything it did not create. Tables are Parquet; the batches of the
+measurement table are partitioned by ``measured_date`` so that readers filtering on a
+date range prune whole folders.
 
 Date-partitioned writes are first rebalanced on the date: without it, every
 writer task writes one file per date it holds (tasks times dates files). The
@@ -16,6 +16,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from aqzone.sources.tables import commit_batch, read_batches
+
 
 def write_features(features: DataFrame, path: str) -> None:
     """One GeoJSON feature per line in a text folder."""
@@ -27,38 +29,34 @@ def write_quarantine(rejected: DataFrame, path: str) -> None:
     rejected.write.mode("overwrite").parquet(path)
 
 
-def append_measurements(rows: DataFrame, table: str) -> None:
-    """Append measurement rows, creating the table on first use; no deduplication.
+def append_measurements(rows: DataFrame, table: str) -> str:
+    """Append measurement rows as one committed batch, without deduplication; returns its name.
 
-    One call is one Spark job and one commit, so the rows of every poll in
-    ``rows`` become visible together.
+    Readers see the rows of all polls in ``rows`` at once (see ``sources.tables``).
     """
-    rows.hint("rebalance", "measured_date").write.mode("append").partitionBy("measured_date").parquet(table)
+    return commit_batch(rows, table, ["measured_date"])
 
 
 def append_missing(spark: SparkSession, rows: DataFrame, table: str) -> None:
-    """Append the measurement rows whose ``id`` is not in the table yet.
+    """Append the measurement rows whose ``id`` is not in the table yet, as one committed batch.
 
     Repeating an append, also one that stopped half-way, adds only what is
     missing. Stored ids are read for the range of polls in ``rows`` alone.
     """
-    if _table_exists(spark, table):
-        first, last = rows.agg(F.min("poll_id"), F.max("poll_id")).first()
-        stored = spark.read.schema(rows.schema).parquet(table).where(F.col("poll_id").between(first, last))
-        rows = rows.join(stored.select("id"), on="id", how="left_anti").select(*rows.columns)
-    append_measurements(rows, table)
-
-
-def append_stations(rows: DataFrame, table: str) -> None:
-    """Append saved stations, creating the table on first use."""
-    rows.write.mode("append").parquet(table)
+    first, last = rows.agg(F.min("poll_id"), F.max("poll_id")).first()
+    if first is None:
+        return
+    stored = read_batches(spark, table, rows.schema).where(F.col("poll_id").between(first, last))
+    new = rows.join(stored.select("id"), on="id", how="left_anti").select(*rows.columns)
+    if not new.isEmpty():
+        append_measurements(new, table)
 
 
 def merge_on_key(existing: DataFrame | None, incoming: DataFrame, key: list[str]) -> DataFrame:
     """Rows of ``incoming``, plus the rows of ``existing`` whose key it does not hold.
 
-    An incoming row replaces a stored row of the same key; other rows are
-    inserted. Incoming rows must be unique on the key.
+    Incoming rows replace the stored rows of the same key; other rows are
+    inserted.
     """
     if existing is None:
         return incoming
@@ -103,8 +101,8 @@ def merge_into_partitions(spark: SparkSession, incoming: DataFrame, key: list[st
     """
     if not _table_exists(spark, table):
         incoming.hint("rebalance", partition_col).write.mode("overwrite").partitionBy(partition_col).parquet(table)
-        return spark.read.parquet(table)
-    stored = spark.read.parquet(table)
+        return spark.read.schema(incoming.schema).parquet(table)
+    stored = spark.read.schema(incoming.schema).parquet(table)
     touched = (
         incoming.select(partition_col)
         .unionByName(stored.join(incoming.select(*key), on=key, how="left_semi").select(partition_col))
@@ -116,4 +114,4 @@ def merge_into_partitions(spark: SparkSession, incoming: DataFrame, key: list[st
     merged = merge_on_key(existing, incoming.select(*stored.columns), key)
     (merged.hint("rebalance", partition_col).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy(partition_col).parquet(table))
-    return spark.read.parquet(table)
+    return spark.read.schema(incoming.schema).parquet(table)

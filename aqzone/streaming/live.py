@@ -7,12 +7,11 @@ A poll is therefore complete whatever the order and the delay in which its
 listing and its latest calls land, repeated landings add nothing, and a
 micro-batch that is run again after a stop adds only what is missing.
 
-Zone stream. A second query reads the appended measurement files as a stream.
-Each micro-batch is reduced to sums per zone with the batch join and added to the
-totals of the batch before; totals and the zone table (or the ward layer of the
-risk map) are written under the batch's number. Readers take the newest finished
-one, so they always see a whole table. Given the work folder of an earlier run,
-both streams go on where it stopped.
+Zone tables. After each micro-batch, the measurement batches committed since are reduced
+to sums per zone with the batch join and added to the totals so far. Totals, the zone table
+(or the ward layer of the risk map) and the names of the batches in them form one numbered
+state, which counts when the names are written. Readers take the newest, so they always see
+a whole table. Given the work folder of an earlier run, all go on where it stopped.
 """
 
 from __future__ import annotations
@@ -26,7 +25,7 @@ from pyspark.sql import types as T
 from aqzone.operators import ingest as ig
 from aqzone.operators import zones
 from aqzone.session import broadcast_if_small, materialize, new_work_dir, read_table
-from aqzone.sources import boundaries, sinks
+from aqzone.sources import boundaries, sinks, tables
 
 LOCATION_RESPONSES = T.StructType([
     T.StructField("poll_id", T.LongType()),
@@ -43,21 +42,6 @@ LATEST_RESPONSES = T.StructType([
     T.StructField("body", T.StringType()),
 ])
 
-MEASUREMENTS = T.StructType([
-    T.StructField("id", T.StringType()),
-    T.StructField("poll_id", T.LongType()),
-    T.StructField("location_id", T.LongType()),
-    T.StructField("result_pos", T.IntegerType()),
-    T.StructField("sensor_id", T.LongType()),
-    T.StructField("station_name", T.StringType()),
-    T.StructField("pollutant", T.StringType()),
-    T.StructField("value", T.DoubleType()),
-    T.StructField("unit", T.StringType()),
-    T.StructField("measured_at", T.TimestampNTZType()),
-    T.StructField("lon", T.DoubleType()),
-    T.StructField("lat", T.DoubleType()),
-    T.StructField("measured_date", T.DateType()),
-])
 
 ZONE_SUMS = "zone_name string, pollutant string, s double, n long, rows long"
 
@@ -72,8 +56,11 @@ def table_glob(root: str, name: str) -> str:
 
 
 def run_ingest_stream(spark: SparkSession, locations_path: str, latest_path: str, table: str,
-                      checkpoint: str) -> None:
-    """Ingest every landed row available now into ``table``; resumes from ``checkpoint``."""
+                      checkpoint: str, then: Callable[[], None] = lambda: None) -> None:
+    """Ingest every landed row available now into ``table``; resumes from ``checkpoint``.
+
+    ``then`` is called after each micro-batch is committed.
+    """
 
     def ingest(batch: DataFrame, number: int) -> None:
         polls = materialize(batch.distinct())
@@ -84,6 +71,7 @@ def run_ingest_stream(spark: SparkSession, locations_path: str, latest_path: str
             .join(polls, on="poll_id", how="left_semi")
             for schema, path in ((LOCATION_RESPONSES, locations_path), (LATEST_RESPONSES, latest_path)))
         sinks.append_missing(spark, materialize(ig.ingest_polls(listings, calls)), table)
+        then()
 
     listed, called = (spark.readStream.schema(schema).parquet(path).select("poll_id")
                       for schema, path in ((LOCATION_RESPONSES, locations_path), (LATEST_RESPONSES, latest_path)))
@@ -100,16 +88,7 @@ def incremental_ingest(spark: SparkSession, root: str, work: str | None = None)
     table = f"{work}/measurements"
     run_ingest_stream(spark, table_glob(root, "location_responses"), table_glob(root, "latest_responses"),
                       table, f"{work}/checkpoint-ingest")
-    return spark.read.schema(MEASUREMENTS).parquet(table).select(*ig.MEASUREMENT_COLUMNS)
-
-
-def _finished(spark: SparkSession, folder: str, before: int | None = None) -> DataFrame | None:
-    """The table of the newest finished batch under ``folder``, or of the newest one before a batch."""
-    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{folder}/batch=*/_SUCCESS")
-    files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(path)
-    numbers = [int(f.getPath().getParent().getName().split("=")[1]) for f in files or []]
-    numbers = [n for n in numbers if before is None or n < before]
-    return spark.read.parquet(f"{folder}/batch={max(numbers)}") if numbers else None
+    return tables.read_batches(spark, table, ig.MEASUREMENTS)
 
 
 def _live_table(spark: SparkSession, root: str, work: str, start: Callable[[], DataFrame],
@@ -118,25 +97,34 @@ def _live_table(spark: SparkSession, root: str, work: str, start: Callable[[], D
 
     ``start`` gives the zone sums to begin with; it is called in the first run in ``work`` only.
     """
-    table, totals, reports = f"{work}/measurements", f"{work}/totals", f"{work}/reports"
+    table, state = f"{work}/measurements", f"{work}/state"
     ward_zones = boundaries.scan_zones(read_table(spark, root, "wards"))
 
-    def publish(sums: DataFrame, number: int) -> None:
-        # A batch that is run again after a stop replaces its own folders.
-        sums.write.mode("overwrite").parquet(f"{totals}/batch={number}")
-        sums = spark.read.parquet(f"{totals}/batch={number}")
-        report(sums).write.mode("overwrite").parquet(f"{reports}/batch={number}")
-
-    def add(batch: DataFrame, number: int) -> None:
-        publish(zones.add_sums(_finished(spark, totals, number), zones.zone_pollutant_sums(batch, ward_zones)), number)
-
-    if _finished(spark, reports) is None:
-        publish(start(), -1)
+    def newest() -> int | None:
+        done = tables.finished_folders(spark, f"{state}/*/names")
+        return max((int(folder.split("/")[-2]) for folder in done), default=None)
+
+    def publish(sums: DataFrame, names: list[str], number: int) -> None:
+        # A state whose writing stopped is written anew under its number.
+        folder = f"{state}/{number}"
+        sums.write.mode("overwrite").parquet(f"{folder}/sums")
+        report(spark.read.parquet(f"{folder}/sums")).write.mode("overwrite").parquet(f"{folder}/report")
+        spark.createDataFrame([(n,) for n in names], "name string").write.mode("overwrite").parquet(f"{folder}/names")
+
+    def catch_up() -> None:
+        last = newest()
+        added = spark.read.schema("name string").parquet(*tables.finished_folders(spark, f"{state}/*/names")).collect()
+        names = sorted({*tables.batch_names(spark, table)} - {r["name"] for r in added})
+        if names:
+            new = zones.zone_pollutant_sums(tables.read_batches(spark, table, ig.MEASUREMENTS, names), ward_zones)
+            publish(zones.add_sums(spark.read.parquet(f"{state}/{last}/sums"), new), names, last + 1)
+
+    if newest() is None:
+        publish(start(), [], 0)
     run_ingest_stream(spark, table_glob(root, "location_responses"), table_glob(root, "latest_responses"),
-                      table, f"{work}/checkpoint-ingest")
-    (spark.readStream.schema(MEASUREMENTS).parquet(table).writeStream.foreachBatch(add)
-     .option("checkpointLocation", f"{work}/checkpoint-zones").trigger(availableNow=True).start().awaitTermination())
-    return _finished(spark, reports)
+                      table, f"{work}/checkpoint-ingest", catch_up)
+    catch_up()  # what an earlier run committed before it stopped
+    return spark.read.parquet(f"{state}/{newest()}/report")
 
 
 def streaming_zone_means(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:

@@ -9,6 +9,8 @@ from __future__ import annotations
 import datetime as dt
 import json
 
+import pytest
+
 from aqzone.operators import ingest as ig
 from aqzone.operators import stations as st
 from aqzone.sources import landed
@@ -168,3 +170,33 @@ def test_response_verdicts(spark):
     assert v[("latest", 1, 11)] == ("ok", 2, 2)
     assert v[("latest", 1, 17)] == ("no_results", None, 1)
     assert v[("latest", 2, 10)] == ("unparsable", None, 1)
+
+
+@pytest.mark.parametrize("ansi", ["true", "false"])
+def test_odd_elements_cost_only_themselves(spark, ansi):
+    """Made-up bodies whose lists hold numbers, texts, lists and nulls among good elements."""
+    listing = {"results": [5, loc(1, "A", 80.2, 13.0, [(11, "pm25", "x")]), [1, 2], None, "text",
+                           {"id": 2, "name": "B", "coordinates": {"latitude": 13.0, "longitude": 80.2},
+                            "sensors": [7, {"id": 21, "parameter": {"name": "no2", "units": "y"}}, None, {"id": "x"}]},
+                           {"id": 3, "name": "C", "sensors": None}, {"id": 4}]}
+    latest = {"results": [[], reading(11, 40.0, "2026-01-01T00:00:00Z"), 3, {"sensorsId": 11, "value": "high"}]}
+    locs = spark.createDataFrame([(1, T0, 200, json.dumps(listing))], landed_schema(location=False))
+    calls = spark.createDataFrame([(1, 1, T0, 200, json.dumps(latest))], landed_schema(location=True))
+    before = spark.conf.get("spark.sql.ansi.enabled")
+    spark.conf.set("spark.sql.ansi.enabled", ansi)
+    try:
+        found = landed.scan_locations(locs).orderBy("pos").collect()
+        readings = landed.scan_latest(calls).orderBy("pos").collect()
+        sensors = ig.sensor_catalog(ig.listings(locs)).orderBy("sensor_id").collect()
+        rows = ig.ingest_polls(locs, calls).orderBy("result_pos").collect()
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", before)
+    assert [(r.location_id, r.station_name, r.sensor_count) for r in found] == [
+        (None, None, 0), (1, "A", 1), (None, None, 0), (None, None, 0), (None, None, 0), (2, "B", 4), (3, "C", 0), (4, None, 0)]
+    assert [(r.sensor_id, r.value) for r in readings] == [(None, None), (11, 40.0), (None, None), (11, None)]
+    assert [(s.location_id, s.sensor_id, s.parameter) for s in sensors] == [(1, 11, "pm25"), (2, 21, "no2")]
+    assert [(r.result_pos, r.value) for r in rows] == [(1, 40.0), (3, None)]
+
+
+def landed_schema(location: bool) -> str:
+    return f"poll_id BIGINT, {'location_id BIGINT, ' if location else ''}requested_at TIMESTAMP_NTZ, http_status INT, body STRING"

@@ -84,8 +84,9 @@ def test_stream_writes_few_files_per_date(spark):
     table = f"{work}/measurements"
     live.run_ingest_stream(spark, live.table_glob(root, "location_responses"),
                            live.table_glob(root, "latest_responses"), table, f"{work}/checkpoint")
-    per_date = {d: [f for f in os.listdir(f"{table}/{d}") if f.endswith(".parquet")]
-                for d in os.listdir(table) if d.startswith("measured_date=")}
+    (batch,) = (f"{table}/{b}" for b in os.listdir(table))
+    per_date = {d: [f for f in os.listdir(f"{batch}/{d}") if f.endswith(".parquet")]
+                for d in os.listdir(batch) if d.startswith("measured_date=")}
     assert per_date and all(1 <= len(files) <= 2 for files in per_date.values())
     batch = ig.ingest_polls(spark.read.parquet(f"{root}/location_responses.parquet"),
                             spark.read.parquet(f"{root}/latest_responses.parquet"))
