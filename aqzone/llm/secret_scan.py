@@ -24,7 +24,7 @@ PATTERNS = (
 WINDOW = 20
 CANDIDATES = (
     ("random_hex", r"(?<![A-Za-z0-9+/_=-])(?=[A-F]*[0-9])(?=[0-9]*[A-F])[0-9A-F]{20,}+(?![A-Za-z0-9+/_=-])", 3.0),
-    ("random_text", r"(?<![A-Za-z0-9+/_=-])(?=[^0-9\s]*[0-9])(?=[^A-Z\s]*[A-Z])(?=[^a-z\s]*[a-z])"
+    ("random_text", r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_-]*+[0-9])(?=[a-z0-9+/_-]*+[A-Z])(?=[A-Z0-9+/_-]*+[a-z])"
                     r"[A-Za-z0-9+/_-]{20,}+={0,2}", 3.8),
     # Lower case and digits. Words joined to one number (a year, a version) are common, so they need more entropy
     # than strings with several numbers in them.
@@ -71,27 +71,30 @@ def window_entropy(string: Column, window: int = WINDOW) -> Column:
     # Entropy is log2(window) - sum(c * log2(c)) / window over the counts c of the window's characters.
     term = lambda c: c * F.log2(F.greatest(c, F.lit(1)))
 
-    def moved(counts: Column, total: Column, at: Column, by: int) -> tuple[Column, Column]:
-        code = F.ascii(F.substring(string, at, F.lit(1))) + 1
+    def moved(counts: Column, total: Column, code: Column, by: int) -> tuple[Column, Column]:
         count = F.element_at(counts, code)
         return (F.concat(F.slice(counts, F.lit(1), code - 1), F.array(count + by), F.slice(counts, code + 1, F.lit(128))),
                 total + term(count + by) - term(count))
 
-    def enter(state: Column, at: Column) -> Column:
-        counts, total = moved(state["counts"], state["total"], at, 1)
-        return F.struct(counts.alias("counts"), total.alias("total"),
-                        F.when(at >= window, F.least(state["least"], total)).otherwise(state["least"]).alias("least"))
+    def enter(state: Column, step: Column) -> Column:
+        counts, total = moved(state["counts"], state["total"], step["new"], 1)
+        return F.struct(counts.alias("counts"), total.alias("total"), F.when(
+            step["full"], F.least(state["least"], total)).otherwise(state["least"]).alias("least"))
 
-    def leave(state: Column, at: Column) -> Column:
-        counts, total = moved(state["counts"], state["total"], at, -1)
+    def leave(state: Column, step: Column) -> Column:
+        counts, total = moved(state["counts"], state["total"], step["old"], -1)
         return F.struct(counts.alias("counts"), total.alias("total"), state["least"].alias("least"))
 
-    # Steps: the characters in order; from the window's length on, the oldest leaves before the next enters.
-    steps = F.flatten(F.transform(F.sequence(F.lit(1), F.length(string)), lambda i: F.when(
-        i > window, F.array(window - i, i)).otherwise(F.array(i))))
+    # The string is cut into characters once. Each step takes one, after the one that leaves the window for it.
+    codes = F.transform(F.filter(F.split(string, ""), lambda c: c != ""), lambda c: F.ascii(c) + 1)
+    pairs = F.zip_with(codes, F.concat(F.array_repeat(F.lit(0), window), codes), lambda new, old: F.struct(new.alias("new"), old.alias("old")))
+    numbered = F.transform(F.filter(pairs, lambda p: p["new"].isNotNull()), lambda p, i: F.struct(
+        p["new"].alias("new"), p["old"].alias("old"), (i >= window - 1).alias("full")))
+    steps = F.flatten(F.transform(numbered, lambda p: F.when(p["old"] > 0, F.array(
+        F.struct(F.lit(None).cast("int").alias("new"), p["old"].alias("old"), p["full"].alias("full")), p)).otherwise(F.array(p))))
     start = F.struct(F.array_repeat(F.lit(0), 128).alias("counts"), F.lit(0.0).alias("total"),
                      F.lit(1e9).alias("least"))
-    return F.aggregate(steps, start, lambda s, i: F.when(i > 0, enter(s, i)).otherwise(leave(s, -i)),
+    return F.aggregate(steps, start, lambda s, p: F.when(p["new"].isNotNull(), enter(s, p)).otherwise(leave(s, p)),
                        lambda s: F.greatest(F.log2(F.lit(float(window))) - s["least"] / window, F.lit(0.0)))
 
 

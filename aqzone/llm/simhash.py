@@ -21,7 +21,7 @@ from pyspark.sql import types as T
 from aqzone.llm.components import connected_components
 from aqzone.llm.rows import column, free_name, with_struct
 from aqzone.llm.words import WHITESPACE_WORDS, text_bytes
-from aqzone.session import materialize
+from aqzone.session import materialize, new_work_dir
 
 SHINGLE_WORDS = 3
 MAX_BITS = 3
@@ -82,6 +82,22 @@ def close_pairs(distinct: DataFrame, bits: int = MAX_BITS) -> DataFrame:
             .select(F.col("a.fp").alias("node"), F.col("b.fp").alias("to")))
 
 
+_RESULT = T.StructType([T.StructField("fp", T.LongType())])
+
+
+def _fingerprinted(docs: DataFrame, text: str, into: str, shingle: int, keep: list[str] | None = None) -> DataFrame:
+    return with_struct(docs, text, into, _RESULT,
+                       lambda b: {"fp": pa.array(fingerprints(b[text], shingle).view(np.int64))}, keep=keep)
+
+
+def _with_least(rows: DataFrame, value: str, bits: int) -> DataFrame:
+    """``fp`` and ``least``, the smallest ``value`` among all rows whose fingerprints chains of close ones connect."""
+    distinct = materialize(rows.groupBy("fp").agg(F.min(value).alias("own")))
+    roots = connected_components(close_pairs(distinct.select("fp"), bits)).withColumnRenamed("node", "fp")
+    rooted = distinct.join(roots, "fp", "left").withColumn("root", F.coalesce("root", "fp"))
+    return rooted.join(rooted.groupBy("root").agg(F.min("own").alias("least")), "root").select("fp", "least")
+
+
 def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", shingle: int = SHINGLE_WORDS,
                           bits: int = MAX_BITS) -> DataFrame:
     """One row per document: ``key``, ``fingerprint`` (bigint) and ``group``, the smallest key of its group.
@@ -91,24 +107,27 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
     fingerprints are compared once, so copies add no work to the comparison.
     Repeated rows stay; a group whose keys are all null has a null ``group``.
     """
-    result = T.StructType([T.StructField("fp", T.LongType())])
     into = free_name(docs, "simhash")
-    rows = materialize(
-        with_struct(docs.select(column(key), column(text)), text, into, result,
-                    lambda b: {"fp": pa.array(fingerprints(b[text], shingle).view(np.int64))}, keep=[key])
-        .select(column(key).alias("key"), column(into)["fp"].alias("fp")))
-    distinct = materialize(rows.groupBy("fp").agg(F.min("key").alias("least")))
-    roots = connected_components(close_pairs(distinct.select("fp"), bits)).withColumnRenamed("node", "fp")
-    rooted = distinct.join(roots, "fp", "left").withColumn("root", F.coalesce("root", "fp"))
-    linked = rooted.join(rooted.groupBy("root").agg(F.min("least").alias("group")), "root").select("fp", "group")
-    return rows.join(linked, "fp").select(F.col("key").alias(key), F.col("fp").alias("fingerprint"), "group")
+    rows = materialize(_fingerprinted(docs.select(column(key), column(text)), text, into, shingle, [key])
+                       .select(column(key).alias("key"), column(into)["fp"].alias("fp")))
+    return rows.join(_with_least(rows, "key", bits), "fp").select(
+        F.col("key").alias(key), F.col("fp").alias("fingerprint"), F.col("least").alias("group"))
 
 
-def drop_near_duplicates(docs: DataFrame, key: str = "doc_id", **options) -> DataFrame:
-    """The first document (smallest ``key``) of every group, with its columns as they were.
+def drop_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", shingle: int = SHINGLE_WORDS,
+                         bits: int = MAX_BITS) -> DataFrame:
+    """One document of every group, with its columns as they were: that of the smallest ``key``.
 
-    Rows that repeat one key stay or go together; rows without a key are dropped.
+    Documents without a key are kept only where no other of their group has one. Of
+    rows with the same key, or of several without one, the first stays.
     """
-    groups = near_duplicate_groups(docs, key, **options)
-    first = groups.where(column(key) == F.col("group")).select(F.col("group").alias("kept_key")).distinct()
-    return docs.join(first, docs[f"`{key}`"] == first["kept_key"], "left_semi")
+    spark, folder = docs.sparkSession, new_work_dir(docs.sparkSession, "fingerprinted")
+    into, number = free_name(docs, "simhash"), free_name(docs, "row_number")
+    # Stored with numbers, so that every row can be told from its copies.
+    (_fingerprinted(docs, text, into, shingle).withColumn(number, F.monotonically_increasing_id())
+     .write.parquet(folder, compression="zstd"))
+    stored = spark.read.parquet(folder)
+    rank = F.struct(column(key).isNull(), column(key), column(number).alias("number"))
+    first = _with_least(stored.select(column(into)["fp"].alias("fp"), rank.alias("rank")), "rank", bits)
+    kept = first.select(F.col("least.number").alias(number)).distinct()
+    return stored.join(kept, number, "left_semi").select(*(column(c) for c in docs.columns))

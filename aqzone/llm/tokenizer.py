@@ -1,8 +1,8 @@
 """Token ids of byte-level BPE, read from a file of ranks on each worker.
 
 The rank file holds one base64 token and its id in each line. The ids equal those of
-the same vocabulary in the ``tokenizers`` library (``byte_bpe_50k.json``, without
-special tokens); reading ranks is several times faster. The file must be at the same
+the same vocabulary in the ``tokenizers`` library (``byte_bpe_50k.json``, no special
+tokens added); reading ranks is several times faster. The file must be at the same
 path on every worker.
 """
 
@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from functools import cache
 
 import numpy as np
@@ -20,6 +21,11 @@ import tiktoken
 PATTERN = (r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
 RANK_FILE = "byte_bpe_50k.tiktoken"
 END_ID = 2
+# The token that the vocabulary has beside the ranks: texts holding it are cut there.
+ADDED_TOKEN, ADDED_ID = "<|endoftext|>", 50256
+# White space from this length on is found here, since the split pattern would need too much stack for it.
+LONG_BLANKS = 10_000
+_BLANKS = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{%d,}" % LONG_BLANKS)
 
 
 def default_ranks() -> str:
@@ -34,10 +40,27 @@ def encoding(ranks: str) -> tiktoken.Encoding:
     return tiktoken.Encoding("byte_bpe", pat_str=PATTERN, mergeable_ranks=table, special_tokens={})
 
 
+def encode(text: str, vocabulary: tiktoken.Encoding) -> list[int]:
+    """Ids of one text of any length."""
+    ids: list[int] = []
+    for i, part in enumerate(text.split(ADDED_TOKEN)):
+        if i:
+            ids.append(ADDED_ID)
+        at = 0
+        for blanks in _BLANKS.finditer(part) if len(part) >= LONG_BLANKS else ():
+            # The last blank before a word belongs to what follows, as in the split pattern.
+            end = blanks.end() - (blanks.end() < len(part))
+            ids += vocabulary.encode_ordinary(part[at:blanks.start()])
+            ids += vocabulary._encode_single_piece(part[blanks.start():end])
+            at = end
+        ids += vocabulary.encode_ordinary(part[at:])
+    return ids
+
+
 def token_ids(column: pa.Array, ranks: str, end_id: int = END_ID) -> tuple[np.ndarray, np.ndarray]:
     """Ids (unsigned, 32 bits) of all texts in a row, each followed by ``end_id``, and each text's number of ids."""
-    encode = encoding(ranks).encode_ordinary
-    ids = [np.array([*encode(t.as_py() or ""), end_id], np.uint32) for t in column]
+    vocabulary = encoding(ranks)
+    ids = [np.array([*encode(t.as_py() or "", vocabulary), end_id], np.uint32) for t in column]
     return np.concatenate(ids) if ids else np.empty(0, np.uint32), np.array([len(i) for i in ids], np.int64)
 
 

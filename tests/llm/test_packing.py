@@ -33,6 +33,18 @@ def test_ids_equal_the_tokenizers_library(texts, ids):
     assert lengths.tolist() == [len(i) for i in ids]
 
 
+def test_added_token_and_long_blanks():
+    known = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    rng = random.Random(3)
+    end, blank = "<|endoftext|>", lambda n: "".join(rng.choice(" \n\t\u3000\xa0\x85") for _ in range(n))
+    texts = [end, f"a {end} b", end + end, f"\n {end}\n\nc", blank(20_000), f"a{blank(20_000)}b", f"a{blank(12_000)} b{' ' * 12_000}",
+             f"{' ' * 12_000}{end}x{chr(10) * 12_000}!", f"1{' ' * 10_000}\x1c1", f"x{' ' * 9_999}y"]
+    for text in texts:
+        assert tokenizer.encode(text, tokenizer.encoding(tokenizer.default_ranks())) == known.encode(text, add_special_tokens=False).ids
+    million = tokenizer.encode(" " * 3_000_000 + "end", tokenizer.encoding(tokenizer.default_ranks()))
+    assert million == [220] * 2_999_999 + known.encode(" end", add_special_tokens=False).ids
+
+
 def test_packed_pieces_cover_documents_and_fill_sequences(spark, texts, ids):
     docs = spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)], "doc_id long, text string, length string")
     rows = packing.pack_documents(docs, capacity=256).collect()

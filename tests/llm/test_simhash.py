@@ -72,3 +72,12 @@ def test_empty_table_and_repeated_or_null_keys(spark):
     assert simhash.near_duplicate_groups(docs.limit(0)).count() == 0
     assert sorted((r.doc_id or 0, r.group or 0) for r in simhash.near_duplicate_groups(docs).collect()) == [
         (0, 0), (0, 1), (1, 1), (1, 1)]
+
+
+def test_one_document_of_each_group_stays_whatever_its_key(spark):
+    rows = [(None, "p q r s", "1"), (None, "p q r s", "2"), (7, "a b c", "3"), (7, "a b c", "4"), (None, "a b c", "5"),
+            (9, "a b c", "6"), (None, "unlike all others", "7"), (None, None, "8"), (3, "", "9")]
+    kept = simhash.drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string, simhash string").coalesce(1))
+    assert kept.columns == ["doc_id", "text", "simhash"]
+    assert sorted(r["simhash"] for r in kept.collect()) == ["1", "3", "7", "9"]
+    assert simhash.drop_near_duplicates(kept.limit(0)).count() == 0
