@@ -56,7 +56,7 @@ SUMMARY_PARAMETERS = ("pm25", "no2", "temperature", "wind_speed")
 
 # Bootstrap band of the PM2.5 fit.
 BAND_RESAMPLES = 1000
-BAND_BLOCKS = 16_384
+BAND_BLOCKS = 8192
 BAND_GRID_POINTS = 100
 BAND_LEVEL = 95.0
 BAND_SEED = 20250701
