@@ -36,6 +36,8 @@ CANDIDATES = (
 # Strings that are random by design but no secrets, or stand in for one.
 ALLOWED = (r"(?i)example|sample|dummy|placeholder|changeme|your[_-]|xxxx|"
            r"^[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}$|^sha(1|256|384|512)-|://")
+# Longer strings hold such words by chance.
+ALLOWED_LENGTH = 256
 MASK = "[secret]"
 
 _SPANS = "array<struct<start:int,rank:int,end:int,kind:string>>"
@@ -109,7 +111,7 @@ def find_secrets(docs: DataFrame, text: str = "text", into: str = "secrets", win
     found = [_spans(whole, pattern, kind, rank, group, lambda v, least=least: F.length(v) >= least)
              for rank, (kind, pattern, group, least) in enumerate(PATTERNS)]
     random = [_spans(whole, pattern, kind, rank, 0, lambda v, limit=limit:
-                     ~v.rlike(ALLOWED) & (window_entropy(v, window) >= limit))
+                     ((F.length(v) > ALLOWED_LENGTH) | ~v.rlike(ALLOWED)) & (window_entropy(v, window) >= limit))
               for rank, (kind, pattern, limit) in enumerate(CANDIDATES, len(PATTERNS))]
     apart = F.filter(column(extra), lambda x: ~F.exists(
         column(base), lambda b: (b["start"] < x["end"]) & (x["start"] < b["end"])))
