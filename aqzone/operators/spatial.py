@@ -9,14 +9,16 @@ Catalyst cannot plan a theta join on a
 containment predicate other than as a nested loop, so the test is rewritten
 as equi-joins and aggregates (a filter-and-refine join):
 
-1. Every ring is cut into edges; each edge is copied to the latitude bands of
-   height ``band_deg`` that it spans. This table has a fixed size (the
-   boundary file), is size-checked and broadcast.
-2. Each distinct position takes exactly one band and joins the edges of that
-   band which reach east of it. A ray cast east crosses exactly those edges
-   whose latitude range straddles the point and on whose left the point lies.
-3. Crossing parity per ring, then per part (outer odd, no odd hole), then per
-   ward (some part inside, no edge touched).
+1. The map is cut into square cells. Every ward is covered by the cells that its
+   edges touch and the cells wholly inside it. Only the boundary file decides the
+   size of this table; it is size-checked and broadcast.
+2. Each distinct position joins the wards of its cell. In a cell wholly inside a
+   ward, that is the answer.
+3. In a cell that edges touch, the position is tested against the ward's edges in
+   its row of cells: a ray cast east crosses exactly those edges whose latitude
+   range straddles the point and on whose left the point lies. Crossing parity is
+   taken per ring, then per part (outer odd, no odd hole), then per ward (some part
+   inside, no edge touched).
 
 Everything is a built-in expression, so it runs in generated code. Readings
 are located through their distinct positions, so the polygon work scales with
@@ -25,7 +27,7 @@ the number of stations, not of readings.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from aqzone.session import broadcast_if_small, materialize
@@ -63,41 +65,67 @@ def ward_edges(zones: DataFrame, band_deg: float = BAND_DEG) -> DataFrame:
     )
 
 
-def locate_positions(positions: DataFrame, zones: DataFrame, band_deg: float = BAND_DEG) -> DataFrame:
-    """Pair each distinct ``(lon, lat)`` with every ward that strictly contains it.
-
-    ``positions`` must hold distinct, non-null ``lon`` and ``lat``. Output:
-    ``lon, lat, ward_id, zone_name``; positions inside no ward are absent.
-    """
-    edges = broadcast_if_small(materialize(ward_edges(zones, band_deg)))
-    d = F.lit(float(band_deg))
-    pts = positions.select("lon", "lat").withColumn("band", F.floor(F.col("lat") / d))
+def _containing(points: DataFrame, edges: DataFrame, band_deg: float) -> DataFrame:
+    """Of ``points`` (``lon, lat, ward_id``), those strictly inside the ward they are paired with."""
     lon, lat = F.col("lon"), F.col("lat")
-    cand = pts.join(
-        edges, on=[pts["band"] == edges["band"],
-                   lat >= edges["min_y"], lat <= edges["max_y"], lon <= edges["max_x"]],
-        how="inner",
-    ).select(lon, lat, "ward_id", "zone_name", "part", "ring", "ax", "ay", "bx", "by", "min_x")
     ax, ay, bx, by = F.col("ax"), F.col("ay"), F.col("bx"), F.col("by")
+    near = points.withColumn("band", F.floor(lat / F.lit(float(band_deg)))).join(edges, ["ward_id", "band"]).where(
+        lat.between(F.col("min_y"), F.col("max_y")) & (lon <= F.col("max_x")))
     c = (bx - ax) * (lat - ay) - (by - ay) * (lon - ax)
     on_edge = (c == 0) & (lon >= F.col("min_x"))
     crosses = ((ay > lat) != (by > lat)) & ((c > 0) == (by > ay))
-    per_ring = (
-        cand.repartition("lon", "lat")
-        .groupBy("lon", "lat", "ward_id", "zone_name", "part", "ring")
-        .agg(F.sum(crosses.cast("int")).alias("k"), F.bool_or(on_edge).alias("touch"))
-    )
+    key = ["lon", "lat", "ward_id"]
+    per_ring = near.repartition("lon", "lat").groupBy(*key, "part", "ring").agg(
+        F.sum(crosses.cast("int")).alias("k"), F.bool_or(on_edge).alias("touch"))
     odd = (F.col("k") % 2) == 1
-    per_part = per_ring.groupBy("lon", "lat", "ward_id", "zone_name", "part").agg(
+    per_part = per_ring.groupBy(*key, "part").agg(
         F.bool_or((F.col("ring") == 0) & odd).alias("in_outer"),
         F.bool_or((F.col("ring") > 0) & odd).alias("in_hole"),
         F.bool_or("touch").alias("touch"),
     )
-    per_ward = per_part.groupBy("lon", "lat", "ward_id", "zone_name").agg(
+    per_ward = per_part.groupBy(*key).agg(
         F.bool_or(F.col("in_outer") & ~F.col("in_hole")).alias("inside"),
         F.bool_or("touch").alias("touch"),
     )
-    return per_ward.where(F.col("inside") & ~F.col("touch")).select("lon", "lat", "ward_id", "zone_name")
+    return per_ward.where(F.col("inside") & ~F.col("touch")).select(*key)
+
+
+def ward_cells(edges: DataFrame, band_deg: float = BAND_DEG) -> DataFrame:
+    """Cells (``band, col``) that cover each ward; ``whole`` marks those that lie inside it and touch no edge."""
+    d = F.lit(float(band_deg))
+    # Part of the edge inside its row of cells; the margin makes up for rounding.
+    at = lambda y: F.when(F.col("ay") == F.col("by"), F.col("ax")).otherwise(
+        F.col("ax") + (y - F.col("ay")) * (F.col("bx") - F.col("ax")) / F.nullif(F.col("by") - F.col("ay"), F.lit(0.0)))
+    x0, x1 = at(F.greatest("min_y", F.col("band") * d)), at(F.least("max_y", (F.col("band") + 1) * d))
+    level = F.col("ay") == F.col("by")
+    west = F.when(level, F.col("min_x")).otherwise(F.greatest(F.least(x0, x1), "min_x"))
+    east = F.when(level, F.col("max_x")).otherwise(F.least(F.greatest(x0, x1), "max_x"))
+    touched = edges.select("ward_id", "band", F.explode(F.sequence(
+        F.floor(west / d - 0.01), F.floor(east / d + 0.01))).alias("col")).distinct()
+    # Cells between two touched ones of a row are all inside or all outside, as the first of them is.
+    following = F.lead("col").over(Window.partitionBy("ward_id", "band").orderBy("col"))
+    gaps = touched.withColumn("to", following).where("to > col + 1").select(
+        "ward_id", "band", (F.col("col") + 1).alias("from"), (F.col("to") - 1).alias("to"),
+        ((F.col("col") + 1.5) * d).alias("lon"), ((F.col("band") + 0.5) * d).alias("lat"))
+    inside = gaps.join(_containing(gaps.select("lon", "lat", "ward_id"), edges, band_deg), ["lon", "lat", "ward_id"])
+    return touched.withColumn("whole", F.lit(False)).unionByName(
+        inside.select("ward_id", "band", F.explode(F.sequence("from", "to")).alias("col"), F.lit(True).alias("whole")))
+
+
+def locate_positions(positions: DataFrame, zones: DataFrame, band_deg: float = BAND_DEG) -> DataFrame:
+    """Pair each distinct ``(lon, lat)`` with every ward that strictly contains it.
+
+    ``positions`` must hold distinct, non-null ``lon`` and ``lat``. Output:
+    ``lon, lat, ward_id, zone_name``; positions inside no ward are absent.
+    """
+    edges = broadcast_if_small(materialize(ward_edges(zones, band_deg)))
+    cells = broadcast_if_small(materialize(ward_cells(edges, band_deg)))
+    d = F.lit(float(band_deg))
+    near = positions.select("lon", "lat", F.floor(F.col("lat") / d).alias("band"), F.floor(F.col("lon") / d).alias("col")).join(
+        cells, ["band", "col"])
+    key = ["lon", "lat", "ward_id"]
+    found = near.where("whole").select(*key).unionByName(_containing(near.where("NOT whole").select(*key), edges, band_deg))
+    return found.join(zones.select("ward_id", "zone_name"), "ward_id").select(*key, "zone_name")
 
 
 def distinct_positions(df: DataFrame) -> DataFrame:
