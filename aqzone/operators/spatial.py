@@ -7,7 +7,7 @@ matter; overlapping wards each match.
 
 Catalyst cannot plan a theta join on a
 containment predicate other than as a nested loop, so the test is rewritten
-as equi-joins and aggregates (a filter-and-refine join):
+as equi-joins (a filter-and-refine join):
 
 1. The map is cut into square cells. Every ward is covered by the cells that its
    edges touch and the cells wholly inside it. Only the boundary file decides the
@@ -15,19 +15,19 @@ as equi-joins and aggregates (a filter-and-refine join):
 2. Each distinct position joins the wards of its cell. In a cell wholly inside a
    ward, that is the answer.
 3. In a cell that edges touch, the position is tested against the ward's edges in
-   its row of cells: a ray cast east crosses exactly those edges whose latitude
-   range straddles the point and on whose left the point lies. Crossing parity is
-   taken per ring, then per part (outer odd, no odd hole), then per ward (some part
-   inside, no edge touched).
-
-Everything is a built-in expression, so it runs in generated code. Readings
-are located through their distinct positions, so the polygon work scales with
-the number of stations, not of readings.
+   its row of cells, kept as one nested list: a ray cast east crosses exactly those
+   edges whose latitude range straddles the point and on whose left the point lies.
+   Crossing parity is taken per ring, then per part (outer odd, no odd hole), then
+   per ward (some part inside, no edge touched).
+
+Positions are never shuffled while the boundary tables are broadcast. Everything is
+a built-in expression. Readings are located through their distinct positions, so the
+polygon work scales with the number of stations, not of readings.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aqzone.session import broadcast_if_small, materialize
@@ -65,51 +65,50 @@ def ward_edges(zones: DataFrame, band_deg: float = BAND_DEG) -> DataFrame:
     )
 
 
-def _containing(points: DataFrame, edges: DataFrame, band_deg: float) -> DataFrame:
-    """Of ``points`` (``lon, lat, ward_id``), those strictly inside the ward they are paired with."""
-    lon, lat = F.col("lon"), F.col("lat")
-    ax, ay, bx, by = F.col("ax"), F.col("ay"), F.col("bx"), F.col("by")
-    near = points.withColumn("band", F.floor(lat / F.lit(float(band_deg)))).join(edges, ["ward_id", "band"]).where(
-        lat.between(F.col("min_y"), F.col("max_y")) & (lon <= F.col("max_x")))
-    c = (bx - ax) * (lat - ay) - (by - ay) * (lon - ax)
-    on_edge = (c == 0) & (lon >= F.col("min_x"))
-    crosses = ((ay > lat) != (by > lat)) & ((c > 0) == (by > ay))
-    key = ["lon", "lat", "ward_id"]
-    per_ring = near.repartition("lon", "lat").groupBy(*key, "part", "ring").agg(
-        F.sum(crosses.cast("int")).alias("k"), F.bool_or(on_edge).alias("touch"))
-    odd = (F.col("k") % 2) == 1
-    per_part = per_ring.groupBy(*key, "part").agg(
-        F.bool_or((F.col("ring") == 0) & odd).alias("in_outer"),
-        F.bool_or((F.col("ring") > 0) & odd).alias("in_hole"),
-        F.bool_or("touch").alias("touch"),
-    )
-    per_ward = per_part.groupBy(*key).agg(
-        F.bool_or(F.col("in_outer") & ~F.col("in_hole")).alias("inside"),
-        F.bool_or("touch").alias("touch"),
-    )
-    return per_ward.where(F.col("inside") & ~F.col("touch")).select(*key)
+def ward_rows(zones: DataFrame, band_deg: float = BAND_DEG) -> DataFrame:
+    """Edges of each ward in each row of cells, as ``parts``: a list of parts, each a list of rings with their edges."""
+    edges = ward_edges(zones, band_deg).repartition("ward_id", "band")
+    key, edge = ["ward_id", "zone_name", "band"], F.struct("ax", "ay", "bx", "by")
+    return (edges.groupBy(*key, "part", "ring").agg(F.collect_list(edge).alias("edges"))
+            .groupBy(*key, "part").agg(F.collect_list(F.struct("ring", "edges")).alias("rings"))
+            .groupBy(*key).agg(F.collect_list("rings").alias("parts")))
+
 
+def _inside(parts: Column, lon: Column, lat: Column) -> Column:
+    """Whether a point lies strictly inside a ward, given the ward's edges in the point's row of cells."""
+    left = lambda e: (e["bx"] - e["ax"]) * (lat - e["ay"]) - (e["by"] - e["ay"]) * (lon - e["ax"])
+    crosses = lambda e: ((e["ay"] > lat) != (e["by"] > lat)) & ((left(e) > 0) == (e["by"] > e["ay"]))
+    on = lambda e: ((left(e) == 0) & lon.between(F.least(e["ax"], e["bx"]), F.greatest(e["ax"], e["bx"]))
+                    & lat.between(F.least(e["ay"], e["by"]), F.greatest(e["ay"], e["by"])))
+    odd = lambda ring: F.size(F.filter(ring["edges"], crosses)) % 2 == 1
+    in_part = lambda rings: (F.exists(rings, lambda r: (r["ring"] == 0) & odd(r))
+                             & ~F.exists(rings, lambda r: (r["ring"] > 0) & odd(r)))
+    return F.exists(parts, in_part) & ~F.exists(parts, lambda rings: F.exists(rings, lambda r: F.exists(r["edges"], on)))
 
-def ward_cells(edges: DataFrame, band_deg: float = BAND_DEG) -> DataFrame:
+
+def ward_cells(rows: DataFrame, band_deg: float = BAND_DEG) -> DataFrame:
     """Cells (``band, col``) that cover each ward; ``whole`` marks those that lie inside it and touch no edge."""
-    d = F.lit(float(band_deg))
-    # Part of the edge inside its row of cells; the margin makes up for rounding.
-    at = lambda y: F.when(F.col("ay") == F.col("by"), F.col("ax")).otherwise(
-        F.col("ax") + (y - F.col("ay")) * (F.col("bx") - F.col("ax")) / F.nullif(F.col("by") - F.col("ay"), F.lit(0.0)))
-    x0, x1 = at(F.greatest("min_y", F.col("band") * d)), at(F.least("max_y", (F.col("band") + 1) * d))
-    level = F.col("ay") == F.col("by")
-    west = F.when(level, F.col("min_x")).otherwise(F.greatest(F.least(x0, x1), "min_x"))
-    east = F.when(level, F.col("max_x")).otherwise(F.least(F.greatest(x0, x1), "max_x"))
-    touched = edges.select("ward_id", "band", F.explode(F.sequence(
-        F.floor(west / d - 0.01), F.floor(east / d + 0.01))).alias("col")).distinct()
+    d, band = F.lit(float(band_deg)), F.col("band")
+
+    def columns(e: Column) -> Column:
+        """Cells of the row that the edge touches; the margin makes up for rounding."""
+        low, high = F.least(e["ax"], e["bx"]), F.greatest(e["ax"], e["bx"])
+        at = lambda y: F.when(e["ay"] != e["by"], F.greatest(low, F.least(high, e["ax"] + (
+            F.greatest(F.least(e["ay"], e["by"]), F.least(F.greatest(e["ay"], e["by"]), y)) - e["ay"])
+            * (e["bx"] - e["ax"]) / F.nullif(e["by"] - e["ay"], F.lit(0.0)))))
+        ends = at(band * d), at((band + 1) * d)
+        return F.sequence(F.floor(F.coalesce(F.least(*ends), low) / d - 0.01), F.floor(F.coalesce(F.greatest(*ends), high) / d + 0.01))
+
+    edges = F.flatten(F.flatten(F.transform("parts", lambda rings: F.transform(rings, lambda r: r["edges"]))))
+    cells = rows.select("*", F.array_sort(F.array_distinct(F.flatten(F.transform(edges, columns)))).alias("touched"))
     # Cells between two touched ones of a row are all inside or all outside, as the first of them is.
-    following = F.lead("col").over(Window.partitionBy("ward_id", "band").orderBy("col"))
-    gaps = touched.withColumn("to", following).where("to > col + 1").select(
-        "ward_id", "band", (F.col("col") + 1).alias("from"), (F.col("to") - 1).alias("to"),
-        ((F.col("col") + 1.5) * d).alias("lon"), ((F.col("band") + 0.5) * d).alias("lat"))
-    inside = gaps.join(_containing(gaps.select("lon", "lat", "ward_id"), edges, band_deg), ["lon", "lat", "ward_id"])
-    return touched.withColumn("whole", F.lit(False)).unionByName(
-        inside.select("ward_id", "band", F.explode(F.sequence("from", "to")).alias("col"), F.lit(True).alias("whole")))
+    gaps = F.zip_with("touched", F.slice("touched", 2, F.size("touched")), lambda a, b: F.when(
+        b > a + 1, F.struct((a + 1).alias("first"), (b - 1).alias("last"))))
+    whole = F.filter(gaps, lambda g: g.isNotNull() & _inside(F.col("parts"), (g["first"] + 0.5) * d, (band + 0.5) * d))
+    cell = lambda value: lambda c: F.struct(c.alias("col"), F.lit(value).alias("whole"))
+    return cells.select("ward_id", "zone_name", "band", F.inline(F.concat(
+        F.transform("touched", cell(False)),
+        F.flatten(F.transform(whole, lambda g: F.transform(F.sequence(g["first"], g["last"]), cell(True)))))))
 
 
 def locate_positions(positions: DataFrame, zones: DataFrame, band_deg: float = BAND_DEG) -> DataFrame:
@@ -118,14 +117,16 @@ def locate_positions(positions: DataFrame, zones: DataFrame, band_deg: float = B
     ``positions`` must hold distinct, non-null ``lon`` and ``lat``. Output:
     ``lon, lat, ward_id, zone_name``; positions inside no ward are absent.
     """
-    edges = broadcast_if_small(materialize(ward_edges(zones, band_deg)))
-    cells = broadcast_if_small(materialize(ward_cells(edges, band_deg)))
+    rows = materialize(ward_rows(zones, band_deg))
+    cells = broadcast_if_small(materialize(ward_cells(rows, band_deg)))
     d = F.lit(float(band_deg))
     near = positions.select("lon", "lat", F.floor(F.col("lat") / d).alias("band"), F.floor(F.col("lon") / d).alias("col")).join(
         cells, ["band", "col"])
-    key = ["lon", "lat", "ward_id"]
-    found = near.where("whole").select(*key).unionByName(_containing(near.where("NOT whole").select(*key), edges, band_deg))
-    return found.join(zones.select("ward_id", "zone_name"), "ward_id").select(*key, "zone_name")
+    # Cells wholly inside a ward need no edges.
+    edges = broadcast_if_small(rows.select("ward_id", "band", "parts", F.lit(False).alias("whole")))
+    tested = near.join(edges, ["ward_id", "band", "whole"], "left")
+    return tested.where(F.col("whole") | _inside(F.col("parts"), F.col("lon"), F.col("lat"))).select(
+        "lon", "lat", "ward_id", "zone_name")
 
 
 def distinct_positions(df: DataFrame) -> DataFrame:
