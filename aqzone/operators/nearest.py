@@ -1,13 +1,14 @@
-"""Nearest-neighbour join of sites measured at the same time.
+"""Nearest-neighbour join of sites.
 
-The search widens: first the map cells around a site, then ever larger ones, each time only
-for the sites that are still open. A neighbour counts as found when nothing outside the
-searched cells can be as near. What is left at the end is compared with all sites of its time.
+The search widens: first the map cells around a site, then ever larger ones up to the whole
+globe, each time only for the sites that are still open. A neighbour counts as found when
+nothing outside the searched cells can be as near.
 """
 
 from __future__ import annotations
 
 import math
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,47 +27,52 @@ def distance_km(lon: Column, lat: Column, lon2: Column, lat2: Column) -> Column:
     return F.lit(2 * EARTH_KM) * F.asin(F.least(F.sqrt(h), F.lit(1.0)))
 
 
-def _nearest(open_: DataFrame, others: DataFrame, keys: list[str]) -> DataFrame:
-    """For each open site the nearest of the sites sharing its ``keys``: by whole metres, then lon, then lat."""
-    km = distance_km(F.col("lon"), F.col("lat"), F.col("wind_lon"), F.col("wind_lat"))
-    near = F.struct(F.round(km * 1000).alias("metres"), "wind_lon", "wind_lat", km.alias("distance_km"), "wind_speed")
-    return open_.join(others, keys).groupBy("lon", "lat", "measured_at", "pm25").agg(F.min(near).alias("near"))
+def nearest(points: DataFrame, targets: DataFrame, same: list[str], ties: list[str],
+            cells: tuple[int, ...] = SEARCH_CELLS) -> DataFrame:
+    """``points`` with the ``distance_km`` and the columns of the nearest target that has the same values in ``same``.
+
+    ``points`` has ``lon`` and ``lat``, no nulls and no repeated rows; ``targets`` has ``to_lon`` and
+    ``to_lat``. Distances are compared in whole metres, ties by the columns ``ties``. Without any
+    such target the added columns are NULL.
+    """
+    key, added = points.columns, [c for c in targets.columns if c not in same]
+    km = distance_km(F.col("lon"), F.col("lat"), F.col("to_lon"), F.col("to_lat"))
+    near = F.struct(F.round(km * 1000).alias("metres"), *ties, km.alias("distance_km"), *(c for c in added if c not in ties))
+    open_, done = points, []
+    for n in (*cells, 2):  # the cells around a site in a globe of two by two are all there are
+        width = 360.0 / n
+        x, y = (lambda lon: F.floor(lon / width)), (lambda lat: F.floor(lat / width))
+        around = F.explode(F.array_distinct(F.flatten(F.transform(F.sequence(F.lit(-1), F.lit(1)), lambda dx: F.transform(
+            F.sequence(F.lit(-1), F.lit(1)), lambda dy: F.struct(
+                F.pmod(x(F.col("lon")) + dx, F.lit(n)).alias("x"), (y(F.col("lat")) + dy).alias("y")))))))
+        placed = targets.select("*", F.struct(F.pmod(x(F.col("to_lon")), F.lit(n)).alias("x"), y(F.col("to_lat")).alias("y")).alias("cell"))
+        found = open_.select("*", around.alias("cell")).join(placed, [*same, "cell"]).groupBy(*key).agg(F.min(near).alias("near"))
+        # Everything outside the searched cells is at least one cell away, in latitude or across the meridians.
+        edge = math.radians(width)
+        reach = F.lit(EARTH_KM * 1000) * F.least(F.lit(edge), F.asin(F.cos(F.radians("lat")) * math.sin(edge)))
+        sure = F.lit(True) if n == 2 else F.coalesce(F.col("near.metres") + 1 < reach, F.lit(False))
+        tried = materialize(open_.join(found, key, "left").withColumn("sure", sure))
+        done.append(tried.where("sure").select(*key, "near.distance_km", *(F.col(f"near.{c}") for c in added)))
+        open_ = tried.where("NOT sure").select(*key)
+    return reduce(DataFrame.unionByName, done)
 
 
 def with_nearest_wind(sites: DataFrame, cells: tuple[int, ...] = SEARCH_CELLS) -> DataFrame:
     """Every PM2.5 value with the wind speed measured nearest to it at the same time.
 
     ``sites`` has ``lon``, ``lat``, ``measured_at``, ``pm25`` and ``wind_speed``, once per position
-    and time. A site with wind of its own takes that. Where no site has wind at the time, the
-    four added columns are NULL.
+    and time. A site with wind of its own takes that. Of sites equally near, that with the smaller
+    position counts. Where no site has wind at the time, the four added columns are NULL.
     """
     sites = materialize(sites)
-    added = ["wind_speed", "wind_lon", "wind_lat", "distance_km"]
     key = ["lon", "lat", "measured_at", "pm25"]
     own = sites.where("pm25 IS NOT NULL AND wind_speed IS NOT NULL").select(
         *key, "wind_speed", F.col("lon").alias("wind_lon"), F.col("lat").alias("wind_lat"), F.lit(0.0).alias("distance_km"))
     winds = sites.where("wind_speed IS NOT NULL").select(
-        "measured_at", F.col("lon").alias("wind_lon"), F.col("lat").alias("wind_lat"), "wind_speed")
-    open_, done = sites.where("pm25 IS NOT NULL AND wind_speed IS NULL").select(*key), [own]
-    for n in cells:
-        width = 360.0 / n
-        x, y = (lambda lon: F.floor(lon / width)), (lambda lat: F.floor(lat / width))
-        around = F.explode(F.array_distinct(F.flatten(F.transform(F.sequence(F.lit(-1), F.lit(1)), lambda dx: F.transform(
-            F.sequence(F.lit(-1), F.lit(1)), lambda dy: F.struct(
-                F.pmod(x(F.col("lon")) + dx, F.lit(n)).alias("x"), (y(F.col("lat")) + dy).alias("y")))))))
-        cell = winds.select("*", F.struct(F.pmod(x(F.col("wind_lon")), F.lit(n)).alias("x"), y(F.col("wind_lat")).alias("y")).alias("cell"))
-        found = _nearest(open_.select("*", around.alias("cell")), cell, ["measured_at", "cell"])
-        # Everything outside the searched cells is at least one cell away, in latitude or across the meridians.
-        edge = math.radians(width)
-        reach = F.lit(EARTH_KM * 1000) * F.least(F.lit(edge), F.asin(F.cos(F.radians("lat")) * math.sin(edge)))
-        tried = materialize(open_.join(found, key, "left").withColumn("sure", F.coalesce(F.col("near.metres") + 1 < reach, F.lit(False))))
-        done.append(tried.where("sure").select(*key, *(F.col(f"near.{c}") for c in added)))
-        open_ = tried.where("NOT sure").select(*key)
-    rest = open_.join(_nearest(open_, winds, ["measured_at"]), key, "left")
-    result = rest.select(*key, *(F.col(f"near.{c}") for c in added))
-    for part in done:
-        result = result.unionByName(part)
-    return result
+        "measured_at", F.col("lon").alias("to_lon"), F.col("lat").alias("to_lat"), "wind_speed")
+    without = sites.where("pm25 IS NOT NULL AND wind_speed IS NULL").select(*key)
+    return own.unionByName(nearest(without, winds, ["measured_at"], ["to_lon", "to_lat"], cells)
+                           .withColumnsRenamed({"to_lon": "wind_lon", "to_lat": "wind_lat"}))
 
 
 def site_values(readings: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from __future__ import annotations
 import math
 from itertools import accumulate
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -104,6 +105,48 @@ def fit_report(wide: DataFrame, x: str = "humidity", y: str = "pm25") -> DataFra
     )
 
 
+def weather_adjusted(wide: DataFrame, weather=settings.ADJUSTED_FOR, y: str = "pm25") -> DataFrame:
+    """Monthly mean PM2.5 of each station, as measured and with the effect of the weather taken out.
+
+    PM2.5 is fitted on the ``weather`` parameters with a level of its own for every station and
+    month, and each month is moved to the overall mean weather. The fit needs only sums within
+    stations and months, so rows are read once and one row of sums reaches the driver. Where the
+    data don't determine the fit, the adjusted mean is NULL.
+    """
+    names = [y, *weather]
+    pairs = [(a, b) for i, a in enumerate(names) for b in names[i:]]
+    months = materialize(
+        wide.where(" AND ".join(f"{c} IS NOT NULL" for c in names))
+        .groupBy("station_name", F.trunc(F.to_date("measured_at"), "month").alias("month"))
+        .agg(F.count("*").alias("readings"), *(F.avg(c).alias(c) for c in names),
+             *(F.covar_pop(a, b).alias(f"{a}*{b}") for a, b in pairs)))
+    n = F.col("readings")
+    total = months.agg(*((F.sum(n * F.col(c)) / F.sum(n)).alias(c) for c in names),
+                       *(F.sum(n * F.col(f"`{a}*{b}`")).alias(f"{a}*{b}") for a, b in pairs),
+                       *(F.sum(n * F.col(c) * F.col(c)).alias(f"size of {c}") for c in names)).first()
+    slopes = _slopes([[total[f"{a}*{b}" if (a, b) in pairs else f"{b}*{a}"] for b in names] for a in names],
+                     [total[f"size of {c}"] for c in names]) if total[y] is not None else None
+    adjusted = F.lit(None).cast("double") if slopes is None else F.col(y) - sum(
+        F.lit(b) * (F.col(c) - F.lit(total[c])) for b, c in zip(slopes, weather))
+    return months.select("station_name", "month", "readings", F.col(y).alias(f"avg_{y}"), adjusted.alias(f"adjusted_{y}"))
+
+
+def _slopes(products: list[list[float]], sizes: list[float]) -> list[float] | None:
+    """Slopes of the first variable on the others from their centred products; None if not unique.
+
+    A spread beyond rounding of the values (``sizes``: sums of their squares) counts as none.
+    """
+    s = np.array(products)
+    spread = np.diag(s)[1:]
+    if (spread <= 1e-20 * np.array(sizes)[1:]).any():
+        return None
+    scale = np.sqrt(spread)
+    alike = s[1:, 1:] / np.outer(scale, scale)
+    if np.linalg.eigvalsh(alike)[0] < 1e-12:
+        return None
+    return (np.linalg.solve(alike, s[1:, 0] / scale) / scale).tolist()
+
+
 def summary_stats(wide: DataFrame, columns=settings.SUMMARY_PARAMETERS) -> DataFrame:
     """Mean and maximum of each column over the wide rows' non-NULL values, one row per statistic."""
     g = wide.agg(*[a for c in columns for a in (F.avg(c).alias(f"{c}__mean"), F.max(c).alias(f"{c}__max"))])

@@ -76,6 +76,24 @@ def zone_daily_mean(readings: DataFrame, zones: DataFrame, pollutant: str = "pm2
         _mean(F.sum("s"), F.sum("n")).alias("avg_pm25"), F.sum("n").alias("reading_count"))
 
 
+def next_day_forecast(daily: DataFrame, days: int = settings.FORECAST_DAYS) -> DataFrame:
+    """Expected PM2.5 and risk level of every zone for each measured day after its first, and for the coming day.
+
+    The forecast is the mean of the zone's last ``days`` measured days before it: long enough to even
+    out single days, short enough to follow the season. The coming day follows the last measured day of any zone.
+    """
+    measured = materialize(daily.where("avg_pm25 IS NOT NULL").select(
+        "zone_name", F.col("measured_date").alias("forecast_date"), F.col("avg_pm25").alias("actual_pm25")))
+    last = measured.agg(F.date_add(F.max("forecast_date"), 1)).first()[0]
+    coming = measured.select("zone_name").distinct().select(
+        "zone_name", F.lit(last).cast("date").alias("forecast_date"), F.lit(None).cast("double").alias("actual_pm25"))
+    before = Window.partitionBy("zone_name").orderBy("forecast_date").rowsBetween(-days, -1)
+    return (measured.unionByName(coming).withColumn("expected_pm25", F.avg("actual_pm25").over(before))
+            .where("expected_pm25 IS NOT NULL").select(
+                "zone_name", "forecast_date", "expected_pm25",
+                risk_meta(risk_score(F.col("expected_pm25")))["level"].alias("level"), "actual_pm25"))
+
+
 def limit_days(daily: DataFrame, limit: float = settings.PM25_DAILY_LIMIT) -> DataFrame:
     """Per zone: measured days, days over the limit, the longest spell of them, and the worst day.
 

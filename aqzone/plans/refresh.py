@@ -100,12 +100,12 @@ def data_readiness_from(history: DataFrame, wards: DataFrame) -> DataFrame:
         F.struct(F.lit("readings_in_wards").alias("check"), F.col("any").alias("ready")),
         F.struct(F.lit("pm25_in_wards").alias("check"), F.col("pm25").alias("ready")),
     )).alias("r")).select("r.*")
-    wide = wx.wide_readings(history)
-    pairs = [p for p in ("humidity", "temperature", "wind_speed")]
-    w = wide.agg(F.count("pm25").alias("pm25"), *[F.count(p).alias(p) for p in pairs]).select(F.explode(F.array(*[
-        F.struct(F.lit(f"pm25_and_{p}").alias("check"), ((F.col("pm25") > 0) & (F.col(p) > 0)).alias("ready"))
-        for p in pairs
-    ])).alias("r")).select("r.*")
+    # A pairing can run once both parameters have a value at any station and time.
+    pairs = ("humidity", "temperature", "wind_speed")
+    usable = history.where("station_name IS NOT NULL AND measured_at IS NOT NULL AND value IS NOT NULL")
+    w = usable.agg(*(F.coalesce(F.bool_or(F.col("pollutant") == p), F.lit(False)).alias(p) for p in ("pm25", *pairs))).select(
+        F.explode(F.array(*(F.struct(F.lit(f"pm25_and_{p}").alias("check"), (F.col("pm25") & F.col(p)).alias("ready"))
+                            for p in pairs))).alias("r")).select("r.*")
     return any_history.unionByName(zoned).unionByName(w)
 
 

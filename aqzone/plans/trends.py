@@ -18,7 +18,8 @@ from aqzone.session import materialize, new_work_dir, read_table
 from aqzone.sources import boundaries, sinks, tables
 
 
-def _clean(spark: SparkSession, root: str) -> DataFrame:
+def clean_readings(spark: SparkSession, root: str) -> DataFrame:
+    """Stored readings without missing values and repeats."""
     return coverage.judged_history(read_table(spark, root, "reading_history")).where("reason IS NULL")
 
 
@@ -31,12 +32,18 @@ def zone_daily_pm25(spark: SparkSession, root: str) -> DataFrame:
 def zone_limit_days(spark: SparkSession, root: str) -> DataFrame:
     """Days on which each zone exceeded the daily PM2.5 limit, its longest spell above it, and its worst day."""
     ward_zones = boundaries.scan_zones(read_table(spark, root, "wards"))
-    return zones.limit_days(materialize(zones.zone_daily_mean(_clean(spark, root), ward_zones)))
+    return zones.limit_days(materialize(zones.zone_daily_mean(clean_readings(spark, root), ward_zones)))
+
+
+def next_day_risk(spark: SparkSession, root: str) -> DataFrame:
+    """Expected PM2.5 and risk level of each zone for the coming day, and for past days beside what was measured."""
+    ward_zones = boundaries.scan_zones(read_table(spark, root, "wards"))
+    return zones.next_day_forecast(zones.zone_daily_mean(clean_readings(spark, root), ward_zones))
 
 
 def pm25_nearest_wind(spark: SparkSession, root: str) -> DataFrame:
     """Every PM2.5 measurement with the nearest wind speed of its time, to study dispersion at sites without a wind sensor."""
-    return nearest.with_nearest_wind(nearest.site_values(_clean(spark, root)))
+    return nearest.with_nearest_wind(nearest.site_values(clean_readings(spark, root)))
 
 
 _SUMS = T.StructType([
@@ -141,6 +148,19 @@ SELECT daily.zone_name, count(*) AS days_measured, count(*) FILTER (m > 60) AS d
   coalesce(any_value(longest), 0) AS longest_spell, arg_min(d, (-m, d)) AS worst_date, max(m) AS worst_pm25
 FROM daily LEFT JOIN spells ON daily.zone_name IS NOT DISTINCT FROM spells.zone_name GROUP BY daily.zone_name"""
 
+NEXT_DAY_RISK_SQL = f"""WITH clean AS ({CLEAN_HISTORY_SQL}), {WARD_CTES.replace("reading_history", "clean")}, daily AS (
+  SELECT zone_name, CAST(measured_at AS DATE) AS d, avg(value) AS m FROM riw
+  WHERE pollutant = 'pm25' AND measured_at IS NOT NULL GROUP BY ALL HAVING count(value) > 0
+), due AS (
+  SELECT * FROM daily UNION ALL SELECT DISTINCT zone_name, (SELECT max(d) FROM daily) + 1, CAST(NULL AS DOUBLE) FROM daily
+), expected AS (
+  SELECT f.zone_name, f.d, f.m, (SELECT avg(m) FROM (SELECT p.m FROM daily p
+    WHERE p.zone_name IS NOT DISTINCT FROM f.zone_name AND p.d < f.d ORDER BY p.d DESC LIMIT 28)) AS e FROM due f
+)
+SELECT zone_name, d AS forecast_date, e AS expected_pm25,
+  CASE WHEN e / 60 * 100 > 100 THEN 'High' WHEN e / 60 * 100 > 50 THEN 'Moderate' ELSE 'Low' END AS level, m AS actual_pm25
+FROM expected WHERE e IS NOT NULL"""
+
 PM25_NEAREST_WIND_SQL = f"""WITH clean AS ({CLEAN_HISTORY_SQL}), sites AS (
   SELECT lon, lat, measured_at, avg(value) FILTER (pollutant = 'pm25') AS pm25,
     avg(value) FILTER (pollutant = 'wind_speed') AS wind_speed

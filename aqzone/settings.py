@@ -52,6 +52,7 @@ CLUSTER_BLOCK_PX = 1024
 # Weather analysis: the PM2.5 fits and the summary statistics.
 FIT_PARAMETERS = ("humidity", "temperature")
 PAIRED_PARAMETERS = ("humidity", "temperature", "wind_speed")
+ADJUSTED_FOR = ("humidity", "temperature", "wind_speed")
 SUMMARY_PARAMETERS = ("pm25", "no2", "temperature", "wind_speed")
 
 # Bootstrap band of the PM2.5 fit.
@@ -63,3 +64,10 @@ BAND_SEED = 20250701
 
 # Station load: stations saved per listing.
 STATIONS_PER_LOAD = 5
+
+# Forecast of a zone's next day: the mean of so many measured days before it.
+FORECAST_DAYS = 28
+
+# Heatmap: grid step in degrees, and the least distance in km that a weight is computed with.
+HEATMAP_STEP = 0.01
+HEATMAP_LEAST_KM = 0.001

@@ -36,6 +36,7 @@ LOCATION_TYPE = T.StructType([
         T.StructField("latitude", T.DoubleType()),
         T.StructField("longitude", T.DoubleType()),
     ])),
+    T.StructField("isMonitor", T.StringType()),
     T.StructField("sensors", T.ArrayType(T.StringType())),
 ])
 
@@ -105,6 +106,7 @@ def listing_entries(location_responses: DataFrame, deduplicate: bool = True, cur
         loc.getField("name").alias("station_name"),
         loc.getField("coordinates").getField("longitude").alias("lon"),
         loc.getField("coordinates").getField("latitude").alias("lat"),
+        F.coalesce(loc.getField("isMonitor") == "true", F.lit(False)).alias("is_monitor"),
         # The size of a missing list is -1 or NULL, as the session's ANSI mode has it.
         F.when(loc.getField("sensors").isNull(), 0).otherwise(F.size(loc.getField("sensors"))).cast("int").alias("sensor_count"),
         (F.transform(_later_wins(sensors), lambda s: s.getField("e")) if current else sensors).alias("sensors"),
@@ -113,7 +115,7 @@ def listing_entries(location_responses: DataFrame, deduplicate: bool = True, cur
 
 def scan_locations(location_responses: DataFrame) -> DataFrame:
     """One row per poll and listed location: id, name, position and sensor count."""
-    return listing_entries(location_responses).drop("sensors")
+    return listing_entries(location_responses).drop("sensors", "is_monitor")
 
 
 def current_listing(location_responses: DataFrame, deduplicate: bool = True, keep: tuple[str, ...] = ()) -> DataFrame:

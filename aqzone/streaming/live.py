@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from aqzone.operators import ingest as ig
-from aqzone.operators import zones
+from aqzone.operators import alerts, zones
 from aqzone.session import broadcast_if_small, materialize, new_work_dir, read_table
 from aqzone.sources import boundaries, sinks, tables
 
@@ -142,6 +142,40 @@ def streaming_risk_report(spark: SparkSession, root: str, work: str | None = Non
         lambda sums: zones.risk_layer(wards, zones.zone_risk_levels(zones.zone_conditional_means(sums))))
 
 
+def pm25_alerts(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
+    """Alerts of stations whose PM2.5 over the last 24 hours rose above the daily limit, kept up to date as polls land.
+
+    After each micro-batch, the alerts of the locations with new readings are worked out from all
+    their readings, in the order of the polls. The log is therefore the same however polls land,
+    and a poll changes no alert of the polls before it. ``work`` is the folder of an earlier run to go on with.
+    """
+    work = work or new_work_dir(spark, "pm25-alerts")
+    table, log, logged = f"{work}/measurements", f"{work}/alerts", f"{work}/logged"
+    name = T.StructType([T.StructField("name", T.StringType())])
+
+    def catch_up() -> None:
+        known = {r["name"] for r in tables.read_batches(spark, logged, name).collect()}
+        names = [n for n in tables.batch_names(spark, table) if n not in known]
+        if not names:
+            return
+        changed = materialize(tables.read_batches(spark, table, ig.MEASUREMENTS, names).select("location_id").distinct())
+        rows = tables.read_batches(spark, table, ig.MEASUREMENTS).join(changed, "location_id", "left_semi")
+        polls = read_table(spark, root, "location_responses").select("poll_id", "requested_at").distinct()
+        found = alerts.level_alerts(alerts.poll_levels(materialize(alerts.valid_values(rows)), polls))
+        before, after = tables.newest_snapshot(spark, log), tables.next_snapshot(spark, log)
+        if before:
+            found = found.unionByName(spark.read.schema(alerts.ALERTS).parquet(before).join(changed, "location_id", "left_anti"))
+        found.write.mode("overwrite").parquet(after)
+        # Batches count as logged once their alerts are written, so a run that stops is made up for by the next.
+        tables.commit_batch(spark.createDataFrame([(n,) for n in names], name).coalesce(1), logged)
+
+    run_ingest_stream(spark, table_glob(root, "location_responses"), table_glob(root, "latest_responses"),
+                      table, f"{work}/checkpoint-ingest", catch_up)
+    catch_up()  # what an earlier run committed before it stopped
+    newest = tables.newest_snapshot(spark, log)
+    return spark.read.schema(alerts.ALERTS).parquet(newest) if newest else spark.createDataFrame([], alerts.ALERTS)
+
+
 # DuckDB statements of what the streams hold once all input is processed:
 # the batch results over the same landed tables.
 
@@ -153,9 +187,29 @@ def _stream_sql():
   SELECT CAST(NULL AS BIGINT) AS reading_id, station_name, pollutant, value, measured_at, lon, lat FROM ingested
 )"""
     zone_body = maps.ZONE_PM25_WIND_MEANS_SQL.strip()[len("WITH "):].replace("reading_history", "ingested_readings")
+    alerted = f"""WITH {ingest_jobs.LANDED_CTES}, valid AS (
+  SELECT i.*, l.requested_at, (l.requested_at, poll_id) AS seen FROM ingested i JOIN listing l USING (poll_id)
+  WHERE pollutant = 'pm25' AND measured_at IS NOT NULL AND value <> -999
+), polled AS (
+  SELECT location_id, seen, requested_at, any_value(station_name) AS station_name FROM valid GROUP BY ALL
+), known AS (
+  SELECT p.*, v.value FROM polled p JOIN valid v ON v.location_id = p.location_id AND v.seen <= p.seen
+    AND v.measured_at > p.requested_at - INTERVAL 24 HOUR AND v.measured_at <= p.requested_at
+  QUALIFY row_number() OVER (PARTITION BY p.location_id, p.seen, v.sensor_id, v.measured_at ORDER BY v.seen DESC, v.result_pos DESC) = 1
+), levels AS (
+  SELECT location_id, seen, requested_at, station_name, round(avg(value), 6) AS level FROM known GROUP BY ALL
+), spells AS (
+  SELECT *, count(*) FILTER (level <= 60) OVER (PARTITION BY location_id ORDER BY seen) AS spell,
+    lead(requested_at) OVER (PARTITION BY location_id ORDER BY seen) AS next_at FROM levels
+), found AS (
+  SELECT location_id, spell, arg_min(station_name, seen) AS station_name, min(requested_at) AS raised_at,
+    arg_max_null(next_at, seen) AS cleared_at, max(level) AS peak_pm25 FROM spells WHERE level > 60 GROUP BY location_id, spell
+)
+SELECT location_id, CAST(row_number() OVER (PARTITION BY location_id ORDER BY spell) AS INTEGER) AS alert_no,
+  station_name, raised_at, cleared_at, peak_pm25 FROM found"""
     return (ingest_jobs.INGEST_POLLS_SQL,
             f"WITH {ingest_jobs.LANDED_CTES}, {ingested_only}, {zone_body}",
-            refresh.RISK_AFTER_INGEST_SQL)
+            refresh.RISK_AFTER_INGEST_SQL, alerted)
 
 
-INCREMENTAL_INGEST_SQL, STREAMING_ZONE_MEANS_SQL, STREAMING_RISK_REPORT_SQL = _stream_sql()
+INCREMENTAL_INGEST_SQL, STREAMING_ZONE_MEANS_SQL, STREAMING_RISK_REPORT_SQL, PM25_ALERTS_SQL = _stream_sql()
