@@ -1,7 +1,8 @@
 """Quality scores by a similarity-weighted vote of labelled neighbours.
 
-Texts become vectors of how they are written: frequencies of runs of three character
-classes, and shares of repeated words. Latent semantic analysis of the labelled
+Texts become vectors of what they say and how they are written: frequencies of words (hashed
+to a fixed number of terms) and of runs of three character classes, and shares of repeated
+words. Latent semantic analysis of the labelled
 texts (idf weights and a truncated singular value decomposition) reduces them to a few
 dimensions. The labelled vectors, bounded in number, are broadcast; every document is
 compared with all of them in blocks, and its nearest ones vote.
@@ -21,7 +22,7 @@ from aqzone.llm.rows import column, free_name, with_struct
 from aqzone.llm.words import WHITESPACE_WORDS, split_words, text_bytes
 
 MAX_LABELLED = 8192
-DIMENSIONS = 48
+DIMENSIONS = 96
 NEIGHBOURS = 25
 _DOCS_AT_ONCE = 512
 
@@ -37,10 +38,12 @@ _CLASSES[[0x0A, 0x0D]] = 5
 _CLASSES[[ord(c) for c in ".,;:?'\"-"]] = 6
 _CLASSES[ord("|")] = 7
 _CLASSES[ord("!")] = 8
-N_TERMS = 1000 + 4
+WORD_TERMS = 512
+WORD_WEIGHT = 0.6  # of words beside style
+N_TERMS = 1000 + 4 + WORD_TERMS
 
 
-def style_terms(texts: pa.Array) -> np.ndarray:
+def document_terms(texts: pa.Array) -> np.ndarray:
     """One row per text: square roots of the relative frequencies of its terms; zeros for an empty text."""
     raw, offsets = text_bytes(texts)
     kind = _CLASSES[np.frombuffer(raw, np.uint8)]
@@ -60,6 +63,9 @@ def style_terms(texts: pa.Array) -> np.ndarray:
     some = words.per_doc > 0
     for at, share in ((1000, next_to), (1002, seen)):
         out[some, at], out[some, at + 1] = np.sqrt(share[some]), np.sqrt(1 - share[some])
+    term = words.doc.astype(np.int64) * WORD_TERMS + (words.hash % np.uint64(WORD_TERMS)).astype(np.int64)
+    counts = np.bincount(term, minlength=len(texts) * WORD_TERMS).reshape(-1, WORD_TERMS)
+    out[:, 1004:] = WORD_WEIGHT * np.sqrt(counts / n[:, None])
     return out
 
 
@@ -81,7 +87,7 @@ class Voters:
         out = np.full(len(texts), self.prior)
         k = min(neighbours, len(self.labels))
         for a in range(0, len(texts) if k else 0, _DOCS_AT_ONCE):
-            terms = style_terms(texts.slice(a, _DOCS_AT_ONCE))
+            terms = document_terms(texts.slice(a, _DOCS_AT_ONCE))
             cosine = self.latent(terms) @ self.vectors.T
             near = np.argpartition(-cosine, k - 1, axis=1)[:, :k]
             weight = np.maximum(np.take_along_axis(cosine, near, axis=1), 0.0).astype(np.float64) ** 8
@@ -117,9 +123,9 @@ def train_voters(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text:
     """Learn from at most ``most`` labelled documents; rows with a null label are left out."""
     sample = labelled_sample(docs, labels, key, text, label, most)
     result = T.StructType([T.StructField("terms", T.BinaryType())])
-    rows = with_struct(sample, "text", "style", result, lambda b: {
-        "terms": pa.array([r.tobytes() for r in style_terms(b["text"])], pa.binary())}, keep=["key", "label"])
-    found = rows.select("key", "label", "style.terms").toArrow().sort_by("key")
+    rows = with_struct(sample, "text", "found", result, lambda b: {
+        "terms": pa.array([r.tobytes() for r in document_terms(b["text"])], pa.binary())}, keep=["key", "label"])
+    found = rows.select("key", "label", "found.terms").toArrow().sort_by("key")
     terms = np.frombuffer(b"".join(found["terms"].to_pylist()), np.float32).reshape(-1, N_TERMS)
     return fit(terms, np.asarray(found["label"]))
 

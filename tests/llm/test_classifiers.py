@@ -2,6 +2,8 @@
 
 import random
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -38,6 +40,33 @@ def test_quality_of_unseen_documents(tables):
     assert sum(r.predicted == (r.doc_id % 4 != 0) for r in unseen) >= 0.97 * len(unseen)
 
 
+def test_quality_by_words_alone(spark):
+    """Made-up texts of one style: nonsense words as long as the real ones mark the bad ones."""
+    rng, docs = random.Random(9), []
+    nonsense = [w[::-1].translate(str.maketrans("aeiou", "uoiea")) for w in WORDS]
+    for i in range(600):
+        docs.append((i, " ".join(rng.choice(nonsense if i % 3 == 0 else WORDS) for _ in range(rng.randrange(30, 90))).capitalize() + "."))
+    labels = spark.createDataFrame([(i, int(i % 3 != 0)) for i, _ in docs], "doc_id long, quality int")
+    rows = quality.held_out_quality(spark.createDataFrame(docs, "doc_id long, text string"), labels, F.col("doc_id") % 5 == 0, 0.3).collect()
+    unseen = [r for r in rows if r.held_out]
+    assert sum(r.predicted == (r.doc_id % 3 != 0) for r in unseen) >= 0.97 * len(unseen)
+
+
+def test_votes_equal_a_plain_recomputation():
+    """The score of a text is the weighted share of good ones among its nearest labelled texts."""
+    rng = random.Random(4)
+    texts = pa.array([" ".join(rng.choice(WORDS) for _ in range(rng.randrange(5, 40))) for _ in range(60)] + ["", None])
+    terms, labels = quality.document_terms(texts), np.array([i % 3 != 0 for i in range(62)], int)
+    voters = quality.fit(terms[:40], labels[:40], 8)
+    for text, row, score in zip(texts.to_pylist(), terms, voters.score(texts, 5)):
+        place = row.astype(float) @ voters.projection
+        cosine = [float(place @ v / np.linalg.norm(place)) if text else 0.0 for v in voters.vectors]
+        near = sorted(range(40), key=lambda i: -cosine[i])[:5]
+        weight = [max(cosine[i], 0.0) ** 8 for i in near]
+        plain = sum(w * labels[i] for w, i in zip(weight, near)) / sum(weight) if text else labels[:40].mean()
+        assert score == pytest.approx(plain, abs=1e-4)
+
+
 def test_toxicity_of_unseen_documents(tables):
     docs, labels = tables
     rows = toxicity.document_toxicity(docs, labels.where("doc_id % 3 != 0")).collect()
