@@ -13,21 +13,28 @@ from pyspark.sql import functions as F
 from aqzone.session import materialize
 
 
-def _rewired(links: DataFrame, smallest: DataFrame) -> DataFrame:
-    return links.join(smallest, "node")
+# Nodes with more than this share of all links get theirs by broadcast; there are at most twice as many as its inverse.
+HOT_SHARE = 1 / 1000
 
 
-def _large_star(links: DataFrame) -> DataFrame:
+def _rewired(links: DataFrame, smallest: DataFrame, most: float) -> DataFrame:
+    """``links`` with the ``root`` of their node; links of a node with more than ``most`` of them stay where they are."""
+    hot = F.broadcast(smallest.where(F.col("n") > most).select("node", "root"))
+    rest = links.join(hot, "node", "left_anti").join(smallest.where(F.col("n") <= most).select("node", "root"), "node")
+    return links.join(hot, "node").unionByName(rest)
+
+
+def _large_star(links: DataFrame, most: float) -> DataFrame:
     """Link every larger neighbour of a node to the smallest node around it."""
     both = links.unionByName(links.select(F.col("to").alias("node"), F.col("node").alias("to")))
-    smallest = both.groupBy("node").agg(F.least("node", F.min("to")).alias("root"))
-    return _rewired(both.where("to > node"), smallest).select(F.col("to").alias("node"), F.col("root").alias("to"))
+    smallest = both.groupBy("node").agg(F.least("node", F.min("to")).alias("root"), F.count("*").alias("n"))
+    return _rewired(both.where("to > node"), smallest, most).select(F.col("to").alias("node"), F.col("root").alias("to"))
 
 
-def _small_star(links: DataFrame) -> DataFrame:
+def _small_star(links: DataFrame, most: float) -> DataFrame:
     """Link a node and its smaller neighbours to the smallest of them."""
-    smallest = links.groupBy("node").agg(F.min("to").alias("root"))
-    moved = _rewired(links, smallest).where("to > root").select(F.col("to").alias("node"), F.col("root").alias("to"))
+    smallest = links.groupBy("node").agg(F.min("to").alias("root"), F.count("*").alias("n"))
+    moved = _rewired(links, smallest, most).where("to > root").select(F.col("to").alias("node"), F.col("root").alias("to"))
     return moved.unionByName(smallest.select("node", F.col("root").alias("to"))).distinct()
 
 
@@ -39,8 +46,10 @@ def connected_components(links: DataFrame) -> DataFrame:
     links = materialize(links.select("node", "to").distinct())
     mark = F.struct(F.count("*"), F.bit_xor(F.xxhash64("node", "to")))
     state = links.select(mark).first()
-    while True:
-        links = materialize(_small_star(_large_star(links)))
+    while state[0][0]:
+        most = state[0][0] * HOT_SHARE
+        links = materialize(_small_star(materialize(_large_star(links, most)), most))
         before, state = state, links.select(mark).first()
         if state == before:
-            return links.select("node", F.col("to").alias("root"))
+            break
+    return links.select("node", F.col("to").alias("root"))

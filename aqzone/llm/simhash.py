@@ -71,15 +71,33 @@ def block_masks(count: int, bits: int = MAX_BITS) -> list[int]:
     return [m - (1 << 64) if m >> 63 else m for m in masks]
 
 
-def close_pairs(distinct: DataFrame, bits: int = MAX_BITS) -> DataFrame:
-    """Pairs (``node`` > ``to``) of different fingerprints with at most ``bits`` differing bits."""
+def fingerprint_groups(distinct: DataFrame, bits: int = MAX_BITS) -> DataFrame:
+    """``node`` and ``root`` (smallest of its group) of each fingerprint ``fp`` that isn't its own root.
+
+    Chains of fingerprints with at most ``bits`` differing bits form a group. Where fingerprints agree
+    in their blocks, those close to the smallest one there join it first. Then groups are merged
+    in rounds: each takes one link to another group that it has a close pair with, until there is
+    none. Every round at least halves such groups, and a dense one never yields all its pairs.
+    """
     masks = block_masks(distinct.count(), bits)
-    keyed = distinct.select("fp", F.posexplode(F.array(*(F.col("fp").bitwiseAND(F.lit(m)) for m in masks))))
-    a, b = keyed.alias("a"), keyed.alias("b")
-    return (a.join(b, (F.col("a.pos") == F.col("b.pos")) & (F.col("a.col") == F.col("b.col"))
-                   & (F.col("a.fp") > F.col("b.fp"))
-                   & (F.bit_count(F.col("a.fp").bitwiseXOR(F.col("b.fp"))) <= bits))
-            .select(F.col("a.fp").alias("node"), F.col("b.fp").alias("to")))
+    keyed = distinct.select("fp", F.posexplode(F.array(*(F.col("fp").bitwiseAND(F.lit(m)) for m in masks))).alias("pos", "block"))
+    shared = keyed.groupBy("pos", "block").agg(F.min("fp").alias("least"), F.max("fp").alias("most")).where("least < most")
+    met = materialize(keyed.join(shared, ["pos", "block"]).select("pos", "block", "fp", "least"))
+    close = lambda a, b: F.bit_count(F.col(a).bitwiseXOR(F.col(b))) <= bits
+    roots = connected_components(met.where((F.col("fp") > F.col("least")) & close("fp", "least"))
+                                 .select(F.col("fp").alias("node"), F.col("least").alias("to")))
+    while True:
+        placed = met.join(roots.withColumnRenamed("node", "fp"), "fp", "left").select(
+            "pos", "block", "fp", F.coalesce("root", "fp").alias("root"))
+        others = placed.select("pos", "block", F.col("fp").alias("other"), F.col("root").alias("other_root"))
+        links = materialize(placed.join(others, ["pos", "block"]).where((F.col("root") != F.col("other_root")) & close("fp", "other"))
+                            .groupBy("root").agg(F.min("other_root").alias("other_root"))
+                            .select(F.greatest("root", "other_root").alias("node"), F.least("root", "other_root").alias("to")))
+        if links.isEmpty():
+            return roots
+        merged = connected_components(links).select(F.col("node").alias("root"), F.col("root").alias("new"))
+        roots = materialize(placed.select("fp", "root").distinct().join(merged, "root", "left")
+                            .select(F.col("fp").alias("node"), F.coalesce("new", "root").alias("root")).where("node != root"))
 
 
 _RESULT = T.StructType([T.StructField("fp", T.LongType())])
@@ -93,7 +111,7 @@ def _fingerprinted(docs: DataFrame, text: str, into: str, shingle: int, keep: li
 def _with_least(rows: DataFrame, value: str, bits: int) -> DataFrame:
     """``fp`` and ``least``, the smallest ``value`` among all rows whose fingerprints chains of close ones connect."""
     distinct = materialize(rows.groupBy("fp").agg(F.min(value).alias("own")))
-    roots = connected_components(close_pairs(distinct.select("fp"), bits)).withColumnRenamed("node", "fp")
+    roots = fingerprint_groups(distinct.select("fp"), bits).withColumnRenamed("node", "fp")
     rooted = distinct.join(roots, "fp", "left").withColumn("root", F.coalesce("root", "fp"))
     return rooted.join(rooted.groupBy("root").agg(F.min("own").alias("least")), "root").select("fp", "least")
 
