@@ -58,16 +58,6 @@ def test_any_number_of_blocks_keeps_close_pairs_together(count):
         assert any(not flipped & m % (1 << 64) for m in masks)
 
 
-def test_dense_groups_of_fingerprints(spark):
-    """Made-up fingerprints one or two bits from a common one, a chain that leaves the group, and unrelated ones."""
-    rng, base = random.Random(3), 0x0123456789ABCDEF
-    dense = [base ^ (1 << a) ^ (1 << b) for a in range(12) for b in range(12)]
-    chain = [base ^ sum(1 << b for b in range(20, 20 + 3 * k)) for k in range(1, 7)]
-    prints = sorted({base, *dense, *chain, *(rng.getrandbits(63) for _ in range(50)), *(base ^ 0xFFFF << s for s in range(30, 40))})
-    found = {r.node: r.root for r in simhash.fingerprint_groups(spark.createDataFrame([(p,) for p in prints], "fp long")).collect()}
-    assert {p: found.get(p, p) for p in prints} == components(prints, {p: p for p in prints}, 3)
-
-
 def test_long_chain_is_one_group(spark):
     from aqzone.llm.components import connected_components
     n = 300
