@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from aqzone.llm import (decontamination, language_model, packing, quality, secret_scan, sharding, simhash,
                         source_divergence, token_matrices, toxicity, vector_search, weighted_sampling)
-from aqzone.session import read_table
+from aqzone.session import new_work_dir, read_table
 
 QUALITY_THRESHOLD = 0.3
 
@@ -49,8 +49,14 @@ def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
 
 
 def document_shards(spark: SparkSession, root: str) -> DataFrame:
-    """One of eight shards of nearly equal bytes for every document."""
-    return sharding.shard_by_bytes(read_table(spark, root, "documents"))
+    """All documents written into eight shards of nearly equal bytes: each one's shard, slot and checksum.
+
+    ``grown_shard`` is null: another number of shards moves documents between all of them.
+    """
+    stored = sharding.write_shards(read_table(spark, root, "documents"), new_work_dir(spark, "shards"))
+    text = F.coalesce("text", F.lit(""))
+    return stored.select("doc_id", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text).alias("text_crc32"),
+                         F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
 
 
 def document_fingerprints(spark: SparkSession, root: str) -> DataFrame:

@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from aqzone.llm.ranges import quantiles, range_of
-from aqzone.llm.rows import column
-from aqzone.session import materialize
+from aqzone.llm.rows import column, free_name
+from aqzone.session import materialize, new_work_dir
 
 SHARDS = 8
 RANGES = 1024
@@ -26,18 +26,32 @@ def _uniform(*parts) -> F.Column:
     return F.shiftrightunsigned(F.xxhash64(*parts), 11) / F.lit(float(1 << 53))
 
 
-def balanced_shards(docs: DataFrame, key: str = "doc_id", text: str = "text", shards: int = SHARDS,
+def balanced_shards(docs: DataFrame, text: str = "text", into: str = "place", shards: int = SHARDS,
                     ranges: int = RANGES) -> DataFrame:
-    """Each document's shard: ``key``, ``size``, ``text_crc32``, ``shard`` and ``slot``.
+    """The rows of ``docs`` with one more column ``into``, a struct of ``shard`` and ``slot``.
 
-    ``size`` is the text's UTF-8 bytes plus one; a null text has none. Slots number a
-    shard's documents from 0. Equal texts share a shard unless they fill more than two
-    ranges; shard sizes differ by about two ranges at most, or by one larger document.
+    A document's size is its text's UTF-8 bytes plus one; a null text has none. Slots
+    number a shard's documents from 0. Equal texts share a shard unless they fill more
+    than two ranges; shard sizes differ by about two ranges at most, or by one larger
+    document. Repeated rows and rows without a key each get a slot of their own. An
+    input column called ``into`` is replaced.
     """
-    texts = docs.select(column(key).alias("key"), F.coalesce(column(text), F.lit("")).alias("text"))
-    rows = materialize(texts.select("key", (F.octet_length("text") + 1).cast("long").alias("size"),
-                                    F.crc32("text").alias("text_crc32"), F.xxhash64("text").alias("order"))
-                       .withColumn("place", F.monotonically_increasing_id()))
+    spark, folder, number = docs.sparkSession, new_work_dir(docs.sparkSession, "numbered"), free_name(docs, f"{into}_number")
+    # Stored with numbers, so that places found from narrow rows can be given to the whole ones.
+    docs.withColumn(number, F.monotonically_increasing_id()).write.parquet(folder, compression="zstd")
+    records = spark.read.parquet(folder)
+    places = _places(records.select(column(number).alias("place"), F.coalesce(column(text), F.lit("")).alias("text")),
+                     shards, ranges)
+    kept = [column(c) for c in docs.columns if c.lower() != into.lower()]
+    found = places.select(F.col("place").alias(number), F.struct("shard", "slot").alias(into))
+    # Numbers are unique, so the narrow side's hash tables are small and even.
+    return records.select(column(number), *kept).join(found.hint("shuffle_hash"), number).select(*kept, column(into))
+
+
+def _places(texts: DataFrame, shards: int, ranges: int) -> DataFrame:
+    """``place`` (a row's unique number), ``shard`` and ``slot`` of every row of ``texts``."""
+    rows = materialize(texts.select("place", (F.octet_length("text") + 1).cast("long").alias("size"),
+                                    F.xxhash64("text").alias("order")))
     total = rows.agg(F.sum("size")).first()[0] or 1
     rate = SAMPLES_PER_RANGE * ranges / total
     # A document as large as several steps of the sample is drawn several times.
@@ -66,18 +80,21 @@ def balanced_shards(docs: DataFrame, key: str = "doc_id", text: str = "text", sh
         rows.withColumn("running", F.sum("size").over(ordered) - F.col("size"))
         .withColumn("number", F.count("*").over(ordered) - 1)
         .join(F.broadcast(cells), ["range", "part"])
-        .select("key", "size", "text_crc32", (F.col("rows_before") + F.col("number")).alias("number"),
+        .select("place", (F.col("rows_before") + F.col("number")).alias("number"),
                 F.least(F.floor(begins / total * shards), F.lit(shards - 1)).cast("int").alias("shard")))
     first = placed.groupBy("shard").agg(F.min("number").alias("first"))
-    return placed.join(F.broadcast(first), "shard").select(
-        F.col("key").alias(key), "size", "text_crc32", "shard", (F.col("number") - F.col("first")).alias("slot"))
+    return placed.join(F.broadcast(first), "shard").select("place", "shard", (F.col("number") - F.col("first")).alias("slot"))
 
 
-def shard_by_bytes(docs: DataFrame, key: str = "doc_id", text: str = "text", shards: int = SHARDS) -> DataFrame:
-    """:func:`balanced_shards` with the name of the rule it keeps, equal bytes.
+def write_shards(docs: DataFrame, folder: str, text: str = "text", shards: int = SHARDS) -> DataFrame:
+    """Write the rows of ``docs`` into one Parquet folder for each shard, and read them back.
 
-    ``grown_shard`` is null: another number of shards moves documents between all of them.
+    Returns the rows with the columns ``shard`` and ``slot`` (names that ``docs`` uses get
+    an underscore more). ``folder`` must be new.
     """
-    return balanced_shards(docs, key, text, shards).select(
-        column(key), "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
-        F.lit(None).cast("int").alias("grown_shard"))
+    into, shard, slot = free_name(docs, "place"), free_name(docs, "shard"), free_name(docs, "slot")
+    placed = balanced_shards(docs, text, into, shards)
+    stored = placed.select(*(column(c) for c in docs.columns), column(into)["slot"].alias(slot),
+                           column(into)["shard"].alias(shard))
+    stored.write.partitionBy(shard).parquet(folder, compression="zstd")
+    return docs.sparkSession.read.schema(stored.schema).parquet(folder)
