@@ -1,5 +1,6 @@
 """Filter levels, exact word scores and slices of the language model."""
 
+import bisect
 import math
 import random
 import re
@@ -71,3 +72,31 @@ def test_empty_tables(docs):
     rows = lm.score_texts(docs.where("doc_id < 3"), model).select("lm.*").collect()
     assert len(rows) == 3 and all(math.isfinite(r.score) and r.n_known == 0 for r in rows)
     assert lm.score_texts(docs.limit(0), lm.train(docs)).count() == 0
+
+
+def test_scores_equal_a_plain_recomputation(docs):
+    """Probabilities from exact counts, each replaced by the middle of its level; false hits of the filter are rare."""
+    held = F.col("doc_id") % 5 == 1
+    texts = {r.doc_id: tokens(r.text) for r in docs.collect()}
+    words, pairs = Counter(), Counter()
+    for i, t in texts.items():
+        if i % 5 != 1:
+            words.update(t)
+            pairs.update(zip([None, *t], t))
+    low = lm.level_counts().tolist()
+
+    def middle(count):
+        at = bisect.bisect_right(low, count)
+        return (low[at - 1] + low[at] - 1) / 2 if at else 0
+
+    def probability(before, word):
+        frequency = (middle(words[word]) + 0.5) / (words.total() + 0.5 * (len(words) + 1))
+        if not words[before]:
+            return frequency
+        following = min(1, middle(pairs[before, word]) / middle(words[before]))
+        return (1 - lm.PAIR_WEIGHT) * frequency + lm.PAIR_WEIGHT * following
+
+    for r in lm.held_out_scores(docs, held).collect():
+        t = texts[r.doc_id]
+        plain = sum(math.log10(probability(*x)) for x in zip([None, *t], t))
+        assert r.score == pytest.approx(plain, rel=0.02, abs=0.5)
