@@ -177,6 +177,16 @@ UNION ALL SELECT 'summary', 'temperature', count(temperature), NULL, NULL, avg(t
 UNION ALL SELECT 'summary', 'wind_speed', count(wind_speed), NULL, NULL, avg(wind_speed), max(wind_speed)
   FROM wide""")
 
+REFRESHED_SQL = {
+    "pollution_report": POLLUTION_AFTER_INGEST_SQL,
+    "risk_report": RISK_AFTER_INGEST_SQL,
+    "humidity_impact_report": over_all_readings(weather.HUMIDITY_IMPACT_REPORT_SQL),
+    "weather_report": over_all_readings(weather.WEATHER_REPORT_SQL),
+}
+
+REFRESH_ALL_SQL = " UNION ALL ".join(
+    f"SELECT '{name}' AS output, count(*) AS \"rows\" FROM ({sql})" for name, sql in REFRESHED_SQL.items())
+
 APPEND_MEASUREMENTS_SQL = f"""WITH {ingest_jobs.LANDED_CTES}
 SELECT CAST(reading_id AS VARCHAR) AS id, 'history' AS source, station_name, pollutant, value, unit, measured_at,
   lon, lat, CAST(measured_at AS DATE) AS measured_date
