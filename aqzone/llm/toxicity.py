@@ -5,6 +5,10 @@ beginnings (so that inflected forms count together) and the probabilities of the
 categories before it. Later models are trained with
 out-of-fold probabilities, so that they see earlier ones as wrong as they will be on
 new documents. Words are chosen by document counts over all labelled documents.
+
+Labels often say only that a document is toxic. Its category is then learned: toxic
+documents are grouped by the telling words they share, so that each language or manner
+of abuse gets a model of its own ahead of the one for toxicity as a whole.
 """
 
 from __future__ import annotations
@@ -28,12 +32,7 @@ BEGINNINGS = (4, 5, 6, 7)  # bytes
 FOLDS = 5
 PENALTY = 1.0
 THRESHOLD = 0.5
-
-# Words that sort toxic documents into kinds, where the labels only say that they are toxic.
-CATEGORY_WORDS = {
-    "insult": ("idiot", "moron", "loser", "clown", "scum", "trash", "fool", "jerk", "imbecile", "coward"),
-    "contempt": ("stupid", "pathetic", "worthless", "disgusting", "dumb", "useless", "ridiculous", "revolting"),
-}
+KINDS = 3
 
 
 def _terms(words: Words) -> tuple[np.ndarray, np.ndarray]:
@@ -79,6 +78,30 @@ def _logistic(x: np.ndarray, y: np.ndarray, penalty: float) -> np.ndarray:
     return w
 
 
+def learned_kinds(x: np.ndarray, toxic: np.ndarray, kinds: int = KINDS) -> np.ndarray:
+    """A 0/1 column for each kind of toxic row, the most frequent kind first.
+
+    Rows of word presence are grouped by cosine to the mean of their group; the first
+    means are rows far from each other, so the result depends on the rows alone. Rows
+    without a telling word belong to no kind, and there may be fewer kinds than asked for.
+    """
+    out = np.zeros((len(x), kinds))
+    rows = np.flatnonzero(toxic & x.any(axis=1))
+    if not len(rows):
+        return out
+    unit = x[rows] / np.linalg.norm(x[rows], axis=1, keepdims=True)
+    means = unit[[np.argmax(unit @ unit.mean(0))]]
+    while len(means) < kinds:
+        means = np.vstack([means, unit[np.argmin((unit @ means.T).max(axis=1))]])
+    for _ in range(25):
+        group = np.argmax(unit @ means.T, axis=1)
+        means = np.stack([unit[group == k].sum(0) if (group == k).any() else means[k] for k in range(kinds)])
+        means /= np.linalg.norm(means, axis=1, keepdims=True)
+    place = np.argsort(np.argsort(-np.bincount(group, minlength=kinds), kind="stable"))
+    out[rows, place[group]] = 1
+    return out
+
+
 @dataclass
 class Chain:
     """Word hashes and, for each category in order, the weights of its model."""
@@ -143,11 +166,13 @@ def telling_words(labelled: DataFrame, categories: Sequence[str], text: str, mos
 
 
 def train(labelled: DataFrame, categories: Sequence[str], key: str = "doc_id", text: str = "text",
-          most_words: int = MAX_WORDS) -> Chain:
+          most_words: int = MAX_WORDS, kinds: int = 0) -> Chain:
     """Train a chain on ``labelled``: key, text and a 0/1 column for each category, in the order of the chain.
 
     The caller bounds the number of rows; they are reduced to word presence before
     they reach the driver. A category without any positive row gets low probabilities.
+    With ``kinds``, the last category's rows are first split into so many learned ones,
+    ``kind_1`` and so on, which come first in the chain.
     """
     vocabulary = telling_words(labelled, categories, text, most_words)
     result = T.StructType([T.StructField("x", T.BinaryType())])
@@ -156,7 +181,11 @@ def train(labelled: DataFrame, categories: Sequence[str], key: str = "doc_id", t
     found = rows.toArrow().sort_by(key)
     x = np.frombuffer(b"".join(r["x"] for r in found.column(found.num_columns - 1).to_pylist()), np.uint8)
     y = np.column_stack([np.asarray(found[c]).astype(np.float64) for c in categories])
-    return fit_chain(categories, vocabulary, x.reshape(len(y), len(vocabulary)), y)
+    x = x.reshape(len(y), len(vocabulary))
+    if kinds:
+        categories = (*(f"kind_{k + 1}" for k in range(kinds)), *categories)
+        y = np.column_stack([learned_kinds(x, y[:, -1] > 0, kinds), y])
+    return fit_chain(categories, vocabulary, x, y)
 
 
 def score_toxicity(docs: DataFrame, chain: Chain, text: str = "text", into: str = "toxicity",
@@ -174,20 +203,16 @@ def score_toxicity(docs: DataFrame, chain: Chain, text: str = "text", into: str
 
 
 def labelled_documents(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text",
-                       label: str = "toxic", most: int = MAX_LABELLED,
-                       category_words: dict[str, Sequence[str]] = CATEGORY_WORDS) -> DataFrame:
-    """Training rows from labels that only say whether a document is toxic.
+                       label: str = "toxic", most: int = MAX_LABELLED) -> DataFrame:
+    """``doc_id``, ``text`` and ``toxic`` of the documents to learn from.
 
-    At most ``most`` labelled documents, chosen by a hash of their keys. A toxic
-    document belongs to each category of which it has a word. Null labels are left out.
+    At most ``most`` labelled documents, chosen by a hash of their keys. Null labels are left out.
     """
     chosen = (labels.select(column(key).alias("label_key"), column(label).cast("int").alias("toxic")).dropna()
               .dropDuplicates(["label_key"]).orderBy(F.xxhash64("label_key"), "label_key").limit(most))
     texts = docs.select(column(key).alias("doc_id"), F.coalesce(column(text), F.lit("")).alias("text"))
-    kinds = [(F.when(F.col("text").rlike(rf"(?i)(?<![a-z])({'|'.join(words)})(?![a-z])"), F.col("toxic")).otherwise(0))
-             .alias(name) for name, words in category_words.items()]
     return (texts.join(F.broadcast(chosen), F.col("doc_id") == F.col("label_key"))
-            .select("doc_id", "text", *kinds, "toxic"))
+            .select("doc_id", "text", "toxic"))
 
 
 def document_toxicity(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text",
@@ -196,7 +221,7 @@ def document_toxicity(docs: DataFrame, labels: DataFrame, key: str = "doc_id", t
 
     A document is rejected if its probability of being toxic, the last of the chain, reaches ``threshold``.
     """
-    chain = train(labelled_documents(docs, labels, key, text), (*CATEGORY_WORDS, "toxic"))
+    chain = train(labelled_documents(docs, labels, key, text), ["toxic"], kinds=KINDS)
     into = free_name(docs, "toxicity")
     scores = column(into)
     return (score_toxicity(docs, chain, text, into, keep=[key])
@@ -207,7 +232,7 @@ def document_toxicity(docs: DataFrame, labels: DataFrame, key: str = "doc_id", t
 def drop_toxic(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text",
                threshold: float = THRESHOLD) -> DataFrame:
     """The documents that aren't rejected, with their columns as they were."""
-    chain = train(labelled_documents(docs, labels, key, text), (*CATEGORY_WORDS, "toxic"))
+    chain = train(labelled_documents(docs, labels, key, text), ["toxic"], kinds=KINDS)
     into = free_name(docs, "toxicity")
     return (score_toxicity(docs, chain, text, into).where(column(into)["toxic"] < threshold)
             .select(*(column(c) for c in docs.columns)))

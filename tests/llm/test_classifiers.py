@@ -77,6 +77,20 @@ def test_toxicity_of_unseen_documents(tables):
     assert kept.columns == docs.columns and {800, 801, 1} <= {r.doc_id for r in kept.collect()}
 
 
+def test_kinds_are_learned_from_shared_words():
+    """Toxic rows use one of two sets of words; three other rows are clean or have no word."""
+    rng = np.random.default_rng(2)
+    x = np.zeros((103, 12))
+    for i in range(100):
+        x[i, rng.choice(6, 4, replace=False) + 6 * (i < 30)] = 1
+    x[100] = 1
+    kinds = toxicity.learned_kinds(x, np.arange(103) != 100, 2)
+    assert kinds[:30].tolist() == [[0, 1]] * 30 and kinds[30:100].tolist() == [[1, 0]] * 70
+    assert not kinds[100:].any()
+    assert toxicity.learned_kinds(x[:2], np.array([True, False]), 3).sum() == 1
+    assert not toxicity.learned_kinds(np.zeros((4, 0)), np.ones(4, bool)).any()
+
+
 def test_without_labels_or_documents(tables):
     docs, labels = tables
     none = labels.limit(0)
