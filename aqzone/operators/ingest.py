@@ -59,21 +59,32 @@ def sensor_catalog(current: DataFrame) -> DataFrame:
 
     ``current`` entries already hold one sensor per id, so this is an explode.
     """
-    s = current.select("poll_id", "location_id", F.explode("sensors").alias("s"))
+    # Filtered in the same step: Spark would compute a plain list column once more to skip empty lists.
+    known = F.filter("sensors", lambda s: s.getField("id").isNotNull())
+    s = current.select("poll_id", "location_id", F.explode(known).alias("s"))
     return s.select("poll_id", "location_id", F.col("s.id").alias("sensor_id"),
                     F.col("s.parameter.name").alias("parameter"), F.col("s.parameter.units").alias("units"))
 
 
+def _shuffled(parsed: DataFrame) -> DataFrame:
+    """Parsed rows for the right side of a join, never to be broadcast.
+
+    Spark judges their size by the compressed responses, which are far smaller, and
+    would gather all of them in the driver.
+    """
+    return parsed.hint("merge")
+
+
 def location_readings(current: DataFrame, readings: DataFrame) -> DataFrame:
     """Readings with the station name and position listed for their location in their own poll."""
     listed = current.select("poll_id", "location_id", "station_name", "lon", "lat")
-    return readings.join(listed, on=["poll_id", "location_id"], how="inner").select(
+    return readings.join(_shuffled(listed), on=["poll_id", "location_id"], how="inner").select(
         "poll_id", "location_id", "pos", "sensor_id", "value", "measured_at", "station_name", "lon", "lat")
 
 
 def readings_with_parameters(located: DataFrame, catalog: DataFrame) -> DataFrame:
     """Location readings with the parameter and units of their sensor in the same poll and location."""
-    return located.join(catalog, on=["poll_id", "location_id", "sensor_id"], how="inner").select(
+    return located.join(_shuffled(catalog), on=["poll_id", "location_id", "sensor_id"], how="inner").select(
         "poll_id", "location_id", "pos", "sensor_id", "parameter", "units", "value", "measured_at",
         "station_name", "lon", "lat")
 
@@ -92,14 +103,18 @@ def assign_ids(rows: DataFrame) -> DataFrame:
     return rows.withColumn("id", reading_id(F.col("poll_id"), F.col("location_id"), F.col("result_pos")))
 
 
+def _listed_sensor():
+    """The entry of ``sensor_id`` in the row's own ``sensors``, or NULL."""
+    return F.try_element_at(F.filter("sensors", lambda s: s.getField("id") == F.col("sensor_id")), F.lit(-1))
+
+
 def resolve_sensor(joined: DataFrame, parameters=settings.ALLOWED_PARAMETERS) -> DataFrame:
     """Readings joined to their listing entry, resolved to the sensor's parameter and allow-listed.
 
     The entry's sensor list is searched in the row itself; it holds one sensor
     per id. This needs no further join, so it also runs on streams.
     """
-    hit = F.try_element_at(F.filter("sensors", lambda s: s.getField("id") == F.col("sensor_id")), F.lit(-1))
-    r = joined.withColumn("_s", hit).where(F.col("_s").isNotNull())
+    r = joined.withColumn("_s", _listed_sensor()).where(F.col("_s").isNotNull())
     r = r.select("*", F.col("_s.parameter.name").alias("parameter"), F.col("_s.parameter.units").alias("units"))
     return r.where(F.col("parameter").isin(*parameters))
 
@@ -117,7 +132,7 @@ def measurement_rows(current: DataFrame, readings: DataFrame, box=settings.MONIT
                      parameters=settings.ALLOWED_PARAMETERS) -> DataFrame:
     """Allow-listed measurement rows of in-box locations, with their keys and ids."""
     kept = bbox_filter(current, box).select("poll_id", "location_id", "station_name", "lon", "lat", "sensors")
-    joined = readings.join(kept, on=["poll_id", "location_id"], how="inner")
+    joined = readings.join(_shuffled(kept), on=["poll_id", "location_id"], how="inner")
     return measurement_columns(resolve_sensor(joined, parameters))
 
 
@@ -137,16 +152,15 @@ def unmatched_readings(location_responses: DataFrame, latest_responses: DataFram
     """
     current = listings(location_responses)
     readings = landed.scan_latest(latest_responses)
-    entry = current.select("poll_id", "location_id", in_box(box).alias("_in_box"))
-    catalog = sensor_catalog(current).withColumn("_known", F.lit(True))
-    r = readings.join(entry, on=["poll_id", "location_id"], how="left").join(
-        catalog, on=["poll_id", "location_id", "sensor_id"], how="left")
+    entry = current.select("poll_id", "location_id", in_box(box).alias("_in_box"), "sensors")
+    r = readings.join(_shuffled(entry), on=["poll_id", "location_id"], how="left").withColumn("_s", _listed_sensor())
+    r = r.withColumn("parameter", F.col("_s.parameter.name"))
     allowed = F.coalesce(F.col("parameter").isin(*parameters), F.lit(False))
     reason = (
         F.when(F.col("_in_box").isNull(), F.lit("location_not_listed"))
         .when(~F.col("_in_box"), F.lit("outside_box"))
         .when(F.col("sensor_id").isNull(), F.lit("sensor_missing"))
-        .when(F.col("_known").isNull(), F.lit("sensor_unknown"))
+        .when(F.col("_s").isNull(), F.lit("sensor_unknown"))
         .when(~allowed, F.lit("parameter_not_allowed"))
     )
     out = r.select("poll_id", "location_id", "pos", "sensor_id",

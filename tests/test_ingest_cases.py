@@ -200,3 +200,19 @@ def test_odd_elements_cost_only_themselves(spark, ansi):
 
 def landed_schema(location: bool) -> str:
     return f"poll_id BIGINT, {'location_id BIGINT, ' if location else ''}requested_at TIMESTAMP_NTZ, http_status INT, body STRING"
+
+
+def _plan(df, part):
+    return getattr(df._jdf.queryExecution(), part)().toString()
+
+
+@pytest.mark.parametrize("job", ["unmatched", "located", "resolved", "ingested"])
+def test_parsed_listings_are_never_broadcast(spark, job):
+    """Few compressed listings hold many entries, so a small table of them must not be taken for a small join side."""
+    locs, lat = frames(spark)
+    current, readings = ig.listings(locs), landed.scan_latest(lat)
+    located = ig.location_readings(current, readings)
+    rows = {"unmatched": lambda: ig.unmatched_readings(locs, lat), "located": lambda: located,
+            "resolved": lambda: ig.readings_with_parameters(located, ig.sensor_catalog(current)),
+            "ingested": lambda: ig.ingest_polls(locs, lat)}[job]()
+    assert "Broadcast" not in _plan(rows, "sparkPlan")
