@@ -82,13 +82,8 @@ def judged_history(readings: DataFrame) -> DataFrame:
     """
     value = F.col("value")
     no_value = value.isNull() | F.isnan(value) | (value == MISSING_VALUE)
-    # Only groups that do repeat are joined back, so most readings meet no partner.
-    first = (
-        readings.where(~no_value & F.col("station_name").isNotNull() & F.col("measured_at").isNotNull())
-        .groupBy(*REPEAT_KEY).agg(F.min("reading_id").alias("first_id"), F.max("reading_id").alias("last_id"))
-        .where("first_id < last_id").select("first_id", *(F.col(c).alias(f"first_{c}") for c in REPEAT_KEY))
-    )
-    same = [F.col(c).eqNullSafe(F.col(f"first_{c}")) for c in REPEAT_KEY]
-    reason = F.when(no_value, "no_value").when(F.col("reading_id") > F.col("first_id"), "repeated")
-    return readings.join(first, on=same, how="left").select(*(readings[c] for c in readings.columns),
-                                                            reason.alias("reason"))
+    # One shuffle of the readings. Those that can't be repeats are kept apart by their own id, so that they are dealt evenly.
+    apart = F.when(no_value | F.col("station_name").isNull() | F.col("measured_at").isNull(), F.col("reading_id"))
+    first = F.min("reading_id").over(Window.partitionBy(*REPEAT_KEY, apart))
+    reason = F.when(no_value, "no_value").when(F.col("reading_id") > first, "repeated")
+    return readings.select("*", reason.alias("reason"))
