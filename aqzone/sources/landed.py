@@ -13,6 +13,8 @@ a row of nulls and leaves the others as they are.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -52,16 +54,20 @@ LISTING_KEY = ["poll_id"]
 LATEST_KEY = ["poll_id", "location_id"]
 
 
-def distinct_listings(location_responses: DataFrame) -> DataFrame:
-    """One landed listing per poll; copies of a poll are identical rows."""
-    return location_responses.dropDuplicates(LISTING_KEY)
-
-
 def distinct_latest(latest_responses: DataFrame) -> DataFrame:
     """One landed latest call per poll and location; copies are identical rows."""
     return latest_responses.dropDuplicates(LATEST_KEY)
 
 
+def _without_copies(landed: DataFrame, key: list[str], parse: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Rows that ``parse`` makes of the responses, those of landed copies only once.
+
+    Copies are brought together but dropped only as parsed rows, by key and ``pos``:
+    sorting whole bodies would need memory for all the text of a task.
+    """
+    return parse(landed.repartition(*key)).dropDuplicates([*key, "pos"])
+
+
 def _results() -> Column:
     """``results`` of a body that is one valid JSON object, as a list of JSON texts, else NULL."""
     body = F.col("body")
@@ -73,14 +79,18 @@ def _object(text: Column, schema: T.StructType) -> Column:
     return F.when(text.startswith("{"), F.from_json(text, schema))
 
 
-def _later_wins(elements: Column) -> Column:
-    """Of elements sharing an ``id``, only the last, as ``struct(id, i, e)`` with its 0-based position ``i``.
+def _by_id(elements: Column) -> Column:
+    """Elements that have an ``id``, as ``struct(id, i, e)`` in order of id and 0-based position ``i``.
 
-    Elements without an id are dropped. Sorting brings equal ids together, so the
-    cost stays in proportion to the list; it works inside one row, without a shuffle.
+    Sorting brings equal ids together, so the cost stays in proportion to the list; it
+    works inside one row, without a shuffle.
     """
-    numbered = F.array_sort(F.filter(F.transform(elements, lambda e, i: F.struct(
+    return F.array_sort(F.filter(F.transform(elements, lambda e, i: F.struct(
         e.getField("id").alias("id"), i.alias("i"), e.alias("e"))), lambda x: x.getField("id").isNotNull()))
+
+
+def _later_wins(numbered: str) -> Column:
+    """Of the elements of a column made by ``_by_id``, only the last of each id."""
     last = F.zip_with(numbered, F.slice(numbered, 2, F.greatest(F.size(numbered), F.lit(0))), lambda x, following: F.when(
         following.isNull() | (following.getField("id") != x.getField("id")), x))
     return F.filter(last, lambda x: x.isNotNull())
@@ -93,14 +103,23 @@ def listing_entries(location_responses: DataFrame, deduplicate: bool = True, cur
     With ``current``, a location id listed twice in one body keeps only its
     later entry and entries without an id are dropped; the sensors of a kept
     entry are likewise reduced to the later entry per sensor id.
+
+    Parsed lists are columns of their own before anything reads them more than
+    once, so that every text is parsed only once.
     """
-    landed = distinct_listings(location_responses) if deduplicate else location_responses
+    if deduplicate:
+        return _without_copies(location_responses, LISTING_KEY, lambda landed: listing_entries(landed, False, current, keep))
+    landed = location_responses
     results = F.transform(_results(), lambda e: _object(e, LOCATION_TYPE))
-    items = _later_wins(results) if current else F.transform(results, lambda e, i: F.struct(i.alias("i"), e.alias("e")))
+    if current:
+        landed = landed.select("poll_id", "requested_at", *keep, _by_id(results).alias("numbered"))
+        items = _later_wins("numbered")
+    else:
+        items = F.transform(results, lambda e, i: F.struct(i.alias("i"), e.alias("e")))
     x = F.col("x")
     loc = x.getField("e")
     sensors = F.transform(loc.getField("sensors"), lambda s: _object(s, SENSOR_TYPE))
-    return landed.select("poll_id", "requested_at", *keep, F.explode(items).alias("x")).select(
+    entries = landed.select("poll_id", "requested_at", *keep, F.explode(items).alias("x")).select(
         "poll_id", "requested_at", *keep, x.getField("i").cast("int").alias("pos"),
         loc.getField("id").alias("location_id"),
         loc.getField("name").alias("station_name"),
@@ -109,8 +128,9 @@ def listing_entries(location_responses: DataFrame, deduplicate: bool = True, cur
         F.coalesce(loc.getField("isMonitor") == "true", F.lit(False)).alias("is_monitor"),
         # The size of a missing list is -1 or NULL, as the session's ANSI mode has it.
         F.when(loc.getField("sensors").isNull(), 0).otherwise(F.size(loc.getField("sensors"))).cast("int").alias("sensor_count"),
-        (F.transform(_later_wins(sensors), lambda s: s.getField("e")) if current else sensors).alias("sensors"),
+        (_by_id(sensors) if current else sensors).alias("sensors"),
     )
+    return entries.withColumn("sensors", F.transform(_later_wins("sensors"), lambda s: s.getField("e"))) if current else entries
 
 
 def scan_locations(location_responses: DataFrame) -> DataFrame:
@@ -125,10 +145,11 @@ def current_listing(location_responses: DataFrame, deduplicate: bool = True, kee
 
 def scan_latest(latest_responses: DataFrame, deduplicate: bool = True, keep: tuple[str, ...] = ()) -> DataFrame:
     """One row per returned reading, tagged with its poll and location."""
-    landed = distinct_latest(latest_responses) if deduplicate else latest_responses
+    if deduplicate:
+        return _without_copies(latest_responses, LATEST_KEY, lambda landed: scan_latest(landed, False, keep))
     r = _object(F.col("r"), READING_TYPE)
     utc = F.col("r.datetime.utc")
-    return landed.select(
+    return latest_responses.select(
         "poll_id", "location_id", *keep, F.posexplode(_results()).alias("pos", "r")
     ).select("poll_id", "location_id", *keep, F.col("pos").cast("int").alias("pos"), r.alias("r")).select(
         "poll_id", "location_id", *keep, "pos",

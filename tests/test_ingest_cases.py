@@ -216,3 +216,18 @@ def test_parsed_listings_are_never_broadcast(spark, job):
             "resolved": lambda: ig.readings_with_parameters(located, ig.sensor_catalog(current)),
             "ingested": lambda: ig.ingest_polls(locs, lat)}[job]()
     assert "Broadcast" not in _plan(rows, "sparkPlan")
+
+
+def test_listings_are_parsed_once(spark):
+    locs, _ = frames(spark)
+    plan = _plan(ig.sensor_catalog(ig.listings(locs)), "optimizedPlan")
+    assert plan.count("StructField(results,") == 1
+    assert plan.count("StructField(parameter,") == 1
+
+
+def test_copies_are_dropped_without_sorting_bodies(spark):
+    """A task would need memory for all its text to sort it."""
+    locs, lat = frames(spark)
+    for rows in (landed.scan_latest(lat.union(lat)), landed.scan_locations(locs.union(locs))):
+        assert "first(body" not in _plan(rows, "optimizedPlan")
+    assert landed.scan_latest(lat.union(lat)).count() == landed.scan_latest(lat).count()
