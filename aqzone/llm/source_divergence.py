@@ -33,6 +33,8 @@ BLOCK_TERMS = 65_536
 TILE_SOURCES = 16
 # Text whose words are counted together before they are shuffled.
 COUNTED_TEXT = 16 << 20
+# Counted terms that are sent on together.
+SENT_TERMS = 65_536
 
 
 def _strings(buffer: np.ndarray, start: np.ndarray, end: np.ndarray) -> pa.Array:
@@ -45,34 +47,41 @@ def _strings(buffer: np.ndarray, start: np.ndarray, end: np.ndarray) -> pa.Array
         pa.string())
 
 
-def term_counts(docs: DataFrame, text: str = "text", lang: str = "lang", source: str = "source") -> DataFrame:
-    """``lang``, ``source``, ``term``, ``n`` (occurrences) and ``docs`` (documents holding the term)."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_blocks(batches, "text", COUNTED_TEXT):
-            batch = batch.sort_by([("lang", "ascending"), ("source", "ascending")])
-            words = split_words(batch["text"], LETTER_WORDS)
-            if not len(words.start):
-                continue
-            codes = [np.asarray(batch[c].dictionary_encode().indices) for c in ("lang", "source")]
-            changed = np.any([np.diff(c) != 0 for c in codes], axis=0)
-            group = np.concatenate([[0], np.cumsum(changed)])  # documents of one source follow each other
-            order = np.argsort(words.hash, kind="stable")
-            hashes, doc = words.hash[order], words.doc[order]
-            first = np.ones(len(order), bool)  # first of its term in its document, then in its source
-            first[1:] = (hashes[1:] != hashes[:-1]) | (doc[1:] != doc[:-1])
-            new = np.ones(len(order), bool)
-            new[1:] = (hashes[1:] != hashes[:-1]) | (group[doc[1:]] != group[doc[:-1]])
-            at = np.flatnonzero(new)
-            one, rows = order[at], pa.array(doc[at])
+def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Occurrences and documents of each source's terms, counted in blocks of text."""
+    for batch in text_blocks(batches, "text", COUNTED_TEXT):
+        batch = batch.sort_by([("lang", "ascending"), ("source", "ascending")])
+        words = split_words(batch["text"], LETTER_WORDS)
+        if not len(words.start):
+            continue
+        codes = [np.asarray(batch[c].dictionary_encode().indices) for c in ("lang", "source")]
+        changed = np.any([np.diff(c) != 0 for c in codes], axis=0)
+        group = np.concatenate([[0], np.cumsum(changed)])  # documents of one source follow each other
+        order = np.argsort(words.hash, kind="stable")
+        hashes, doc = words.hash[order], words.doc[order]
+        first = np.ones(len(order), bool)  # first of its term in its document, then in its source
+        first[1:] = (hashes[1:] != hashes[:-1]) | (doc[1:] != doc[:-1])
+        new = np.ones(len(order), bool)
+        new[1:] = (hashes[1:] != hashes[:-1]) | (group[doc[1:]] != group[doc[:-1]])
+        at = np.flatnonzero(new)
+        n, docs = np.diff(np.append(at, len(order))), np.add.reduceat(first, at, dtype=np.int64)
+        one, doc = order[at], doc[at]
+        del hashes, order, first, new
+        # Cutting out the terms takes many times their size, so it goes by slices.
+        for k in range(0, len(at), SENT_TERMS):
+            part = slice(k, k + SENT_TERMS)
+            rows = pa.array(doc[part])
             yield pa.RecordBatch.from_arrays(
-                [batch["lang"].take(rows), batch["source"].take(rows), _strings(words.buffer, words.start[one], words.end[one]),
-                 pa.array(np.diff(np.append(at, len(order)))), pa.array(np.add.reduceat(first.astype(np.int64), at))],
+                [batch["lang"].take(rows), batch["source"].take(rows),
+                 _strings(words.buffer, words.start[one[part]], words.end[one[part]]), pa.array(n[part]), pa.array(docs[part])],
                 ["lang", "source", "term", "n", "docs"])
 
+
+def term_counts(docs: DataFrame, text: str = "text", lang: str = "lang", source: str = "source") -> DataFrame:
+    """``lang``, ``source``, ``term``, ``n`` (occurrences) and ``docs`` (documents holding the term)."""
     ship_package(docs.sparkSession)
     part = (_labelled(docs, lang, source, text)
-            .mapInArrow(run, "lang string, source string, term string, n long, docs long"))
+            .mapInArrow(_count, "lang string, source string, term string, n long, docs long"))
     return part.groupBy("lang", "source", "term").agg(F.sum("n").alias("n"), F.sum("docs").alias("docs"))
 
 

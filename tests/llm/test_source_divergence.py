@@ -6,6 +6,7 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import pyarrow as pa
 import pytest
 
 from aqzone.llm import source_divergence
@@ -74,3 +75,13 @@ def test_equals_plain_computation(spark, monkeypatch, tile, block):
 
 def test_empty_table(spark):
     assert divergence(spark.createDataFrame([], SCHEMA)).collect() == []
+
+
+def test_counted_terms_are_sent_in_slices():
+    """The terms of a whole block at once would take many times the memory of its text."""
+    letters = "abcdefghijklmnopqrstuvwxyz"
+    words = [a + b + c + d for a in letters[:6] for b in letters for c in letters for d in letters]
+    batch = pa.RecordBatch.from_pydict({"lang": ["en"], "source": ["web"], "text": [" ".join(words)]})
+    sent = list(source_divergence._count(iter([batch])))
+    assert max(b.num_rows for b in sent) <= 65_536
+    assert sorted(w for b in sent for w in b["term"].to_pylist()) == words
