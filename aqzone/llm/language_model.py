@@ -67,7 +67,9 @@ def _pairs(before: np.ndarray, token: np.ndarray) -> np.ndarray:
 
 def _count(hashes: np.ndarray, weights: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
     if weights is None:
-        return np.unique(hashes, return_counts=True)
+        hashes.sort()  # in place, since these are the largest arrays of a task
+        first = np.flatnonzero(np.concatenate([[len(hashes) > 0], hashes[1:] != hashes[:-1]]))
+        return hashes[first], np.diff(first, append=len(hashes))
     order = np.argsort(hashes, kind="stable")
     hashes, weights = hashes[order], weights[order]
     first = np.flatnonzero(np.concatenate([[True], hashes[1:] != hashes[:-1]])) if len(hashes) else []
@@ -78,21 +80,31 @@ def _block_of(hashes: np.ndarray, blocks: int) -> np.ndarray:
     return ((hashes >> np.uint64(40)) * np.uint64(blocks) >> np.uint64(24)).astype(np.int64)
 
 
+def _pieces(kind: int, hashes: np.ndarray, blocks: int) -> pa.RecordBatch:
+    """A row for each block that has any of ``hashes``, with its sorted hashes and their counts; sorts ``hashes``."""
+    h, c = _count(hashes)
+    edges = np.searchsorted(_block_of(h, blocks), np.arange(blocks + 1))
+    block = np.flatnonzero(np.diff(edges))
+    ends = np.append(edges[block], len(h))
+    # The blocks' hashes lie one after the other, so the columns can use them where they are.
+    binary = lambda x: pa.Array.from_buffers(pa.binary(), len(block), [
+        None, pa.py_buffer((ends * x.itemsize).astype(np.int32)), pa.py_buffer(x)])
+    return pa.RecordBatch.from_arrays([pa.array(block, pa.int64()), pa.array(np.full(len(block), kind), pa.int32()),
+                                       binary(h), binary(c.astype(np.uint32))], ["block", "kind", "hashes", "counts"])
+
+
 def _counted(batches: Iterator[pa.RecordBatch], text: str, blocks: int) -> Iterator[pa.RecordBatch]:
     """Counts of the n-grams of one task: for each flush and block, a row of sorted hashes and counts."""
     held: list[tuple[np.ndarray, np.ndarray]] = []
 
     def flush() -> Iterator[pa.RecordBatch]:
-        all_tokens, before = (np.concatenate(x) for x in zip(*held))
-        parts = []
-        for kind, hashes in enumerate((all_tokens, _pairs(before, all_tokens))):
-            h, c = _count(hashes)
-            edges = np.searchsorted(_block_of(h, blocks), np.arange(blocks + 1))
-            parts += [(b, kind, h[x:y].tobytes(), c[x:y].astype(np.uint32).tobytes())
-                      for b, (x, y) in enumerate(zip(edges[:-1], edges[1:])) if y > x]
+        # One kind after the other, and no copies of the counts, so that little is in memory at once.
+        pairs = np.concatenate([_pairs(before, token) for token, before in held])
+        all_tokens = np.concatenate([token for token, _ in held])
         held.clear()
-        yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(
-            zip(*parts), (pa.int64(), pa.int32(), pa.binary(), pa.binary()))], ["block", "kind", "hashes", "counts"])
+        yield _pieces(0, all_tokens, blocks)
+        del all_tokens
+        yield _pieces(1, pairs, blocks)
 
     size = 0
     for batch in text_blocks(batches, text):
@@ -258,6 +270,7 @@ def _probe(batch: pa.RecordBatch, text: str, into: str, part: Slice, model: dict
     words = split_words(batch[text], WHITESPACE_WORDS)
     token, before = tokens(words)
     n = words.per_doc + 1
+    del words  # larger than the text itself
     mine = part.has(_block_of(token, part.blocks))
     # Frequent n-grams have the highest levels, so each distinct one is looked up once.
     pair, pair_at = np.unique(_pairs(before, token), return_inverse=True)
