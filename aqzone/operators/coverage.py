@@ -9,11 +9,12 @@ from aqzone import settings
 from aqzone.operators import ingest as ig
 from aqzone.operators import spatial, zones
 from aqzone.operators.stations import station_directory
-from aqzone.session import materialize
+from aqzone.session import deal, materialize
 from aqzone.sources import boundaries, landed
 
 REPEAT_KEY = ["station_name", "pollutant", "value", "measured_at", "lon", "lat"]
 MISSING_VALUE = -999.0
+READINGS_PER_TASK = 1_000_000
 
 
 def station_freshness(location_responses: DataFrame, latest_responses: DataFrame) -> DataFrame:
@@ -84,6 +85,9 @@ def judged_history(readings: DataFrame) -> DataFrame:
     no_value = value.isNull() | F.isnan(value) | (value == MISSING_VALUE)
     # One shuffle of the readings. Those that can't be repeats are kept apart by their own id, so that they are dealt evenly.
     apart = F.when(no_value | F.col("station_name").isNull() | F.col("measured_at").isNull(), F.col("reading_id"))
-    first = F.min("reading_id").over(Window.partitionBy(*REPEAT_KEY, apart))
+    # Spark groups by decimal numbers in a form of its own, so dealing by them would mean a second shuffle.
+    dealt = deal(readings.withColumn("_apart", apart), readings.count(), READINGS_PER_TASK,
+                 ["station_name", "pollutant", "measured_at", "_apart"])
+    first = F.min("reading_id").over(Window.partitionBy(*REPEAT_KEY, "_apart"))
     reason = F.when(no_value, "no_value").when(F.col("reading_id") > first, "repeated")
-    return readings.select("*", reason.alias("reason"))
+    return dealt.select("*", reason.alias("reason")).drop("_apart")

@@ -13,11 +13,12 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from aqzone.session import materialize
+from aqzone.session import deal, store
 
 EARTH_KM = 6371.0
 # Cells around the globe at each step of the search: 0.09, 0.7 and 5.6 degrees wide.
 SEARCH_CELLS = (4096, 512, 64)
+SITES_PER_TASK = 250_000
 
 
 def distance_km(lon: Column, lat: Column, lon2: Column, lat2: Column) -> Column:
@@ -37,7 +38,9 @@ def nearest(points: DataFrame, targets: DataFrame, same: list[str], ties: list[s
     """
     key, added = points.columns, [c for c in targets.columns if c not in same]
     km = distance_km(F.col("lon"), F.col("lat"), F.col("to_lon"), F.col("to_lat"))
-    near = F.struct(F.round(km * 1000).alias("metres"), *ties, km.alias("distance_km"), *(c for c in added if c not in ties))
+    near = F.when(F.col("to_lon").isNotNull(), F.struct(
+        F.round(km * 1000).alias("metres"), *ties, km.alias("distance_km"), *(c for c in added if c not in ties)))
+    size = points.count() if same else 0
     open_, done = points, []
     for n in (*cells, 2):  # the cells around a site in a globe of two by two are all there are
         width = 360.0 / n
@@ -46,17 +49,25 @@ def nearest(points: DataFrame, targets: DataFrame, same: list[str], ties: list[s
             F.sequence(F.lit(-1), F.lit(1)), lambda dy: F.struct(
                 F.pmod(x(F.col("lon")) + dx, F.lit(n)).alias("x"), (y(F.col("lat")) + dy).alias("y")))))))
         placed = targets.select("*", F.struct(F.pmod(x(F.col("to_lon")), F.lit(n)).alias("x"), y(F.col("to_lat")).alias("y")).alias("cell"))
-        found = open_.select("*", around.alias("cell")).join(placed, [*same, "cell"]).groupBy(*key).agg(F.min(near).alias("near"))
+        spread = _dealt(open_, size, same).select("*", around.alias("cell"))
+        found = spread.join(_dealt(placed, size, same), [*same, "cell"], "left").groupBy(*key).agg(F.min(near).alias("near"))
         # Everything outside the searched cells is at least one cell away, in latitude or across the meridians.
         edge = math.radians(width)
         reach = F.lit(EARTH_KM * 1000) * F.least(F.lit(edge), F.asin(F.cos(F.radians("lat")) * math.sin(edge)))
         sure = F.lit(True) if n == 2 else F.coalesce(F.col("near.metres") + 1 < reach, F.lit(False))
-        tried = materialize(open_.join(found, key, "left").withColumn("sure", sure))
-        done.append(tried.where("sure").select(*key, "near.distance_km", *(F.col(f"near.{c}") for c in added)))
+        tried = store(found.select(*key, "near.distance_km", *(F.col(f"near.{c}") for c in added), sure.alias("sure")))
+        done.append(tried.where("sure").drop("sure"))
         open_ = tried.where("NOT sure").select(*key)
+        if open_.isEmpty():
+            break
     return reduce(DataFrame.unionByName, done)
 
 
+def _dealt(sites: DataFrame, size: int, same: list[str]) -> DataFrame:
+    """Sites dealt by the columns ``same``, so that those of a point and its targets meet without shuffling each cell searched."""
+    return deal(sites, size, SITES_PER_TASK, same) if same else sites
+
+
 def with_nearest_wind(sites: DataFrame, cells: tuple[int, ...] = SEARCH_CELLS) -> DataFrame:
     """Every PM2.5 value with the wind speed measured nearest to it at the same time.
 
@@ -64,7 +75,7 @@ def with_nearest_wind(sites: DataFrame, cells: tuple[int, ...] = SEARCH_CELLS) -
     and time. A site with wind of its own takes that. Of sites equally near, that with the smaller
     position counts. Where no site has wind at the time, the four added columns are NULL.
     """
-    sites = materialize(sites)
+    sites = store(sites)
     key = ["lon", "lat", "measured_at", "pm25"]
     own = sites.where("pm25 IS NOT NULL AND wind_speed IS NOT NULL").select(
         *key, "wind_speed", F.col("lon").alias("wind_lon"), F.col("lat").alias("wind_lat"), F.lit(0.0).alias("distance_km"))

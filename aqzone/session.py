@@ -6,6 +6,7 @@ import os
 import shutil
 import tempfile
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -79,6 +80,27 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def store(df: DataFrame) -> DataFrame:
+    """Like :func:`materialize`, for tables that grow with the readings.
+
+    They are written as Parquet, which takes a fraction of a checkpoint's room, to a work
+    folder that stays.
+    """
+    folder = new_work_dir(df.sparkSession, "stored")
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
+def deal(df: DataFrame, size: int, most: int, keys: Sequence[str]) -> DataFrame:
+    """``df`` dealt by ``keys`` to tasks of about ``most`` each, where ``size`` is the size of all of it.
+
+    Spark would choose the tasks by compressed size. Rows that compress well then fill the
+    memory of a few tasks that sort or group them; here a task needs the same however large
+    the table is.
+    """
+    return df.repartition(max(df.sparkSession.sparkContext.defaultParallelism, -(-size // most)), *keys)
+
+
 def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Broadcast ``df`` only when it is proven to hold at most ``limit`` rows.
 
