@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from aqzone.functions.columns import is_json, parse_utc
+from aqzone.session import deal
 
 # Only the keys the pipeline reads are declared; all others are skipped by the parser.
 SENSOR_TYPE = T.StructType([
@@ -48,10 +49,11 @@ READING_TYPE = T.StructType([
     T.StructField("datetime", T.StructType([T.StructField("utc", T.StringType())])),
 ])
 
-BODY = T.StructType([T.StructField("results", T.ArrayType(T.StringType()))])
+BODIES = T.ArrayType(T.StructType([T.StructField("results", T.ArrayType(T.StringType()))]))
 
 LISTING_KEY = ["poll_id"]
 LATEST_KEY = ["poll_id", "location_id"]
+BODY_BYTES_PER_TASK = 64 << 20
 
 
 def distinct_latest(latest_responses: DataFrame) -> DataFrame:
@@ -65,13 +67,24 @@ def _without_copies(landed: DataFrame, key: list[str], parse: Callable[[DataFram
     Copies are brought together but dropped only as parsed rows, by key and ``pos``:
     sorting whole bodies would need memory for all the text of a task.
     """
-    return parse(landed.repartition(*key)).dropDuplicates([*key, "pos"])
+    size = landed.agg(F.sum(F.octet_length("body"))).first()[0] or 0
+    return parse(deal(landed, size, BODY_BYTES_PER_TASK, key)).dropDuplicates([*key, "pos"])
 
 
 def _results() -> Column:
-    """``results`` of a body that is one valid JSON object, as a list of JSON texts, else NULL."""
+    """``results`` of a body that is one valid JSON object, as a list of JSON texts, else NULL.
+
+    Every body is parsed only once, as the first of two elements of an array. Spark's parser
+    ignores what follows the end of the array; the second element holds a checksum of the
+    body, so finding it there shows that the body is one value with nothing after it.
+    """
     body = F.col("body")
-    return F.when(is_json(body) & body.rlike(r"^\s*\{"), F.from_json(body, BODY)).getField("results")
+    checksum = F.xxhash64(body).cast("string")
+    text = F.concat(F.lit("["), body, F.lit(',{"results":["'), checksum, F.lit('"]}]'))
+    read = F.from_json(text, BODIES, {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
+    # The parsed array is used several times; as a list element it is computed once.
+    whole = lambda r: (F.size(r) == 2) & (F.get(F.get(r, F.lit(1)).getField("results"), F.lit(0)) == checksum)
+    return F.get(F.transform(F.array(read), lambda r: F.when(whole(r), F.get(r, F.lit(0)).getField("results"))), F.lit(0))
 
 
 def _object(text: Column, schema: T.StructType) -> Column:
