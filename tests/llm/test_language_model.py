@@ -4,9 +4,11 @@ import bisect
 import math
 import random
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -100,3 +102,14 @@ def test_scores_equal_a_plain_recomputation(docs):
         t = texts[r.doc_id]
         plain = sum(math.log10(probability(*x)) for x in zip([None, *t], t))
         assert r.score == pytest.approx(plain, rel=0.02, abs=0.5)
+
+
+def test_counting_takes_little_memory():
+    numbers = np.random.default_rng(1)
+    batch = pa.RecordBatch.from_pydict({"text": [" ".join(map(str, numbers.integers(0, 1 << 20, 1000))) for _ in range(1900)]})
+    tracemalloc.start()
+    for _ in lm._counted(iter([batch]), "text", 8):
+        pass
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert most < 60 * 1900 * 1001
