@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from aqzone.operators.coverage import MISSING_VALUE
 from aqzone.operators.nearest import nearest
-from aqzone.session import materialize
+from aqzone.session import materialize, store
 
 
 def valid_values(measurements: DataFrame, pollutant: str = "pm25") -> DataFrame:
@@ -30,7 +30,7 @@ def sensor_calibration(measurements: DataFrame, positions: DataFrame) -> DataFra
     times that both have. The line gives the monitor's value from the sensor's; it is NULL
     unless the sensor has two different values. Sensors without a position have no monitor.
     """
-    values = materialize(valid_values(measurements).groupBy("location_id", "measured_at").agg(F.round(F.avg("value"), 6).alias("value")))
+    values = store(valid_values(measurements).groupBy("location_id", "measured_at").agg(F.round(F.avg("value"), 6).alias("value")))
     used = materialize(positions.join(values.select("location_id").distinct(), "location_id"))
     placed = used.where("lon IS NOT NULL AND lat IS NOT NULL")
     monitors = placed.where("is_monitor").select(

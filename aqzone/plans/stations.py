@@ -10,7 +10,8 @@ from aqzone.operators import weather as wx
 from aqzone.plans.coverage import CLEAN_HISTORY_SQL
 from aqzone.plans.ingest import LANDED_CTES
 from aqzone.plans.trends import clean_readings
-from aqzone.session import read_table
+from aqzone.session import read_table, store
+from aqzone.sources import landed
 
 
 def weather_adjusted_pm25(spark: SparkSession, root: str) -> DataFrame:
@@ -21,7 +22,8 @@ def weather_adjusted_pm25(spark: SparkSession, root: str) -> DataFrame:
 def sensor_calibration(spark: SparkSession, root: str) -> DataFrame:
     """Bias of every low-cost PM2.5 sensor against its nearest regulatory monitor, and the line that corrects it."""
     listings, calls = read_table(spark, root, "location_responses"), read_table(spark, root, "latest_responses")
-    return calibration.sensor_calibration(ig.ingest_polls(listings, calls), calibration.monitor_positions(ig.listings(listings)))
+    current = store(ig.listings(listings))  # parsed once for the readings and the positions
+    return calibration.sensor_calibration(ig.measurement_rows(current, landed.scan_latest(calls)), calibration.monitor_positions(current))
 
 
 def pm25_heatmap(spark: SparkSession, root: str) -> DataFrame:
