@@ -24,7 +24,7 @@ from pyspark.sql import types as T
 
 from aqzone.operators import ingest as ig
 from aqzone.operators import alerts, zones
-from aqzone.session import broadcast_if_small, materialize, new_work_dir, read_table
+from aqzone.session import broadcast_if_small, materialize, new_work_dir, read_table, store
 from aqzone.sources import boundaries, sinks, tables
 
 LOCATION_RESPONSES = T.StructType([
@@ -70,7 +70,7 @@ def run_ingest_stream(spark: SparkSession, locations_path: str, latest_path: str
             spark.read.schema(schema).parquet(path).where(F.col("poll_id").between(first, last))
             .join(polls, on="poll_id", how="left_semi")
             for schema, path in ((LOCATION_RESPONSES, locations_path), (LATEST_RESPONSES, latest_path)))
-        sinks.append_missing(spark, materialize(ig.ingest_polls(listings, calls)), table)
+        sinks.append_missing(spark, ig.ingest_polls(listings, calls), table)
         then()
 
     listed, called = (spark.readStream.schema(schema).parquet(path).select("poll_id")
@@ -161,7 +161,7 @@ def pm25_alerts(spark: SparkSession, root: str, work: str | None = None) -> Data
         changed = materialize(tables.read_batches(spark, table, ig.MEASUREMENTS, names).select("location_id").distinct())
         rows = tables.read_batches(spark, table, ig.MEASUREMENTS).join(changed, "location_id", "left_semi")
         polls = read_table(spark, root, "location_responses").select("poll_id", "requested_at").distinct()
-        found = alerts.level_alerts(alerts.poll_levels(materialize(alerts.valid_values(rows)), polls))
+        found = alerts.level_alerts(alerts.poll_levels(store(alerts.valid_values(rows)), polls))
         before, after = tables.newest_snapshot(spark, log), tables.next_snapshot(spark, log)
         if before:
             found = found.unionByName(spark.read.schema(alerts.ALERTS).parquet(before).join(changed, "location_id", "left_anti"))
