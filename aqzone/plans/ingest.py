@@ -89,8 +89,7 @@ def assign_ids(spark: SparkSession, root: str) -> DataFrame:
 
 def ingest_into(spark: SparkSession, root: str, table: str) -> DataFrame:
     """Add the landed polls' measurement rows that the table at ``table`` lacks, as one batch; returns the whole table."""
-    # The parse runs once; finding the missing rows and the append both read its stored result.
-    sinks.append_missing(spark, materialize(ig.ingest_polls(*_landed(spark, root))), table)
+    sinks.append_missing(spark, ig.ingest_polls(*_landed(spark, root)), table)
     return tables.read_batches(spark, table, ig.MEASUREMENTS)
 
 

@@ -13,8 +13,6 @@ a row of nulls and leaves the others as they are.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -61,14 +59,14 @@ def distinct_latest(latest_responses: DataFrame) -> DataFrame:
     return latest_responses.dropDuplicates(LATEST_KEY)
 
 
-def _without_copies(landed: DataFrame, key: list[str], parse: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Rows that ``parse`` makes of the responses, those of landed copies only once.
+def _without_copies(landed: DataFrame, key: list[str], parsed: list[str | Column]) -> DataFrame:
+    """The ``parsed`` columns of the responses, those of landed copies only once.
 
-    Copies are brought together but dropped only as parsed rows, by key and ``pos``:
-    sorting whole bodies would need memory for all the text of a task.
+    Copies are brought together but dropped only when parsed, since sorting whole bodies would
+    need memory for all the text of a task, and before lists become rows, which are many more.
     """
     size = landed.agg(F.sum(F.octet_length("body"))).first()[0] or 0
-    return parse(deal(landed, size, BODY_BYTES_PER_TASK, key)).dropDuplicates([*key, "pos"])
+    return deal(landed, size, BODY_BYTES_PER_TASK, key).select(*parsed).dropDuplicates(key)
 
 
 def _results() -> Column:
@@ -120,15 +118,11 @@ def listing_entries(location_responses: DataFrame, deduplicate: bool = True, cur
     Parsed lists are columns of their own before anything reads them more than
     once, so that every text is parsed only once.
     """
-    if deduplicate:
-        return _without_copies(location_responses, LISTING_KEY, lambda landed: listing_entries(landed, False, current, keep))
-    landed = location_responses
     results = F.transform(_results(), lambda e: _object(e, LOCATION_TYPE))
-    if current:
-        landed = landed.select("poll_id", "requested_at", *keep, _by_id(results).alias("numbered"))
-        items = _later_wins("numbered")
-    else:
-        items = F.transform(results, lambda e, i: F.struct(i.alias("i"), e.alias("e")))
+    numbered = _by_id(results) if current else F.transform(results, lambda e, i: F.struct(i.alias("i"), e.alias("e")))
+    parsed = ["poll_id", "requested_at", *keep, numbered.alias("numbered")]
+    landed = _without_copies(location_responses, LISTING_KEY, parsed) if deduplicate else location_responses.select(*parsed)
+    items = _later_wins("numbered") if current else F.col("numbered")
     x = F.col("x")
     loc = x.getField("e")
     sensors = F.transform(loc.getField("sensors"), lambda s: _object(s, SENSOR_TYPE))
@@ -158,14 +152,11 @@ def current_listing(location_responses: DataFrame, deduplicate: bool = True, kee
 
 def scan_latest(latest_responses: DataFrame, deduplicate: bool = True, keep: tuple[str, ...] = ()) -> DataFrame:
     """One row per returned reading, tagged with its poll and location."""
-    if deduplicate:
-        return _without_copies(latest_responses, LATEST_KEY, lambda landed: scan_latest(landed, False, keep))
-    r = _object(F.col("r"), READING_TYPE)
+    parsed = ["poll_id", "location_id", *keep, F.transform(_results(), lambda r: _object(r, READING_TYPE)).alias("results")]
+    landed = _without_copies(latest_responses, LATEST_KEY, parsed) if deduplicate else latest_responses.select(*parsed)
     utc = F.col("r.datetime.utc")
-    return latest_responses.select(
-        "poll_id", "location_id", *keep, F.posexplode(_results()).alias("pos", "r")
-    ).select("poll_id", "location_id", *keep, F.col("pos").cast("int").alias("pos"), r.alias("r")).select(
-        "poll_id", "location_id", *keep, "pos",
+    return landed.select("poll_id", "location_id", *keep, F.posexplode("results").alias("pos", "r")).select(
+        "poll_id", "location_id", *keep, F.col("pos").cast("int").alias("pos"),
         F.col("r.sensorsId").alias("sensor_id"),
         F.col("r.value").alias("value"),
         utc.alias("utc_text"),

@@ -16,7 +16,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aqzone.sources.tables import commit_batch, read_batches
+from aqzone.session import store
+from aqzone.sources.tables import batch_names, commit_batch, read_batches
 
 
 def write_features(features: DataFrame, path: str) -> None:
@@ -41,8 +42,13 @@ def append_missing(spark: SparkSession, rows: DataFrame, table: str) -> None:
     """Append the measurement rows whose ``id`` is not in the table yet, as one committed batch.
 
     Repeating an append, also one that stopped half-way, adds only what is
-    missing. Stored ids are read for the range of polls in ``rows`` alone.
+    missing. Stored ids are read for the range of polls in ``rows`` alone. A new table
+    lacks all rows, which are then written as they are computed.
     """
+    if not batch_names(spark, table):
+        append_measurements(rows, table)
+        return
+    rows = store(rows)  # read several times
     first, last = rows.agg(F.min("poll_id"), F.max("poll_id")).first()
     if first is None:
         return
