@@ -110,8 +110,7 @@ def idempotent_reingest(spark: SparkSession, root: str, table: str | None = None
     """
     table = table or f"{new_work_dir(spark, 'reingest')}/measurements"
     for _ in range(rounds):
-        rows = materialize(ig.ingest_polls(*_landed(spark, root)))
-        merged = sinks.merge_into_partitions(spark, rows, ["id"], table, "measured_date")
+        merged = sinks.merge_into_partitions(spark, ig.ingest_polls(*_landed(spark, root)), ["id"], table, "measured_date")
     return merged.select(*ig.MEASUREMENT_COLUMNS)
 
 

@@ -108,6 +108,7 @@ def merge_into_partitions(spark: SparkSession, incoming: DataFrame, key: list[st
     if not _table_exists(spark, table):
         incoming.hint("rebalance", partition_col).write.mode("overwrite").partitionBy(partition_col).parquet(table)
         return spark.read.schema(incoming.schema).parquet(table)
+    incoming = store(incoming)  # read several times
     stored = spark.read.schema(incoming.schema).parquet(table)
     touched = (
         incoming.select(partition_col)
