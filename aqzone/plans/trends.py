@@ -14,7 +14,7 @@ from aqzone.plans.coverage import CLEAN_HISTORY_SQL
 from aqzone.plans.ingest import LANDED_CTES
 from aqzone.plans.maps import WARD_CTES
 from aqzone.plans.refresh import history_as_measurements, polls_as_measurements
-from aqzone.session import materialize, new_work_dir, read_table
+from aqzone.session import broadcast_if_small, materialize, new_work_dir, read_table, store
 from aqzone.sources import boundaries, sinks, tables
 
 
@@ -82,10 +82,10 @@ def risk_by_refresh(spark: SparkSession, root: str, work: str | None = None, unt
     run = tables.read_batches(spark, sums, _SUMS).select("run_date").distinct()
     due = materialize(dates.join(run, "run_date", "left_anti"))
     if not due.isEmpty():
-        polls = materialize(listings.join(due, "run_date").select("poll_id", "run_date").distinct())
+        polls = broadcast_if_small(materialize(listings.join(due, "run_date").select("poll_id", "run_date").distinct()))
         calls, listed = (read_table(spark, root, t).join(polls.select("poll_id"), "poll_id", "left_semi")
                          for t in ("latest_responses", "location_responses"))
-        rows = materialize(ig.ingest_polls(listed, calls).join(polls, "poll_id"))
+        rows = store(ig.ingest_polls(listed, calls).join(polls, "poll_id"))
         stored = polls_as_measurements(rows)
         # Readings of a run that stopped half-way are there already.
         known = tables.read_batches(spark, measurements, stored.schema).where("source = 'poll'").select("id")
